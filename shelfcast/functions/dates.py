@@ -92,7 +92,7 @@ def parse_dayfirst(text: Column) -> Column:
             return F.lpad(F.regexp_extract(text, pattern, i), width, "0")
 
         iso = F.concat_ws("-", part(y, 4), part(m, 2), part(d, 2))
-        return F.when(text.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
 
     return F.coalesce(
         build(slash, 1, 2, 3),

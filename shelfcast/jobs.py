@@ -8,14 +8,27 @@ horizons come from :class:`shelfcast.config.Config`.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG, Config
 from .functions.dates import parse_as_of
+from .operators import approx as apx
+from .operators import audits as aud
+from .operators import backtest as bt
+from .operators import changes as chg
 from .operators import forecast as fcst
+from .operators import history as hist
 from .operators import inventory as inv
 from .operators import reports as rep
+from .plans import cycle
+from .sinks import files
+from .sources import pages as pg
+from .sources import sales_export as sx
 from .sources.tables import Inputs
+from .streaming import listings as sl
+from .streaming import sales as ss
 
 
 class Core:
@@ -144,3 +157,270 @@ def warehouse_coverage(spark: SparkSession, folder: str, cfg: Config = DEFAULT_C
 def negative_stock_report(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     i = Inputs(spark, folder)
     return inv.negative_stock(i.bins, i.warehouse_rules, cfg)
+
+
+# --- Raw sources: listing pages and exported sales files -------------------
+
+
+def scan_item_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.scan_item_pages(Inputs(spark, folder).item_pages)
+
+
+def scan_bin_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.scan_bin_pages(Inputs(spark, folder).bin_pages)
+
+
+def sales_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return sx.validate_files(Inputs(spark, folder).sales_export)
+
+
+# --- Loads and the full cycle, writing under the job's output folder -------
+
+
+def _target(spark: SparkSession, folder: str, target: str | None, job: str) -> cycle.Target:
+    """The job's output folder: ``target`` when given, else its own folder under the work root."""
+    return cycle.Target(target or f"{files.job_root(spark, folder)}/{job}")
+
+
+def item_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the stored catalogue with the scanned item records; returns it."""
+    items, _ = cycle.refresh_items(spark, Inputs(spark, folder).item_pages, _target(spark, folder, target, "item_refresh"))
+    return items
+
+
+def stock_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, as_of=None, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Replace the stored bins with the scanned bin records; returns the stock position."""
+    i = Inputs(spark, folder)
+    position, _ = cycle.refresh_stock(spark, i.bin_pages, i.warehouse_rules, _target(spark, folder, target, "stock_refresh"), parse_as_of(as_of), cfg)
+    return position
+
+
+def sales_import(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the stored sales table with the lines of accepted export files; returns it."""
+    sales, _ = cycle.import_sales(spark, Inputs(spark, folder).sales_export, _target(spark, folder, target, "sales_import"))
+    return sales
+
+
+def purchase_plan_publish(
+    spark: SparkSession, folder: str, as_of=None, publish: bool = False, target: str | None = None,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The purchase plan; with ``publish`` it also replaces the SKU and brand
+    snapshots and writes the marker."""
+    plan = _core(spark, folder, as_of, cfg).plan()
+    if publish:
+        t = _target(spark, folder, target, "purchase_plan_publish")
+        files.load_table(plan, t.tables, "purchase_plan_publish")
+        stored = files.read_stored(spark, t.tables, "purchase_plan_publish")
+        cycle.publish_plan(spark, stored, rep.brand_rollup(stored, cfg), t, datetime.now(), cfg)
+        return stored
+    return plan
+
+
+def full_cycle(
+    spark: SparkSession, folder: str, as_of=None, publish: bool = False, target: str | None = None,
+    cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Reload items and bins from the pages in ``folder`` and write every report."""
+    return cycle.full_cycle(spark, Inputs(spark, folder), _target(spark, folder, target, "full_cycle"), as_of, publish, cfg)
+
+
+def item_catalog_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the latest complete listing run of every group into the catalogue
+    and store the result; returns the merged catalogue with its flags."""
+    i = Inputs(spark, folder)
+    records = cycle.scanned_items(i.item_pages)
+    merged = chg.merge_catalog(i.items, records)
+    t = _target(spark, folder, target, "item_catalog_upsert")
+    files.load_table(merged, t.tables, "item_master_merged")
+    return files.read_stored(spark, t.tables, "item_master_merged")
+
+
+def sales_invoice_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the stored lines of every exported invoice with its new lines; returns the sales table."""
+    i = Inputs(spark, folder)
+    t = _target(spark, folder, target, "sales_invoice_upsert")
+    verdicts = sx.validate_files(i.sales_export)
+    files.export_csv(sx.rejected_files(verdicts), f"{t.root}/quarantine/sales_files")
+    merged = chg.merge_invoices(i.sales, sx.typed_lines(i.sales_export, verdicts))
+    files.load_table(merged, t.tables, "invoice_lines")
+    return files.read_stored(spark, t.tables, "invoice_lines")
+
+
+# --- Catalogue and stock changes between listing runs ----------------------
+
+
+def item_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return chg.item_catalog_changes(Inputs(spark, folder).item_pages)
+
+
+def stock_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return chg.stock_changes(Inputs(spark, folder).bin_pages)
+
+
+# --- Sales history, rankings and audits -------------------------------------
+
+
+def monthly_sales_history(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.monthly_sales_history(i.sales, i.channel_map, cfg)
+
+
+def vat_summary_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.vat_summary_monthly(Inputs(spark, folder).sales)
+
+
+def item_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.item_lifecycle(i.sales, i.items)
+
+
+def item_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.item_price_history(Inputs(spark, folder).sales)
+
+
+def future_dated_sales(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    return hist.future_dated_sales(Inputs(spark, folder).sales, as_of)
+
+
+def return_rates(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.return_rates(i.sales, i.channel_map, as_of, cfg)
+
+
+def top_sellers_by_region(spark: SparkSession, folder: str, as_of=None, k: int = 20, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    return hist.top_sellers(_core(spark, folder, as_of, cfg).forecast, k, cfg)
+
+
+def top_customers_by_region(spark: SparkSession, folder: str, as_of=None, k: int = 10, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.top_customers(i.sales, i.channel_map, as_of, k, cfg)
+
+
+def channel_mix_by_brand(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.channel_mix_by_brand(i.sales, i.channel_map, as_of, cfg)
+
+
+def abc_classification(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return hist.abc_classification(i.sales, i.channel_map, as_of, cfg)
+
+
+def unmapped_sales_audit(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return aud.unmapped_sales_audit(i.sales, i.channel_map, cfg)
+
+
+def uncatalogued_sales(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return aud.uncatalogued_sales(i.sales, i.items, as_of, cfg)
+
+
+def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return aud.duplicate_sales_lines(Inputs(spark, folder).sales)
+
+
+def invoice_amount_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return aud.invoice_amount_checks(Inputs(spark, folder).sales)
+
+
+def item_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return aud.item_key_collisions(Inputs(spark, folder).items)
+
+
+def brand_name_conflicts(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    return aud.brand_name_conflicts(Inputs(spark, folder).items, cfg)
+
+
+def dead_stock_report(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return aud.dead_stock(i.sales, i.items, i.bins, i.channel_map, i.warehouse_rules, as_of, cfg)
+
+
+# --- Sketches ----------------------------------------------------------------
+
+
+def approx_customer_reach(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return apx.approx_customer_reach(i.sales, i.channel_map, as_of, cfg)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return apx.approx_amount_quantiles(i.sales, i.channel_map, as_of, cfg)
+
+
+def approx_heavy_hitters(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return apx.heavy_hitters(i.sales, i.channel_map, as_of, cfg)
+
+
+def approx_monthly_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return apx.approx_monthly_invoices(Inputs(spark, folder).sales)
+
+
+# --- Forecast variants and backtests ---------------------------------------
+
+
+def forecast_backtest(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return bt.forecast_backtest(i.sales, i.channel_map, cfg)
+
+
+def forecast_accuracy_by_brand(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return bt.forecast_accuracy_by_brand(i.sales, i.channel_map, cfg)
+
+
+def rolling_forecast_history(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return bt.rolling_forecast_history(i.sales, i.channel_map, cfg=cfg)
+
+
+def smoothed_forecast(spark: SparkSession, folder: str, as_of=None, alpha: float = 0.3, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return bt.smoothed_forecast(i.sales, i.channel_map, as_of, alpha, cfg=cfg)
+
+
+def seasonal_forecast(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    i = Inputs(spark, folder)
+    return bt.seasonal_forecast(i.sales, i.channel_map, as_of, cfg=cfg)
+
+
+def forecast_trend_gap(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    return bt.forecast_trend_gap(_core(spark, folder, as_of, cfg).forecast, cfg)
+
+
+# --- Streaming: process what has arrived, resume from the checkpoint ---------
+
+
+def sales_stream_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream export files into the sales table; returns the table."""
+    t = _target(spark, folder, target, "sales_stream_ingest").root
+    ss.ingest_sales(spark, folder, t)
+    return ss.ingested_sales(spark, t)
+
+
+def stream_monthly_sales(spark: SparkSession, folder: str, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stream sales lines into the monthly history; returns the history table."""
+    t = _target(spark, folder, target, "stream_monthly_sales").root
+    ss.maintain_monthly_sales(spark, folder, Inputs(spark, folder).channel_map, t, cfg)
+    return ss.monthly_sales_table(spark, t)
+
+
+def stream_stock_position(spark: SparkSession, folder: str, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stream bin listing pages; returns the stock position over the current runs."""
+    t = _target(spark, folder, target, "stream_stock_position").root
+    rules = Inputs(spark, folder).warehouse_rules
+    sl.maintain_stock_position(spark, folder, rules, t, cfg)
+    return sl.streamed_stock_position(spark, t, rules, cfg)
+
+
+def stream_item_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream item listing pages and upsert completed runs; returns the catalogue."""
+    t = _target(spark, folder, target, "stream_item_catalog").root
+    sl.maintain_item_catalog(spark, folder, t)
+    return sl.streamed_item_catalog(spark, t, Inputs(spark, folder).items)

@@ -213,3 +213,107 @@ SELECT total_value, total_brands, total_skus,
   format('{{:,}}', total_skus) AS total_skus_text
 FROM head
 """
+
+TRANSFER_SUGGESTIONS_SQL = f"""{ALL_CTES}{SHORTAGE_CTE},
+  t AS (
+    SELECT item_code, valuation_rate,
+      CASE WHEN uae_2_month_demand > 0 THEN 'qat' ELSE 'uae' END AS from_region,
+      CASE WHEN uae_2_month_demand > 0 THEN 'uae' ELSE 'qat' END AS to_region,
+      CASE WHEN uae_2_month_demand > 0 THEN uae_2_month_demand ELSE qat_2_month_demand END AS shortage,
+      CASE WHEN uae_2_month_demand > 0 THEN -qat_2_month_demand ELSE -uae_2_month_demand END AS surplus
+    FROM shortage
+    WHERE (uae_2_month_demand > 0 AND qat_2_month_demand < 0) OR (qat_2_month_demand > 0 AND uae_2_month_demand < 0)
+  )
+SELECT item_code, from_region, to_region, least(shortage, surplus) AS transfer_qty, shortage - least(shortage, surplus) AS buy_qty,
+  valuation_rate, least(shortage, surplus) * valuation_rate AS transfer_value
+FROM t
+"""
+
+DEMAND_CTES = f"""{ALL_CTES},
+  d_uae AS ({DEMAND_REPORT_UAE_SQL.replace(ALL_CTES, '')}),
+  d_qat AS ({DEMAND_REPORT_QAT_SQL.replace(ALL_CTES, '')})"""
+
+OVERSTOCK_SQL = f"""{DEMAND_CTES}
+SELECT item_code, 'uae' AS region, brand_code, -uae_6_month_demand AS surplus_units, valuation_rate,
+  -uae_6_month_demand * valuation_rate AS surplus_value FROM d_uae WHERE uae_6_month_demand < 0
+UNION ALL
+SELECT item_code, 'qat', brand_code, -qat_6_month_demand, valuation_rate, -qat_6_month_demand * valuation_rate
+FROM d_qat WHERE qat_6_month_demand < 0
+"""
+
+
+def _horizon_sums(r: str) -> str:
+    sums = ", ".join(f"CAST(SUM(CAST({r}_{h}_month_demand AS DECIMAL(30, 6))) AS DOUBLE) AS demand_{h}m" for h in HORIZONS)
+    return (
+        f"SELECT '{r}' AS region, brand_code, COUNT(*) AS item_count, {sums}, "
+        f"COUNT(*) FILTER (WHERE {r}_6_month_demand > 0) AS short_items_6m, "
+        f"COUNT(*) FILTER (WHERE {r}_6_month_demand IS NULL) AS missing_stock_items FROM d_{r} GROUP BY brand_code"
+    )
+
+
+BRAND_DEMAND_HORIZONS_SQL = f"{DEMAND_CTES}\n{_horizon_sums('uae')}\nUNION ALL\n{_horizon_sums('qat')}\n"
+
+STOCK_COVER_SQL = f"""WITH {FORECAST_CTES},{POSITION_CTES},
+  s AS (
+    SELECT fc.item_code, 'uae' AS region, fc.uae_monthly_forecast AS monthly_rate, COALESCE(p.uae_total_qty, 0.0) AS stock
+    FROM fc LEFT JOIN position p ON fc.item_code = p.item_code
+    UNION ALL
+    SELECT fc.item_code, 'qat', fc.qat_monthly_forecast, COALESCE(p.qat_total_qty, 0.0)
+    FROM fc LEFT JOIN position p ON fc.item_code = p.item_code
+  )
+SELECT item_code, region, monthly_rate, stock, CASE WHEN monthly_rate > 0 THEN stock / monthly_rate END AS cover_months,
+  COALESCE(CASE WHEN monthly_rate > 0 THEN stock / monthly_rate END < 2, false) OR (monthly_rate > 0 AND stock <= 0) AS below_two_months
+FROM s
+"""
+
+HORIZON_SWEEP_SQL = f"""{ALL_CTES},
+  base AS (
+    SELECT fc.item_code, substr(fc.item_code, 1, 4) AS brand_code, d.valuation_rate, fc.uae_monthly_forecast, fc.qat_monthly_forecast,
+      COALESCE(p.uae_total_qty, 0.0) AS uae_stock, COALESCE(p.qat_total_qty, 0.0) AS qat_stock
+    FROM fc LEFT JOIN details d ON fc.item_code = d.item_code LEFT JOIN position p ON fc.item_code = p.item_code
+  ),
+  h AS (SELECT CAST(range AS BIGINT) AS horizon_months FROM range(1, 13)),
+  plan AS (
+    SELECT h.horizon_months, b.brand_code, b.valuation_rate,
+      (CAST(ceil(b.uae_monthly_forecast * h.horizon_months) AS BIGINT) - b.uae_stock)
+      + (CAST(ceil(b.qat_monthly_forecast * h.horizon_months) AS BIGINT) - b.qat_stock) AS net
+    FROM base b CROSS JOIN h
+  )
+SELECT horizon_months, COUNT(*) AS sku_count, COUNT(DISTINCT brand_code) AS brand_count,
+  COALESCE(CAST(SUM(CAST(net * valuation_rate AS DECIMAL(30, 6))) AS DOUBLE), 0.0) AS total_value
+FROM plan WHERE net >= 1 GROUP BY horizon_months
+"""
+
+FORECAST_TREND_GAP_SQL = f"""WITH {FORECAST_CTES}
+SELECT item_code, 'uae' AS region, uae_monthly_forecast AS fast_rate, uae_monthly_forecast_6m AS slow_rate,
+  uae_monthly_forecast - uae_monthly_forecast_6m AS gap,
+  CASE WHEN uae_monthly_forecast_6m <> 0 THEN uae_monthly_forecast / uae_monthly_forecast_6m END AS ratio,
+  slow_uae_forecast_10_months AS slow_forecast_10_months, CAST(ceil(uae_monthly_forecast * 10.0) AS BIGINT) AS fast_forecast_10_months
+FROM fc
+UNION ALL
+SELECT item_code, 'qat', qat_monthly_forecast, qat_monthly_forecast_6m, qat_monthly_forecast - qat_monthly_forecast_6m,
+  CASE WHEN qat_monthly_forecast_6m <> 0 THEN qat_monthly_forecast / qat_monthly_forecast_6m END,
+  slow_qat_forecast_10_months, CAST(ceil(qat_monthly_forecast * 10.0) AS BIGINT)
+FROM fc
+"""
+
+ORACLE_SQL = {
+    "region_forecast": REGION_FORECAST_SQL,
+    "stock_position": STOCK_POSITION_SQL,
+    "item_details": ITEM_DETAILS_SQL,
+    "reorder_point_report": REORDER_POINT_SQL,
+    "demand_report_uae": DEMAND_REPORT_UAE_SQL,
+    "demand_report_qat": DEMAND_REPORT_QAT_SQL,
+    "combined_forecast_report": COMBINED_FORECAST_SQL,
+    "danger_zone_report": DANGER_ZONE_SQL,
+    "purchase_plan_publish": PURCHASE_PLAN_SQL,
+    "sku_snapshot": SKU_SNAPSHOT_SQL,
+    "brand_rollup": BRAND_ROLLUP_SQL,
+    "dashboard_summary": DASHBOARD_SUMMARY_SQL,
+    "transfer_suggestions": TRANSFER_SUGGESTIONS_SQL,
+    "overstock_report": OVERSTOCK_SQL,
+    "brand_demand_horizons": BRAND_DEMAND_HORIZONS_SQL,
+    "stock_cover": STOCK_COVER_SQL,
+    "horizon_sweep": HORIZON_SWEEP_SQL,
+    "forecast_trend_gap": FORECAST_TREND_GAP_SQL,
+}

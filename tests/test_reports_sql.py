@@ -1,34 +1,20 @@
-"""Each report against its reference SQL, on the sf0.01 tables and on the
-small table set with nulls, repeated rows and repeated keys."""
+"""Each query with reference SQL against that SQL, on the sf0.01 tables and on
+the small table set with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
 import pytest
 
 from shelfcast import jobs
-from shelfcast.operators import reports_sql as q
+from shelfcast.operators import history_sql, reports_sql
 
 from conftest import assert_same_rows, data_dir
 
-CASES = {
-    "region_forecast": (jobs.region_forecast, q.REGION_FORECAST_SQL),
-    "stock_position": (jobs.stock_position, q.STOCK_POSITION_SQL),
-    "item_details": (jobs.item_details, q.ITEM_DETAILS_SQL),
-    "reorder_point_report": (jobs.reorder_point_report, q.REORDER_POINT_SQL),
-    "demand_report_uae": (jobs.demand_report_uae, q.DEMAND_REPORT_UAE_SQL),
-    "demand_report_qat": (jobs.demand_report_qat, q.DEMAND_REPORT_QAT_SQL),
-    "combined_forecast_report": (jobs.combined_forecast_report, q.COMBINED_FORECAST_SQL),
-    "danger_zone_report": (jobs.danger_zone_report, q.DANGER_ZONE_SQL),
-    "purchase_plan": (jobs.purchase_plan, q.PURCHASE_PLAN_SQL),
-    "sku_snapshot": (jobs.sku_snapshot, q.SKU_SNAPSHOT_SQL),
-    "brand_rollup": (jobs.brand_rollup, q.BRAND_ROLLUP_SQL),
-    "dashboard_summary": (jobs.dashboard_summary, q.DASHBOARD_SUMMARY_SQL),
-}
+CASES = {**reports_sql.ORACLE_SQL, **history_sql.ORACLE_SQL}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, name, scale):
-    job, sql = CASES[name]
+def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    assert_same_rows(job(spark, folder), folder, sql)
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, CASES[name])
