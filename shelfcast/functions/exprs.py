@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import LongType
 
-# Quantities, rates and money are summed as decimals so that a total does not
-# depend on the order in which partitions meet; a double sum of 0.59 + 1.26 +
-# ... can differ in its last bit between runs, and a rounded-up forecast turns
-# that bit into a whole unit.  Six decimals hold every stored value exactly.
-EXACT = DecimalType(30, 6)
+# Quantities, rates and money are summed as integers in millionths, so that a
+# total does not depend on the order in which partitions meet: a double sum of
+# 0.59 + 1.26 + ... can differ in its last bit between runs, and a rounded-up
+# forecast turns that bit into a whole unit.  Six decimals hold every stored
+# value exactly; a long sum raises on overflow (ANSI mode) instead of wrapping.
+SCALE = 1_000_000
+EXACT = LongType()
 
 
 def col_of(c: Column | str) -> Column:
@@ -18,18 +20,23 @@ def col_of(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A double as an exact decimal, ready to be summed."""
-    return col_of(c).cast(EXACT)
+    """A double as an exact integer count of millionths, ready to be summed."""
+    return F.round(col_of(c) * F.lit(float(SCALE))).cast(EXACT)
+
+
+def unscale(c: Column) -> Column:
+    """Millionths back to a double (one rounding, from the exact value)."""
+    return c.cast("double") / F.lit(float(SCALE))
 
 
 def exact_sum(c: Column | str) -> Column:
     """Order-independent sum of a double column, returned as a double (NULL if all NULL)."""
-    return F.sum(exact(c)).cast("double")
+    return unscale(F.sum(exact(c)))
 
 
 def exact_avg(c: Column | str) -> Column:
     """Order-independent mean of a double column, returned as a double."""
-    return F.avg(exact(c)).cast("double")
+    return F.sum(exact(c)).cast("double") / (F.count(col_of(c)).cast("double") * F.lit(float(SCALE)))
 
 
 def zero_if_null(c: Column | str) -> Column:

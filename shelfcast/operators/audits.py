@@ -5,11 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import window_start
-from ..functions.exprs import EXACT, brand_code, doc_key, exact
+from ..functions.exprs import brand_code, doc_key, exact, unscale
+
+# Line-level amount checks run in decimals with six places, so "more than one
+# cent" is decided on exact values.
+DECIMAL = DecimalType(30, 6)
 from ..sources.tables import SALES_SCHEMA
 from .history import region_lines
 from .inventory import item_details, region_on_hand
@@ -35,8 +39,8 @@ def unmapped_sales_audit(sales: DataFrame, channel_map: DataFrame, cfg: Config =
         .groupBy("company", "customer_group", "reason")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.sum(exact("stock_qty")).cast("double").alias("units"),
-            F.sum(exact("amount")).cast("double").alias("net_amount"),
+            unscale(F.sum(exact("stock_qty"))).alias("units"),
+            unscale(F.sum(exact("amount"))).alias("net_amount"),
         )
     )
 
@@ -52,7 +56,7 @@ def uncatalogued_sales(sales: DataFrame, items: DataFrame, as_of=None, cfg: Conf
         .groupBy("item_code")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.sum(exact("stock_qty")).cast("double").alias("units"),
+            unscale(F.sum(exact("stock_qty"))).alias("units"),
             F.min("posting_date").alias("first_date"),
             F.max("posting_date").alias("last_date"),
         )
@@ -70,12 +74,15 @@ def invoice_amount_checks(sales: DataFrame, tolerance: float = 0.01) -> DataFram
     """Lines whose VAT or total disagrees with amount, rate and charges by more
     than ``tolerance``.  The test runs in exact decimals; expected values are
     reported as doubles."""
-    amount, rate, vat = exact("amount"), exact("vat_5_rate"), exact("vat_5_amount")
-    tax, total = exact("total_tax"), exact("total")
-    other = F.coalesce(exact("total_other_charges"), F.lit(0).cast(EXACT))
+    def dec(c: str) -> F.Column:
+        return F.col(c).cast(DECIMAL)
+
+    amount, rate, vat = dec("amount"), dec("vat_5_rate"), dec("vat_5_amount")
+    tax, total = dec("total_tax"), dec("total")
+    other = F.coalesce(dec("total_other_charges"), F.lit(0).cast(DECIMAL))
     vat_expected = amount * rate / F.lit(100)
     total_expected = amount + tax + other
-    tol = F.lit(tolerance).cast(EXACT)
+    tol = F.lit(tolerance).cast(DECIMAL)
     checks = F.array(
         F.when(
             F.col("vat_5_rate").isNotNull() & F.col("vat_5_amount").isNotNull() & (F.abs(vat - vat_expected) > tol),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import minus_months, month_end_noon, month_range, parse_as_of, window_start
-from ..functions.exprs import EXACT, brand_code, exact, month_start, round_up
+from ..functions.exprs import EXACT, brand_code, exact, month_start, round_up, unscale
 from .rules import channel_col, guarded_broadcast, is_col, tag_sales
 
 HISTORY_START = date(2025, 7, 1)
@@ -72,7 +72,7 @@ def forecasts_at_origins(daily: DataFrame, origins: list[date], cfg: Config = DE
     per_origin = fanned.groupBy("origin_month", "item_code").agg(*aggs)
     cols = []
     for r in cfg.regions:
-        rate = F.col(f"_fast_{r}").cast("double") / F.lit(float(cfg.fast_months))
+        rate = unscale(F.col(f"_fast_{r}")) / F.lit(float(cfg.fast_months))
         cols += [rate.alias(f"{r}_monthly_forecast"), round_up(rate * F.lit(float(cfg.fast_horizon))).alias(f"{r}_{cfg.fast_horizon}_month_forecast")]
     return per_origin.select("origin_month", "item_code", *cols)
 
@@ -103,7 +103,7 @@ def backtest_pairs(
     actuals = (
         monthly.select(F.add_months("month", -1).alias("origin_month"), "item_code", F.explode(actual_rows).alias("_a"))
         .where(F.col("_a").isNotNull() & F.col("origin_month").isin(*origins))
-        .select("origin_month", "_a.region", "item_code", F.col("_a.actual").cast("double").alias("actual"))
+        .select("origin_month", "_a.region", "item_code", unscale(F.col("_a.actual")).alias("actual"))
     )
     pairs = forecasts.join(actuals, ["origin_month", "region", "item_code"], "full")
     return pairs.select(
@@ -147,7 +147,7 @@ def _series(monthly: DataFrame, first: date, last: date, cfg: Config) -> DataFra
     in_range = monthly.where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last)))
     per_region = F.array(
         *[
-            F.when(F.col(f"_n_{r}") > 0, F.struct(F.lit(r).alias("region"), F.col(f"_ch_{r}").cast("double").alias("units")))
+            F.when(F.col(f"_n_{r}") > 0, F.struct(F.lit(r).alias("region"), unscale(F.col(f"_ch_{r}")).alias("units")))
             for r in cfg.regions
         ]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import window_start
-from ..functions.exprs import EXACT, exact, round_up
+from ..functions.exprs import EXACT, exact, round_up, unscale
 from .rules import channel_col, is_col, tag_sales
 
 SALES_COLUMNS = ("item_code", "posting_date", "company", "customer_group", "stock_qty")
@@ -67,10 +67,10 @@ def region_forecast(sales: DataFrame, channel_map: DataFrame, as_of=None, cfg: C
         names = [f"{r}_units_sold"] + [f"{r}_{c}_sales" for c in cfg.channels]
         channel_total = sum((F.coalesce(F.col(f"{r}_{c}_sales"), F.lit(0)) for c in cfg.channels), F.lit(0))
         slow_total = sum((F.col(f"{r}_{c}_sales_6m") for c in cfg.channels), F.lit(0))
-        rate = channel_total.cast("double") / F.lit(float(cfg.fast_months))
-        slow_rate = slow_total.cast("double") / F.lit(float(cfg.slow_months))
-        cols += [F.col(n).cast("double").alias(n) for n in names]
-        cols += [F.col(f"{n}_6m").cast("double").alias(f"{n}_6m") for n in names]
+        rate = unscale(channel_total) / F.lit(float(cfg.fast_months))
+        slow_rate = unscale(slow_total) / F.lit(float(cfg.slow_months))
+        cols += [unscale(F.col(n)).alias(n) for n in names]
+        cols += [unscale(F.col(f"{n}_6m")).alias(f"{n}_6m") for n in names]
         cols += [
             rate.alias(f"{r}_monthly_forecast"),
             round_up(rate * F.lit(float(cfg.fast_horizon))).alias(f"{r}_{cfg.fast_horizon}_month_forecast"),
@@ -87,7 +87,7 @@ def reorder_point(sales: DataFrame, as_of=None, cfg: Config = DEFAULT_CONFIG) ->
     lines = recent_sales(sales.select("item_code", "posting_date", "stock_qty"), as_of, cfg.fast_months)
     units = (
         lines.groupBy("item_code")
-        .agg(F.sum(F.coalesce(exact("stock_qty"), F.lit(0).cast(EXACT))).cast("double").alias("units_sold"))
+        .agg(unscale(F.sum(F.coalesce(exact("stock_qty"), F.lit(0).cast(EXACT)))).alias("units_sold"))
         .where(F.col("units_sold") >= F.lit(cfg.reorder_min_units))
     )
     rate = F.col("units_sold") / F.lit(float(cfg.fast_months))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import parse_as_of, window_start
-from ..functions.exprs import EXACT, brand_code, exact, exact_avg, month_start
+from ..functions.exprs import EXACT, brand_code, exact, exact_avg, month_start, unscale
 from .ranking import ordered_rank, top_k
 from .rules import channel_col, guarded_broadcast, is_col, tag_sales
 
@@ -45,8 +45,8 @@ def monthly_sales_history(sales: DataFrame, channel_map: DataFrame, cfg: Config
         F.coalesce(F.col("channel"), F.lit("unmapped")).alias("channel"),
         month_start("posting_date").alias("month"),
     ).agg(
-        F.sum(exact("stock_qty")).cast("double").alias("units"),
-        F.sum(exact("amount")).cast("double").alias("net_amount"),
+        unscale(F.sum(exact("stock_qty"))).alias("units"),
+        unscale(F.sum(exact("amount"))).alias("net_amount"),
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("invoice").alias("invoice_count"),
     )
@@ -56,7 +56,7 @@ def vat_summary_monthly(sales: DataFrame) -> DataFrame:
     """Net sales, VAT, total tax and gross per company and calendar month."""
 
     def total(c: str) -> F.Column:
-        return F.coalesce(F.sum(exact(c)).cast("double"), F.lit(0.0))
+        return F.coalesce(unscale(F.sum(exact(c))), F.lit(0.0))
 
     return sales.groupBy("company", month_start("posting_date").alias("month")).agg(
         total("amount").alias("net_amount"),
@@ -78,7 +78,7 @@ def item_lifecycle(sales: DataFrame, items: DataFrame) -> DataFrame:
             F.max("posting_date").alias("last_sale_date"),
             F.count_distinct(month_start("posting_date")).alias("active_months"),
             F.count(F.lit(1)).alias("line_count"),
-            F.sum(exact("stock_qty")).cast("double").alias("total_units"),
+            unscale(F.sum(exact("stock_qty"))).alias("total_units"),
         )
     )
     catalogue = items.select("item_code").distinct().withColumn("catalogued", F.lit(True))
@@ -113,7 +113,7 @@ def future_dated_sales(sales: DataFrame, as_of=None) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count_distinct("invoice").alias("invoice_count"),
-            F.sum(exact("stock_qty")).cast("double").alias("units"),
+            unscale(F.sum(exact("stock_qty"))).alias("units"),
         )
     )
 
@@ -125,8 +125,8 @@ def return_rates(sales: DataFrame, channel_map: DataFrame, as_of=None, cfg: Conf
     q = exact("stock_qty")
     zero = F.lit(0).cast(EXACT)
     agg = rl.groupBy("item_code", "region").agg(
-        F.coalesce(F.sum(F.when(q > 0, q)), zero).cast("double").alias("sold_units"),
-        F.coalesce(-F.sum(F.when(q < 0, q)), zero).cast("double").alias("returned_units"),
+        unscale(F.coalesce(F.sum(F.when(q > 0, q)), zero)).alias("sold_units"),
+        unscale(F.coalesce(-F.sum(F.when(q < 0, q)), zero)).alias("returned_units"),
     )
     return agg.select(
         "item_code",
@@ -152,7 +152,7 @@ def top_customers(sales: DataFrame, channel_map: DataFrame, as_of=None, k: int =
     lines = in_slow_window(sales.select("invoice", "posting_date", "company", "customer_group", "customer", "amount"), as_of, cfg)
     rl = region_lines(lines, channel_map, cfg)
     per_customer = rl.groupBy("region", "customer").agg(
-        F.sum(exact("amount")).cast("double").alias("net_amount"),
+        unscale(F.sum(exact("amount"))).alias("net_amount"),
         F.count_distinct("invoice").alias("invoice_count"),
     )
     ranked = top_k(per_customer, ("region",), [F.col("net_amount").desc_nulls_last(), F.col("customer").asc_nulls_first()], k)
@@ -182,7 +182,7 @@ def channel_mix_by_brand(sales: DataFrame, channel_map: DataFrame, as_of=None, c
                     F.struct(
                         F.lit(r).alias("region"),
                         F.lit(c).alias("channel"),
-                        units.cast("double").alias("units"),
+                        unscale(units).alias("units"),
                         F.when(total != 0, units.cast("double") / total.cast("double")).alias("share"),
                     ),
                 )
@@ -220,5 +220,5 @@ def abc_classification(
         .otherwise(F.lit("C"))
     )
     return joined.select(
-        "region", "item_code", F.col("_value").cast("double").alias("value"), cum_share.alias("cum_share"), klass.alias("class")
+        "region", "item_code", unscale(F.col("_value")).alias("value"), cum_share.alias("cum_share"), klass.alias("class")
     )

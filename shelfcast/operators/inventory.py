@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
-from ..functions.exprs import EXACT, brand_code, exact, exact_avg
+from ..functions.exprs import EXACT, brand_code, exact, exact_avg, unscale
 from .rules import count_col, tag_bins, warehouse_flags
 
 
@@ -32,7 +32,7 @@ def item_details(items: DataFrame, bins: DataFrame) -> DataFrame:
 
 
 def _region_sum(value: str, region: str) -> Column:
-    return F.sum(F.when(F.col(count_col(region)), exact(value))).cast("double")
+    return unscale(F.sum(F.when(F.col(count_col(region)), exact(value))))
 
 
 def stock_position(bins: DataFrame, rules: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -61,10 +61,9 @@ def available_stock_position(bins: DataFrame, rules: DataFrame, cfg: Config = DE
     free = exact("actual_qty") - F.coalesce(exact("reserved_qty"), F.lit(0).cast(EXACT))
     aggs = [F.count(F.when(F.col(count_col(cfg.anchor)), F.lit(1))).alias("_anchor_rows")]
     for r in cfg.regions:
-        aggs.append(F.sum(F.when(F.col(count_col(r)), free)).cast("double").alias(f"{r}_available_qty"))
+        aggs.append(unscale(F.sum(F.when(F.col(count_col(r)), free))).alias(f"{r}_available_qty"))
         aggs.append(
-            F.sum(F.when(F.col(count_col(r)), F.coalesce(exact("reserved_qty"), F.lit(0).cast(EXACT))))
-            .cast("double")
+            unscale(F.sum(F.when(F.col(count_col(r)), F.coalesce(exact("reserved_qty"), F.lit(0).cast(EXACT)))))
             .alias(f"{r}_reserved_qty")
         )
     cols = [f"{r}_available_qty" for r in cfg.regions] + [f"{r}_reserved_qty" for r in cfg.regions]
@@ -85,7 +84,7 @@ def region_rows(bins: DataFrame, rules: DataFrame, cfg: Config = DEFAULT_CONFIG)
 def region_on_hand(bins: DataFrame, rules: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Units on hand per (item_code, region) over rows counting for the region."""
     rows = region_rows(bins.select("item_code", "warehouse", "actual_qty"), rules, cfg)
-    return rows.groupBy("item_code", "region").agg(F.sum(exact("actual_qty")).cast("double").alias("on_hand"))
+    return rows.groupBy("item_code", "region").agg(unscale(F.sum(exact("actual_qty"))).alias("on_hand"))
 
 
 def stock_valuation_by_region(
@@ -101,8 +100,8 @@ def stock_valuation_by_region(
         valued.groupBy("region", brand_code("item_code", cfg.brand_code_length).alias("brand_code"))
         .agg(
             F.count_distinct("item_code").alias("item_count"),
-            F.sum(exact("actual_qty")).cast("double").alias("units"),
-            F.coalesce(F.sum(value).cast("double"), F.lit(0.0)).alias("value"),
+            unscale(F.sum(exact("actual_qty"))).alias("units"),
+            F.coalesce(unscale(F.sum(value)), F.lit(0.0)).alias("value"),
         )
         .select("region", "brand_code", "item_count", "units", "value")
     )
@@ -116,7 +115,7 @@ def warehouse_coverage(bins: DataFrame, rules: DataFrame, cfg: Config = DEFAULT_
     per_name = bins.groupBy("warehouse").agg(
         F.count(F.lit(1)).alias("bin_count"),
         F.count_distinct("item_code").alias("item_count"),
-        F.sum(exact("actual_qty")).cast("double").alias("units"),
+        unscale(F.sum(exact("actual_qty"))).alias("units"),
     )
     joined = per_name.join(flags, per_name["warehouse"].eqNullSafe(flags["warehouse"]), "left").drop(flags["warehouse"])
     a = F.coalesce(F.col(count_col(first)), F.lit(False))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.exprs import (
-    EXACT,
     brand_code,
     doc_key,
+    exact_sum,
     format_amount,
     format_count,
     format_signed,
@@ -166,7 +166,7 @@ def brand_rollup(plan: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Order value per brand code, with the brand text of its smallest item
     code that has one, ranked by value (largest first, then brand code)."""
     totals = plan.groupBy("brand_code").agg(
-        F.coalesce(F.sum(F.col("total_value").cast(EXACT)).cast("double"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(exact_sum("total_value"), F.lit(0.0)).alias("total_value"),
         F.min_by("brand", F.when(F.col("brand").isNotNull(), F.col("item_code"))).alias("brand"),
     )
     ranked = ordered_rank(
@@ -181,7 +181,7 @@ def brand_rollup(plan: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
 def dashboard_summary(skus: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Headline figures over the published SKU documents, with display text."""
     agg = skus.agg(
-        F.coalesce(F.sum(F.col("total_value").cast(EXACT)).cast("double"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(exact_sum("total_value"), F.lit(0.0)).alias("total_value"),
         F.count_distinct("brand_code").alias("total_brands"),
         F.count(F.lit(1)).alias("total_skus"),
     )
@@ -311,7 +311,7 @@ def brand_demand_horizons(demand_reports: dict[str, DataFrame], cfg: Config = DE
         rows = rows.unionByName(p)
     s = cfg.sort_horizon
     aggs = [F.count(F.lit(1)).alias("item_count")]
-    aggs += [F.sum(F.col(f"demand_{h}m").cast(EXACT)).cast("double").alias(f"demand_{h}m") for h in cfg.demand_horizons]
+    aggs += [exact_sum(f"demand_{h}m").alias(f"demand_{h}m") for h in cfg.demand_horizons]
     aggs += [
         F.count(F.when(F.col(f"demand_{s}m") > 0, F.lit(1))).alias(f"short_items_{s}m"),
         F.count(F.when(F.col(f"demand_{s}m").isNull(), F.lit(1))).alias("missing_stock_items"),
@@ -343,5 +343,5 @@ def horizon_sweep(
     return plan.groupBy("horizon_months").agg(
         F.count(F.lit(1)).alias("sku_count"),
         F.count_distinct("brand_code").alias("brand_count"),
-        F.coalesce(F.sum((F.col("_net") * F.col("valuation_rate")).cast(EXACT)).cast("double"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(exact_sum(F.col("_net") * F.col("valuation_rate")), F.lit(0.0)).alias("total_value"),
     ).select(F.col("horizon_months").cast("bigint"), "sku_count", "brand_count", "total_value")

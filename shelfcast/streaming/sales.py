@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
-from ..functions.exprs import EXACT, exact, month_start
+from ..functions.exprs import exact, month_start, unscale
 from ..operators.history import region_lines
 from ..sources import sales_export as sx
 from .common import run_batches, schema_columns, stream_table
@@ -92,8 +92,8 @@ def maintain_monthly_sales(
             return
         touched = F.col("month").isin(*months)
         sums = spark.read.parquet(partials).where(touched).groupBy(*KEYS).agg(
-            F.sum("units").cast("double").alias("units"),
-            F.sum("net_amount").cast("double").alias("net_amount"),
+            unscale(F.sum("units")).alias("units"),
+            unscale(F.sum("net_amount")).alias("net_amount"),
             F.sum("line_count").alias("line_count"),
         )
         invoices = spark.read.parquet(pairs).where(touched).groupBy(*KEYS).agg(F.count_distinct("invoice").alias("invoice_count"))
