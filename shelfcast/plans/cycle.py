@@ -133,7 +133,8 @@ def import_sales(
     lines = sx.typed_lines(export, verdicts)
     report = files.load_table(lines, target.tables, "invoice_lines", mode)
     stored = files.read_stored(spark, target.tables, "invoice_lines")
-    files.export_csv(stored, f"{target.exports}/sales_clean")
+    # The cleaned CSV holds this import's lines, not the whole table.
+    files.export_csv(stored if mode == "overwrite" else lines, f"{target.exports}/sales_clean")
     return stored, report
 
 
