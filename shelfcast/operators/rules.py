@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from ..config import Config
 
 
+# Join key of the per-region marker rows in ``warehouse_flags``; a control
+# character, so no stored warehouse name or pattern equals it.
+REGION_MARKER = "\u0000region"
+
+
 def guarded_broadcast(df: DataFrame, limit: int) -> DataFrame:
     """Broadcast a lookup only when a row count proves it below ``limit``.
 
@@ -87,30 +92,30 @@ def warehouse_flags(warehouses: DataFrame, rules: DataFrame, cfg: Config) -> Dat
         ).alias("key"),
         F.lit(True).alias("is_prefix"),
     )
-    candidates = exact.unionByName(prefixes)
+    # Every name also meets one marker row per region that has rules, so the
+    # region's facts (has rules, has include rules) arrive through the same
+    # join as its pattern matches and one aggregation decides every flag.
+    marker = names.select("warehouse", F.lit(REGION_MARKER).alias("key"), F.lit(False).alias("is_prefix"))
+    candidates = exact.unionByName(prefixes).unionByName(marker)
     rule_keys = rules.select(
         F.col("pattern").alias("key"), "is_prefix", "region", F.lower("mode").alias("mode")
     ).where(F.col("region").isin(*cfg.regions))
-    matches = candidates.join(guarded_broadcast(rule_keys, cfg.broadcast_row_limit), ["key", "is_prefix"])
-    hit_aggs = []
+    region_facts = rule_keys.groupBy("region").agg(
+        F.lit(REGION_MARKER).alias("key"),
+        F.lit(False).alias("is_prefix"),
+        F.when(F.max(F.col("mode") == "include"), F.lit("has_include")).otherwise(F.lit("no_include")).alias("mode"),
+    )
+    lookup = guarded_broadcast(rule_keys.unionByName(region_facts.select(*rule_keys.columns)), cfg.broadcast_row_limit)
+    matches = candidates.join(lookup, ["key", "is_prefix"])
+    aggs = []
     for r in cfg.regions:
         in_r = F.col("region") == F.lit(r)
-        hit_aggs.append(F.max(in_r & (F.col("mode") == "exclude")).alias(f"_ex_{r}"))
-        hit_aggs.append(F.max(in_r & (F.col("mode") == "include")).alias(f"_in_{r}"))
-    hits = matches.groupBy("warehouse").agg(*hit_aggs)
-
-    out = names.join(hits, "warehouse", "left")
-    flags = []
-    for r in cfg.regions:
-        region_rules = rules.where(F.col("region") == F.lit(r))
-        # Scalar subqueries over the rule table: does r have rules, and are any include rules?
-        has_rules = region_rules.select(F.count(F.lit(1)) > 0).scalar()
-        has_include = region_rules.select(F.coalesce(F.max(F.lower("mode") == "include"), F.lit(False))).scalar()
-        excluded = F.coalesce(F.col(f"_ex_{r}"), F.lit(False))
-        included = F.coalesce(F.col(f"_in_{r}"), F.lit(False))
-        counts = has_rules & ~excluded & (included | ~has_include)
-        flags.append(counts.alias(count_col(r)))
-    return out.select("warehouse", *flags)
+        has_rules = F.coalesce(F.max(in_r & F.col("mode").isin("has_include", "no_include")), F.lit(False))
+        has_include = F.coalesce(F.max(in_r & (F.col("mode") == "has_include")), F.lit(False))
+        excluded = F.coalesce(F.max(in_r & (F.col("mode") == "exclude")), F.lit(False))
+        included = F.coalesce(F.max(in_r & (F.col("mode") == "include")), F.lit(False))
+        aggs.append((has_rules & ~excluded & (included | ~has_include)).alias(count_col(r)))
+    return matches.groupBy("warehouse").agg(*aggs)
 
 
 def tag_bins(bins: DataFrame, rules: DataFrame, cfg: Config) -> DataFrame:
