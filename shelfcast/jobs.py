@@ -8,9 +8,11 @@ horizons come from :class:`shelfcast.config.Config`.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG, Config
 from .functions.dates import parse_as_of
@@ -31,6 +33,9 @@ from .streaming import listings as sl
 from .streaming import sales as ss
 
 
+log = logging.getLogger("shelfcast")
+
+
 class Core:
     """The three item-grain building blocks of every replenishment report."""
 
@@ -212,10 +217,7 @@ def purchase_plan_publish(
     plan = _core(spark, folder, as_of, cfg).plan()
     if publish:
         t = _target(spark, folder, target, "purchase_plan_publish")
-        files.load_table(plan, t.tables, "purchase_plan_publish")
-        stored = files.read_stored(spark, t.tables, "purchase_plan_publish")
-        cycle.publish_plan(spark, stored, rep.brand_rollup(stored, cfg), t, datetime.now(), cfg)
-        return stored
+        return cycle.write_and_publish_plan(spark, plan, t, as_of, datetime.now(), cfg)
     return plan
 
 
@@ -232,10 +234,13 @@ def item_catalog_upsert(spark: SparkSession, folder: str, target: str | None = N
     and store the result; returns the merged catalogue with its flags."""
     i = Inputs(spark, folder)
     records = cycle.scanned_items(i.item_pages)
-    merged = chg.merge_catalog(i.items, records)
+    # Materialised first: the catalogue it reads may be the one it replaces.
+    merged = chg.merge_catalog(i.items, records).checkpoint()
     t = _target(spark, folder, target, "item_catalog_upsert")
-    files.load_table(merged, t.tables, "item_master_merged")
-    return files.read_stored(spark, t.tables, "item_master_merged")
+    files.load_table(merged.select("item_code", "item_name", "brand"), t.tables, "item_master")
+    counts = merged.agg(F.count(F.when(F.col("updated"), 1)).alias("updated"), F.count(F.when(F.col("inserted"), 1)).alias("inserted"))
+    log.info("catalogue upsert: %s", counts.first().asDict())
+    return merged
 
 
 def sales_invoice_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -217,6 +217,22 @@ def full_cycle(
     return spark.createDataFrame(rows, "output STRING, row_count BIGINT")
 
 
+def write_and_publish_plan(
+    spark: SparkSession, plan: DataFrame, target: Target, as_of, at: datetime, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the plan and its brand roll-up with their dated CSVs (plan by
+    item code, brands by rank), then replace both snapshots and write the marker."""
+    as_of = parse_as_of(as_of)
+    files.load_table(plan, target.tables, "purchase_plan_publish")
+    stored = files.read_stored(spark, target.tables, "purchase_plan_publish")
+    files.export_dated_csv(stored, target.reports, "purchase_plan_publish", as_of, [F.col("item_code")])
+    files.load_table(rep.brand_rollup(stored, cfg), target.tables, "brand_rollup")
+    brands = files.read_stored(spark, target.tables, "brand_rollup")
+    files.export_dated_csv(brands, target.reports, "brand_rollup", as_of, [F.col("rank_by_value")])
+    publish_plan(spark, stored, brands, target, at, cfg)
+    return stored
+
+
 def publish_plan(spark: SparkSession, plan: DataFrame, brands: DataFrame, target: Target, at: datetime, cfg: Config) -> None:
     """Replace the SKU and brand collections, then write the marker."""
     skus = rep.sku_snapshot(plan, cfg)

@@ -8,6 +8,7 @@ folder, so an interrupted write is repaired by running again, never appended to.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORK_DIR_KEY = "shelfcast.work.dir"
+log = logging.getLogger("shelfcast")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -94,7 +96,9 @@ def load_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -
         df = df.checkpoint()
     df.write.mode(mode).parquet(path)
     after = count_rows(spark, path)
-    return LoadReport(name, before, after - before if mode == "append" else after)
+    report = LoadReport(name, before, after - before if mode == "append" else after)
+    log.info("loaded %s (%s): %d rows before, %d rows loaded", name, mode, report.rows_before, report.rows_loaded)
+    return report
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
