@@ -8,7 +8,7 @@ item at most, never sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
@@ -206,8 +206,14 @@ def brand_drilldown(skus: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
         F.col("rank_by_value").alias("brand_rank"),
     )
     counts = skus.groupBy("brand_code").agg(F.count(F.lit(1)).alias("sku_count"))
-    inner = Window.partitionBy("brand_code").orderBy(F.col("total_value").desc_nulls_last(), F.col("doc_key"))
-    rows = skus.withColumn("sku_rank", F.row_number().over(inner).cast("bigint"))
+    # A brand can hold very many SKUs: rank them range-partitioned, not in one task per brand.
+    rows = ordered_rank(
+        skus,
+        [F.col("total_value").desc_nulls_last(), F.col("doc_key").asc()],
+        by=("brand_code",),
+        rank_col="sku_rank",
+        broadcast_limit=cfg.broadcast_row_limit,
+    )
     out = rows.join(brands, "brand_code").join(counts, "brand_code")
     display = []
     for r in cfg.regions:
