@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import minus_months, month_end_noon, month_range, parse_as_of, window_start
 from ..functions.exprs import EXACT, brand_code, exact, month_start, round_up, unscale
-from .rules import channel_col, guarded_broadcast, is_col, tag_sales
+from .rules import channel_col, guarded_broadcast, tag_sales
 
 HISTORY_START = date(2025, 7, 1)
 
