@@ -65,6 +65,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the source arrives in fewer
+    splits than that (a small file is one split), ahead of heavy per-row work
+    such as CSV or JSON parsing.  Large sources already arrive in many splits
+    and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, logical: str) -> DataFrame:
     """Read one stored table by its logical name ('items', 'bins', 'sales', ...)."""
     schema = schema_of(logical)
