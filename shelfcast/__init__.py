@@ -7,4 +7,6 @@ its published snapshots come out.  Every step is a DataFrame transformation.
 
 from .config import DEFAULT_AS_OF, DEFAULT_CONFIG, Config
 
-__all__ = ["Config", "DEFAULT_AS_OF", "DEFAULT_CONFIG"]
+__version__ = "0.1.0"
+
+__all__ = ["Config", "DEFAULT_AS_OF", "DEFAULT_CONFIG", "__version__"]

@@ -22,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import parse_as_of
 from ..functions.exprs import doc_key
@@ -161,54 +162,81 @@ def full_cycle(
     cfg: Config = DEFAULT_CONFIG,
     on_output: Callable[[str, int], None] | None = None,
     clock: Callable[[], datetime] = datetime.now,
+    resume: bool = True,
 ) -> DataFrame:
     """Reload items and bins from the listing pages, then write every report.
 
     Sales are read as they are.  If any item group lacks a complete run in
     either page table, nothing is written and the job fails.  Each output is
-    overwritten whole, so rerunning after a stop (same ``as_of``, same
-    inputs) repairs every output; the snapshot marker is written only after
-    all snapshots of the run succeeded.  Returns (output, row_count) rows.
+    overwritten whole and then tagged with a digest of the inputs and
+    parameters; rerunning after a stop reuses outputs that carry this run's
+    tag and rewrites the rest, so every output ends as one uninterrupted run
+    would leave it (``resume=False`` rewrites everything).  The snapshot
+    marker is written only after all snapshots of the run succeeded.
+    Returns (output, row_count) rows.
     """
     as_of = parse_as_of(as_of)
     counts: dict[str, int] = {}
+    inputs = [source.item_pages, source.bin_pages, source.sales, source.channel_map, source.warehouse_rules]
+    params = f"{__version__}|{as_of.isoformat()}|{cfg!r}"
+    run = files.input_fingerprint(spark, inputs, params) if resume else None
 
     def done(name: str, n: int) -> None:
         counts[name] = n
         if on_output is not None:
             on_output(name, n)
 
+    def finished(*paths: str) -> bool:
+        """Outputs already written whole by an attempt of this same run."""
+        return run is not None and all(files.has_run_tag(spark, p, run) for p in paths)
+
+    def tag(*paths: str) -> None:
+        if run is not None:
+            for p in paths:
+                files.write_run_tag(spark, p, run)
+
+    def load(folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        path = files.table_location(folder, name)
+        if not finished(path):
+            files.load_table(make(), folder, name)
+            tag(path)
+        return files.read_stored(spark, folder, name)
+
     # Validate both page tables before anything is replaced.
-    items_new = scanned_items(source.item_pages)
-    bins_new = scanned_bins(source.bin_pages)
-
-    items_report = files.load_table(items_new, target.tables, "item_master")
-    done("item_master", items_report.rows_loaded)
-    bins_report = files.load_table(bins_new, target.tables, "bins")
-    done("bins", bins_report.rows_loaded)
-    items = files.read_stored(spark, target.tables, "item_master")
-    bins = files.read_stored(spark, target.tables, "bins")
-
-    def write(name: str, df: DataFrame, order) -> DataFrame:
-        report = files.load_table(df, target.tables, name)
-        stored = files.read_stored(spark, target.tables, name)
-        files.export_dated_csv(stored, target.reports, name, as_of, order)
-        done(name, report.rows_loaded)
+    reloaded = finished(files.table_location(target.tables, "item_master"), files.table_location(target.tables, "bins"))
+    if not reloaded:
+        items_new = scanned_items(source.item_pages)
+        bins_new = scanned_bins(source.bin_pages)
+    items = load(target.tables, "item_master", lambda: items_new)
+    done("item_master", items.count())
+    bins = load(target.tables, "bins", lambda: bins_new)
+    done("bins", bins.count())
+
+    def write(name: str, make: Callable[[], DataFrame], order) -> DataFrame:
+        csv_path = files.dated_path(target.reports, name, as_of)
+        stored = load(target.tables, name, make)
+        if not finished(csv_path):
+            files.export_dated_csv(stored, target.reports, name, as_of, order)
+            tag(csv_path)
+        done(name, stored.count())
         return stored
 
     by_code = [F.col("item_code")]
-    details = write("item_details", inv.item_details(items, bins), by_code)
-    position = write("stock_position", inv.stock_position(bins, source.warehouse_rules, cfg), by_code)
+    details = write("item_details", lambda: inv.item_details(items, bins), by_code)
+    position = write("stock_position", lambda: inv.stock_position(bins, source.warehouse_rules, cfg), by_code)
     # The forecast feeds six reports: store it once so sales are scanned once.
-    files.load_table(fcst.region_forecast(source.sales, source.channel_map, as_of, cfg), target.scratch, "region_forecast")
-    fc = files.read_stored(spark, target.scratch, "region_forecast")
+    fc = load(target.scratch, "region_forecast", lambda: fcst.region_forecast(source.sales, source.channel_map, as_of, cfg))
 
     for r in cfg.regions:
-        write(f"demand_report_{r}", rep.demand_report(fc, position, details, r, cfg), rep.demand_report_order(r, cfg))
-    write("combined_forecast_report", rep.combined_forecast(fc, position, details, cfg), by_code)
-    write("danger_zone_report", rep.danger_zone(fc, position, details, cfg), by_code)
-    plan = write("purchase_plan_publish", rep.purchase_plan(fc, position, details, cfg), by_code)
-    brands = write("brand_rollup", rep.brand_rollup(plan, cfg), [F.col("rank_by_value")])
+        write(
+            f"demand_report_{r}",
+            lambda r=r: rep.demand_report(fc, position, details, r, cfg),
+            rep.demand_report_order(r, cfg),
+        )
+    write("combined_forecast_report", lambda: rep.combined_forecast(fc, position, details, cfg), by_code)
+    write("danger_zone_report", lambda: rep.danger_zone(fc, position, details, cfg), by_code)
+    plan = write("purchase_plan_publish", lambda: rep.purchase_plan(fc, position, details, cfg), by_code)
+    brands = write("brand_rollup", lambda: rep.brand_rollup(plan, cfg), [F.col("rank_by_value")])
 
     if publish:
         publish_plan(spark, plan, brands, target, clock(), cfg)

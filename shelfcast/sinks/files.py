@@ -54,6 +54,50 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+RUN_TAG = "_RUN"
+
+
+def write_run_tag(spark: SparkSession, path: str, tag: str) -> None:
+    """Mark a finished output folder with the run that wrote it.
+
+    The tag lives inside the folder, so any later overwrite of the output by
+    another run removes it."""
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{RUN_TAG}")
+    out = fs.create(p, True)
+    out.write(bytearray(tag.encode("utf-8")))
+    out.close()
+
+
+def has_run_tag(spark: SparkSession, path: str, tag: str) -> bool:
+    """True when ``path`` is a committed output written by the run ``tag``."""
+    if not committed(spark, path):
+        return False
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{RUN_TAG}")
+    if not fs.exists(p):
+        return False
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() == tag
+    finally:
+        reader.close()
+
+
+def input_fingerprint(spark: SparkSession, frames: list[DataFrame], extra: str) -> str:
+    """A digest of the files behind ``frames`` (path, length, modification
+    time) and of ``extra`` (the run's parameters): equal digests mean the same
+    inputs and parameters."""
+    import hashlib
+
+    entries = []
+    for df in frames:
+        for f in sorted(df.inputFiles()):
+            fs, p = _fs_path(spark, f)
+            st = fs.getFileStatus(p)
+            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join([extra, *entries]).encode("utf-8")).hexdigest()
+
+
 def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

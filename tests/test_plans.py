@@ -81,6 +81,17 @@ def test_restart_after_stop_matches_one_run(spark, scratch_dir):
     assert spark.read.option("header", True).csv(path).count() == dict(expected)["danger_zone_report"]
 
 
+def test_rerun_reuses_only_outputs_of_the_same_run(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    success = os.path.join(scratch_dir, "_work", "region_forecast.parquet", "_SUCCESS")
+    first = _rows(jobs.full_cycle(spark, folder, target=scratch_dir))
+    stamp = os.path.getmtime(success)
+    assert _rows(jobs.full_cycle(spark, folder, target=scratch_dir)) == first
+    assert os.path.getmtime(success) == stamp
+    later = _rows(jobs.full_cycle(spark, folder, target=scratch_dir, as_of="2026-11-30 12:00:00"))
+    assert os.path.getmtime(success) != stamp and later != first
+
+
 def test_sales_import_and_upsert(spark, scratch_dir):
     folder = data_dir("sf0.01")
     imported = jobs.sales_import(spark, folder, target=os.path.join(scratch_dir, "imp"))
