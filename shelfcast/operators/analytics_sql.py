@@ -1,4 +1,4 @@
-"""Reference SQL for the sales history, ranking and audit queries (DuckDB).
+"""Reference SQL for the sales history, ranking, audit and stock queries (DuckDB).
 
 Plain restatements at the default run clock, used by the tests to check the
 Spark jobs; views are named as the stored tables.

@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from shelfcast import jobs
-from shelfcast.operators import history_sql, reports_sql
+from shelfcast.operators import analytics_sql, reports_sql
 
 from conftest import assert_same_rows, data_dir
 
-CASES = {**reports_sql.ORACLE_SQL, **history_sql.ORACLE_SQL}
+CASES = {**reports_sql.ORACLE_SQL, **analytics_sql.ORACLE_SQL}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
