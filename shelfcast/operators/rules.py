@@ -20,13 +20,15 @@ from ..config import Config
 REGION_MARKER = "\u0000region"
 
 
-def guarded_broadcast(df: DataFrame, limit: int) -> DataFrame:
+def guarded_broadcast(df: DataFrame, limit: int, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup only when a row count proves it below ``limit``.
 
+    ``bound`` is a frame with at least as many rows as the lookup (the source
+    it is aggregated from); counting a stored source reads only file footers.
     Above the bound the lookup is joined by an ordinary shuffle join, which
     adaptive execution may still turn into a broadcast or split for skew.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if (bound if bound is not None else df).count() <= limit else df
 
 
 def is_col(region: str) -> str:
@@ -65,7 +67,8 @@ def tag_sales(sales: DataFrame, channel_map: DataFrame, cfg: Config) -> DataFram
     false / NULL tags, because some reports count them (the item set of the
     forecast takes every company).
     """
-    lookup = guarded_broadcast(channel_lookup(channel_map, cfg), cfg.broadcast_row_limit)
+    # One lookup row per company, so the map's own row count bounds it.
+    lookup = guarded_broadcast(channel_lookup(channel_map, cfg), cfg.broadcast_row_limit, bound=channel_map)
     tagged = sales.join(lookup, on="company", how="left")
     extra = []
     for r in cfg.regions:
@@ -105,7 +108,12 @@ def warehouse_flags(warehouses: DataFrame, rules: DataFrame, cfg: Config) -> Dat
         F.lit(False).alias("is_prefix"),
         F.when(F.max(F.col("mode") == "include"), F.lit("has_include")).otherwise(F.lit("no_include")).alias("mode"),
     )
-    lookup = guarded_broadcast(rule_keys.unionByName(region_facts.select(*rule_keys.columns)), cfg.broadcast_row_limit)
+    # At most one row per rule plus one per region: bounded by the rule table.
+    lookup = guarded_broadcast(
+        rule_keys.unionByName(region_facts.select(*rule_keys.columns)),
+        cfg.broadcast_row_limit - len(cfg.regions),
+        bound=rules,
+    )
     matches = candidates.join(lookup, ["key", "is_prefix"])
     aggs = []
     for r in cfg.regions:
