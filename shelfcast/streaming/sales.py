@@ -4,10 +4,8 @@
 the lines of accepted files to the sales table, one folder per micro-batch.
 
 ``maintain_monthly_sales`` keeps the monthly history current as lines arrive
-in any order.  Each batch stores its partial sums and its distinct
-(key, invoice) pairs under ``month=/batch_id=`` folders; the months a batch
-touches are then recomputed from all stored partials of those months, so a
-late or back-dated line updates its month and a replayed batch changes nothing.
+in any order: a late or back-dated line updates its own month, and a batch
+replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.exprs import exact, month_start, unscale
 from ..operators.history import region_lines
+from ..sinks import files
 from ..sources import sales_export as sx
 from .common import run_batches, schema_columns, stream_table
 
@@ -70,34 +69,66 @@ def maintain_monthly_sales(
     available_now: bool = True, max_files_per_trigger=None,
 ):
     """Keep ``<target>/tables/monthly_sales.parquet`` equal to the monthly
-    history of every line streamed so far."""
-    partials, pairs = f"{target}/_state/partials", f"{target}/_state/pairs"
+    history of every line streamed so far.
+
+    State is one folder per month: exact sums per key tagged with the last
+    batch applied to the month, and the distinct (key, invoice) pairs.  A
+    batch rewrites only the months it touches; pairs are a set union (a replay
+    adds nothing) and sums skip months whose tag shows the batch was applied,
+    so the state does not grow with the number of batches.
+    """
+    sums_path, pairs_path = f"{target}/_state/sums", f"{target}/_state/pairs"
     table = f"{target}/tables/monthly_sales.parquet"
+    dyn = {"partitionOverwriteMode": "dynamic"}
+
+    def stored(path: str, touched) -> DataFrame | None:
+        # Partition-overwrite writes leave no success file at the root; the
+        # folder exists once the first batch has committed.
+        return spark.read.parquet(path).where(touched) if files.path_exists(spark, path) else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = _keyed_lines(batch, channel_map, cfg).cache()
-        part = keyed.groupBy(*KEYS).agg(
-            F.sum(exact("stock_qty")).alias("units"),
-            F.sum(exact("amount")).alias("net_amount"),
-            F.count(F.lit(1)).alias("line_count"),
-        )
-        dyn = {"partitionOverwriteMode": "dynamic"}
-        part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**dyn).partitionBy("month", "batch_id").parquet(partials)
-        keyed.select(*KEYS, "invoice").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(
-            **dyn
-        ).partitionBy("month", "batch_id").parquet(pairs)
         months = [r["month"] for r in keyed.select("month").distinct().collect()]
-        keyed.unpersist()
         if not months:
+            keyed.unpersist()
             return
         touched = F.col("month").isin(*months)
-        sums = spark.read.parquet(partials).where(touched).groupBy(*KEYS).agg(
-            unscale(F.sum("units")).alias("units"),
-            unscale(F.sum("net_amount")).alias("net_amount"),
-            F.sum("line_count").alias("line_count"),
+        old_sums = stored(sums_path, touched)
+        applied = {} if old_sums is None else {
+            r["month"]: r["b"] for r in old_sums.groupBy("month").agg(F.max("applied_batch").alias("b")).collect()
+        }
+        todo = [m for m in months if applied.get(m, -1) < batch_id]
+        if todo:
+            pending = F.col("month").isin(*todo)
+            lines = keyed.where(pending)
+            # Pairs first: a set union, safe to repeat if a later step fails.
+            pairs = lines.select(*KEYS, "invoice")
+            old_pairs = stored(pairs_path, pending)
+            if old_pairs is not None:
+                pairs = old_pairs.select(*KEYS, "invoice").unionByName(pairs)
+            pairs.distinct().checkpoint().write.mode("overwrite").options(**dyn).partitionBy("month").parquet(pairs_path)
+            sums = lines.groupBy(*KEYS).agg(
+                F.sum(exact("stock_qty")).alias("units"),
+                F.sum(exact("amount")).alias("net_amount"),
+                F.count(F.lit(1)).alias("line_count"),
+            )
+            if old_sums is not None:
+                sums = old_sums.where(pending).select(*KEYS, "units", "net_amount", "line_count").unionByName(sums)
+            merged = sums.groupBy(*KEYS).agg(
+                F.sum("units").alias("units"), F.sum("net_amount").alias("net_amount"), F.sum("line_count").alias("line_count")
+            ).withColumn("applied_batch", F.lit(batch_id))
+            merged.checkpoint().write.mode("overwrite").options(**dyn).partitionBy("month").parquet(sums_path)
+        keyed.unpersist()
+        # The published table is rebuilt for every touched month from the state.
+        invoices = spark.read.parquet(pairs_path).where(touched).groupBy(*KEYS).agg(F.count("invoice").alias("invoice_count"))
+        rows = spark.read.parquet(sums_path).where(touched).join(invoices, list(KEYS), "left").select(
+            *KEYS,
+            unscale(F.col("units")).alias("units"),
+            unscale(F.col("net_amount")).alias("net_amount"),
+            "line_count",
+            F.coalesce(F.col("invoice_count"), F.lit(0)).alias("invoice_count"),
         )
-        invoices = spark.read.parquet(pairs).where(touched).groupBy(*KEYS).agg(F.count_distinct("invoice").alias("invoice_count"))
-        sums.join(invoices, list(KEYS)).write.mode("overwrite").options(**dyn).partitionBy("month").parquet(table)
+        rows.write.mode("overwrite").options(**dyn).partitionBy("month").parquet(table)
 
     stream = stream_table(spark, source_folder, "sales", max_files_per_trigger)
     return run_batches(stream, handle, f"{target}/_checkpoints/monthly_sales", available_now, "monthly_sales")

@@ -49,6 +49,22 @@ def test_monthly_stream_matches_history(spark, scratch_dir):
     assert _rows(got) == _rows(history.monthly_sales_history(i.sales, i.channel_map))
 
 
+def test_monthly_stream_replayed_batch_changes_nothing(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    i = Inputs(spark, folder)
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    i.sales.write.parquet(f"{source}/invoice_lines.parquet")
+    sales.maintain_monthly_sales(spark, source, i.channel_map, target)
+    before = _rows(sales.monthly_sales_table(spark, target))
+    # A stop after the batch's writes but before its commit: the batch runs again.
+    commits = os.path.join(target, "_checkpoints", "monthly_sales", "commits")
+    for name in ("0", ".0.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    sales.maintain_monthly_sales(spark, source, i.channel_map, target)
+    assert _rows(sales.monthly_sales_table(spark, target)) == before
+
+
 def test_stock_stream_matches_batch(spark, scratch_dir):
     folder = data_dir("sf0.01")
     i = Inputs(spark, folder)
