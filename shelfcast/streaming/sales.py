@@ -18,6 +18,7 @@ from ..functions.exprs import exact, month_start, unscale
 from ..operators.history import region_lines
 from ..sinks import files
 from ..sources import sales_export as sx
+from ..sources.tables import schema_of
 from .common import run_batches, schema_columns, stream_table
 
 
@@ -43,8 +44,12 @@ def ingest_sales(spark: SparkSession, source_folder: str, target: str, available
 
 
 def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
-    """The sales table written by ``ingest_sales``, in the sales table's columns."""
-    return spark.read.parquet(f"{target}/tables/invoice_lines.parquet").select(*schema_columns("sales"))
+    """The sales table written by ``ingest_sales``, in the sales table's columns
+    (empty until a file has been accepted)."""
+    path = f"{target}/tables/invoice_lines.parquet"
+    if not files.path_exists(spark, path):
+        return spark.createDataFrame([], schema_of("sales"))
+    return spark.read.parquet(path).select(*schema_columns("sales"))
 
 
 KEYS = ("item_code", "region", "channel", "month")
