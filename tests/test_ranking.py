@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,12 +15,13 @@ from shelfcast.operators.ranking import ordered_rank
 from conftest import data_dir
 
 
-def test_ordered_rank_matches_window(spark):
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
+def test_ordered_rank_matches_window(spark, window_limit):
     rng = random.Random(7)
     rows = [(rng.choice(["a", "b", "c"]), rng.randint(-5, 5), f"k{i:04d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "g STRING, v INT, k STRING")
     order = [F.col("v").desc(), F.col("k").asc()]
-    got = ordered_rank(df, order, by=("g",), running=F.col("v"), partitions=7)
+    got = ordered_rank(df, order, by=("g",), running=F.col("v"), partitions=7, window_limit=window_limit)
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.select(
         "g", "v", "k",
