@@ -47,28 +47,44 @@ def monthly_units(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return daily.groupBy("item_code", month_start("posting_date").alias("month")).agg(*aggs)
 
 
-def _origin_windows(origins: list[date], cfg: Config) -> Column:
-    """A literal array of (origin month, fast window start, slow window start)."""
-    entries = []
+def _origin_windows(origins: list[date], cfg: Config) -> tuple[list[date], Column]:
+    """Window start dates of all origins (sorted), and a literal array of
+    (origin month, fast segment, slow segment): a window of an origin holds
+    exactly the segments numbered at or above its start's segment."""
+    starts = {}
     for o in origins:
         as_of = month_end_noon(o.year, o.month)
-        fast, slow = window_start(as_of, cfg.fast_months), window_start(as_of, cfg.slow_months)
-        entries.append(
-            F.struct(F.lit(o).alias("origin_month"), F.lit(fast).alias("_fast_start"), F.lit(slow).alias("_slow_start"))
+        starts[o] = (window_start(as_of, cfg.fast_months), window_start(as_of, cfg.slow_months))
+    bounds = sorted({d for pair in starts.values() for d in pair})
+    entries = [
+        F.struct(
+            F.lit(o).alias("origin_month"),
+            F.lit(bounds.index(fast) + 1).alias("_fast_seg"),
+            F.lit(bounds.index(slow) + 1).alias("_slow_seg"),
         )
-    return F.array(*entries)
+        for o, (fast, slow) in starts.items()
+    ]
+    return bounds, F.array(*entries)
 
 
 def forecasts_at_origins(daily: DataFrame, origins: list[date], cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """``region_forecast``'s monthly rates and fast forecasts for each origin
     month, as if run at that month's last day at noon.
 
-    Each daily row is copied to the origins whose slow window holds it (an
-    array filter and explode inside the scan stage, no join)."""
-    holding = F.filter(_origin_windows(origins, cfg), lambda o: F.col("posting_date") >= o["_slow_start"])
-    fanned = daily.select("*", F.explode(holding).alias("_o")).select("*", "_o.*").drop("_o")
+    The window start dates of all origins cut the timeline into at most
+    2 x origins + 1 segments.  Daily rows are summed per item and segment, and
+    each segment row is copied to the origins whose slow window holds it (an
+    array filter and explode, no join), so at most segments x origins rows per
+    item reach the final aggregation."""
+    bounds, windows = _origin_windows(origins, cfg)
+    segment = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("posting_date")))
+    segments = daily.groupBy("item_code", segment.alias("_seg")).agg(
+        *[F.sum(f"_ch_{r}").alias(f"_ch_{r}") for r in cfg.regions]
+    )
+    holding = F.filter(windows, lambda o: F.col("_seg") >= o["_slow_seg"])
+    fanned = segments.select("*", F.explode(holding).alias("_o")).select("*", "_o.*").drop("_o")
     zero = F.lit(0).cast(EXACT)
-    aggs = [F.sum(F.when(F.col("posting_date") >= F.col("_fast_start"), F.col(f"_ch_{r}")).otherwise(zero)).alias(f"_fast_{r}") for r in cfg.regions]
+    aggs = [F.sum(F.when(F.col("_seg") >= F.col("_fast_seg"), F.col(f"_ch_{r}")).otherwise(zero)).alias(f"_fast_{r}") for r in cfg.regions]
     per_origin = fanned.groupBy("origin_month", "item_code").agg(*aggs)
     cols = []
     for r in cfg.regions:

@@ -76,7 +76,8 @@ def test_rolling_history_equals_forecast_at_that_clock(spark, origin):
     i = Inputs(spark, folder)
     cols = ["uae_monthly_forecast", "uae_4_month_forecast", "qat_monthly_forecast", "qat_4_month_forecast"]
     daily = backtest.daily_units(i.sales, i.channel_map)
-    rolled = backtest.forecasts_at_origins(daily, [origin]).select("item_code", *cols)
+    origins = [date(2025, 7, 1), date(2026, 2, 1), date(2026, 4, 1), date(2026, 12, 1)]
+    rolled = backtest.forecasts_at_origins(daily, origins).where(F.col("origin_month") == origin).select("item_code", *cols)
     direct = jobs.region_forecast(spark, folder, as_of=month_end_noon(origin.year, origin.month)).select("item_code", *cols)
     assert sorted(map(tuple, rolled.collect())) == sorted(map(tuple, direct.collect()))
 
