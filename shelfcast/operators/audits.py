@@ -17,7 +17,7 @@ DECIMAL = DecimalType(30, 6)
 from ..sources.tables import SALES_SCHEMA
 from .history import region_lines
 from .inventory import item_details, region_on_hand
-from .rules import channel_col, is_col, tag_sales
+from .rules import channel_col, guarded_broadcast, is_col, tag_sales
 
 
 def unmapped_sales_audit(sales: DataFrame, channel_map: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -64,10 +64,22 @@ def uncatalogued_sales(sales: DataFrame, items: DataFrame, as_of=None, cfg: Conf
     return per_item.join(items.select("item_code"), "item_code", "left_anti")
 
 
-def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
-    """Lines stored more than once with every field identical, with their copy count."""
-    cols = StructType.fromDDL(SALES_SCHEMA).fieldNames()
-    return sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+def duplicate_sales_lines(sales: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Lines stored more than once with every field identical, with their copy count.
+
+    Grouping every line on all fifteen columns would shuffle the whole table.
+    Instead each line is reduced to a 96-bit hash of its values; only hashes
+    seen twice are candidates, and only candidate lines are grouped on their
+    real values, so a hash collision can add a candidate but never a wrong row.
+    """
+    schema = StructType.fromDDL(SALES_SCHEMA)
+    cols = schema.fieldNames()
+    # -0.0 and 0.0 are equal values: add 0.0 so they hash alike.
+    values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name) for f in schema.fields]
+    hashed = sales.select(*cols, F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2"))
+    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h1", "_h2")
+    candidates = hashed.join(guarded_broadcast(repeated, cfg.broadcast_row_limit), ["_h1", "_h2"], "left_semi")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def invoice_amount_checks(sales: DataFrame, tolerance: float = 0.01) -> DataFrame:

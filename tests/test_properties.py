@@ -49,6 +49,16 @@ def test_rollup_sums_to_dashboard_total(spark):
     assert abs(brands - plan_total) < 1e-6
 
 
+def test_duplicates_compare_values(spark):
+    from shelfcast.operators.audits import duplicate_sales_lines
+    from shelfcast.sources.tables import SALES_SCHEMA
+
+    base = ("A", "I1", None, "G", "C", None, "CO", 1.0, 2.0, 2.0, None, 0.0, 0.0, None, 2.0)
+    rows = [base, base[:11] + (-0.0,) + base[12:], ("B",) + base[1:], ("B",) + base[1:], ("b",) + base[1:]]
+    got = sorted((r["item_code"], r["copies"]) for r in duplicate_sales_lines(spark.createDataFrame(rows, SALES_SCHEMA)).collect())
+    assert got == [("A", 2), ("B", 2)]
+
+
 def test_republished_snapshot_drops_absent_keys(spark, scratch_dir):
     path = os.path.join(scratch_dir, "skus")
     docs = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "doc_key STRING, v DOUBLE")
