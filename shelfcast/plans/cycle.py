@@ -16,6 +16,7 @@ stopped part-way leaves each output exactly as one uninterrupted run would.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -163,6 +164,7 @@ def full_cycle(
     on_output: Callable[[str, int], None] | None = None,
     clock: Callable[[], datetime] = datetime.now,
     resume: bool = True,
+    parallel: int = 4,
 ) -> DataFrame:
     """Reload items and bins from the listing pages, then write every report.
 
@@ -227,16 +229,23 @@ def full_cycle(
     # The forecast feeds six reports: store it once so sales are scanned once.
     fc = load(target.scratch, "region_forecast", lambda: fcst.region_forecast(source.sales, source.channel_map, as_of, cfg))
 
-    for r in cfg.regions:
-        write(
-            f"demand_report_{r}",
-            lambda r=r: rep.demand_report(fc, position, details, r, cfg),
-            rep.demand_report_order(r, cfg),
-        )
-    write("combined_forecast_report", lambda: rep.combined_forecast(fc, position, details, cfg), by_code)
-    write("danger_zone_report", lambda: rep.danger_zone(fc, position, details, cfg), by_code)
-    plan = write("purchase_plan_publish", lambda: rep.purchase_plan(fc, position, details, cfg), by_code)
-    brands = write("brand_rollup", lambda: rep.brand_rollup(plan, cfg), [F.col("rank_by_value")])
+    # The reports below read only the stored item-grain tables and do not
+    # depend on each other, so their jobs are submitted side by side.
+    reports = [
+        (f"demand_report_{r}", lambda r=r: rep.demand_report(fc, position, details, r, cfg), rep.demand_report_order(r, cfg))
+        for r in cfg.regions
+    ]
+    reports += [
+        ("combined_forecast_report", lambda: rep.combined_forecast(fc, position, details, cfg), by_code),
+        ("danger_zone_report", lambda: rep.danger_zone(fc, position, details, cfg), by_code),
+        ("purchase_plan_publish", lambda: rep.purchase_plan(fc, position, details, cfg), by_code),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stored = {name: pool.submit(write, name, make, order) for name, make, order in reports}
+        plan = stored["purchase_plan_publish"].result()
+        brands = write("brand_rollup", lambda: rep.brand_rollup(plan, cfg), [F.col("rank_by_value")])
+        for future in stored.values():
+            future.result()
 
     if publish:
         publish_plan(spark, plan, brands, target, clock(), cfg)
