@@ -16,7 +16,7 @@ from shelfcast.functions.dates import month_end_noon
 from shelfcast.operators import history
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def runs_by_group(pdf: pd.DataFrame):

@@ -11,7 +11,7 @@ from shelfcast import jobs
 from shelfcast.operators import changes
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def complete_runs(pdf: pd.DataFrame) -> dict[str, list[list[dict]]]:

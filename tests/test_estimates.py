@@ -15,7 +15,7 @@ from shelfcast.functions.dates import month_end_noon
 from shelfcast.operators import backtest, history
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

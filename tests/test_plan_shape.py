@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast import jobs
 
-from conftest import data_dir
+from helpers import data_dir
 
 REPORTS = [
     "region_forecast",

@@ -12,7 +12,7 @@ from shelfcast.plans import cycle
 from shelfcast.sinks import files
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _rows(df):

@@ -14,7 +14,7 @@ from shelfcast.operators import forecast
 from shelfcast.sinks import files
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast import jobs
 from shelfcast.operators.ranking import ordered_rank
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.mark.parametrize("window_limit", [0, 1_000_000])

@@ -8,7 +8,7 @@ import pytest
 from shelfcast import jobs
 from shelfcast.operators import analytics_sql, reports_sql
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 
 CASES = {**reports_sql.ORACLE_SQL, **analytics_sql.ORACLE_SQL}
 

@@ -15,7 +15,7 @@ from shelfcast.sources import pages as pg
 from shelfcast.sources import sales_export as sx
 from shelfcast.sources.tables import Inputs
 
-from conftest import data_dir
+from helpers import data_dir
 
 ITEM_FIELDS = ["item_code", "item_name", "brand"]
 BIN_FIELDS = ["item_code", "warehouse", "actual_qty", "reserved_qty", "valuation_rate", "stock_value"]

@@ -12,7 +12,7 @@ from shelfcast.sources import sales_export as sx
 from shelfcast.sources.tables import Inputs
 from shelfcast.streaming import listings, sales
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _rows(df):
