@@ -110,7 +110,9 @@ def stock_valuation_by_region(
 def warehouse_coverage(bins: DataFrame, rules: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Per warehouse name (NULL its own row): which regions it counts for,
     its coverage label, bins, distinct items and units."""
-    first, second = cfg.regions[0], cfg.regions[1]
+    if len(cfg.regions) != 2:
+        raise ValueError("warehouse coverage labels (both, <region>_only, none) are defined for two regions")
+    first, second = cfg.regions
     flags = warehouse_flags(bins, rules, cfg)
     per_name = bins.groupBy("warehouse").agg(
         F.count(F.lit(1)).alias("bin_count"),

@@ -242,7 +242,9 @@ def transfer_suggestions(fc: DataFrame, position: DataFrame, details: DataFrame,
     """Items short in one region and in surplus in the other: units to move
     from the surplus, and units still to buy."""
     h = cfg.shortage_horizon
-    a, b = cfg.regions[0], cfg.regions[1]
+    if len(cfg.regions) != 2:
+        raise ValueError("transfers are suggested between exactly two regions")
+    a, b = cfg.regions
     base = shortage_base(fc, position, details, cfg)
     da, db = F.col(f"{a}_{h}_month_demand"), F.col(f"{b}_{h}_month_demand")
     a_short = (da > 0) & (db < 0)
