@@ -1,9 +1,12 @@
-"""Sketch-based estimates over the sales lines, each in one aggregation pass.
+"""Estimates over the sales lines, each in one aggregation pass.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna summary (``percentile_approx``); both merge partial
-sketches per map task, so a hot item or customer costs one sketch per task,
-not a shuffle of its lines.
+Where groups are few and large, sketches do the work: HyperLogLog++
+(``approx_count_distinct``) for distinct invoices per company and month and the
+Greenwald-Khanna summary (``percentile_approx``) for amount quantiles per brand
+and region.  Both merge partial sketches per map task, so a hot item or
+customer costs one sketch per task, not a shuffle of its lines.  Where groups
+are many and small (customers per item), exact counting is the cheaper way to
+meet the error bound.
 """
 
 from __future__ import annotations
@@ -16,20 +19,28 @@ from ..functions.exprs import brand_code, month_start
 from .history import in_slow_window, region_lines
 from .rules import guarded_broadcast
 
-# Relative standard deviation of the distinct-count sketches: the stated error
-# bounds (5% per item and region, 2% per company and month) are over 4 sigma.
-REACH_RSD = 0.01
+# Relative standard deviation of the invoice-count sketch: the stated bound of
+# 2% per company and month is 5 sigma.  Those groups are few and large, which is
+# where a sketch pays.
 INVOICE_RSD = 0.004
 # Rank accuracy of the quantile summary: a rank error of 1 in 100,000 values.
 QUANTILE_ACCURACY = 100_000
 
 
 def approx_customer_reach(sales: DataFrame, channel_map: DataFrame, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Estimated distinct customers per item and region over the slow window, with exact line counts."""
+    """Distinct customers per item and region over the slow window, with exact line counts.
+
+    There is one group per item and region, most with few customers.  A
+    sketch tight enough for the error bound would carry kilobytes of registers
+    per group, so the count is exact instead: Spark removes repeated
+    (item, region, customer) triples on the map side, shuffles them by the
+    triple (spreading even the busiest item), and counts per group.  An exact
+    count is within any stated error.
+    """
     lines = in_slow_window(sales.select("item_code", "posting_date", "company", "customer_group", "customer"), as_of, cfg)
     rl = region_lines(lines.where(F.col("item_code").isNotNull()), channel_map, cfg)
     return rl.groupBy("item_code", "region").agg(
-        F.approx_count_distinct("customer", REACH_RSD).cast("double").alias("customers_estimate"),
+        F.count_distinct("customer").cast("double").alias("customers_estimate"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
