@@ -81,12 +81,12 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     if not count or good in (0, count):
         return Rules(4.0 if good or not count else -4.0, [])
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt", subsamplingRate=0.7).fit(vectors)
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt", maxBins=256, subsamplingRate=0.7).fit(vectors)
     paths = sorted(set().union(*[_paths(tree.toDebugString) for tree in forest.trees]))
     paths = [tuple((names[int(f)], below, value) for f, below, value in path) for path in paths]
     held = {n: F.col(n) for n in names}
     met = rows.select("label", F.array(*[_meets(p, held) for p in paths]).alias("met"))
-    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60, standardization=False).fit(met.select("label", array_to_vector("met").alias("features")))
+    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=40, standardization=False).fit(met.select("label", array_to_vector("met").alias("features")))
     return Rules(float(model.intercept), [Rule(p, float(w)) for p, w in zip(paths, model.coefficients, strict=True) if abs(w) > 1e-6])
 
 
