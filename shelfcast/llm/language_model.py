@@ -248,7 +248,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     # The least power of two that leaves no more than FREQUENT words.
     sizes = table.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.col("power").desc()).collect()
-    least, held = 63, 0
+    least, held = 62, 0
     for power, many in sizes:
         held += many
         if held > FREQUENT:

@@ -71,8 +71,8 @@ def _deal(size: int, buckets: int, common: np.ndarray) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for _, sizes, digests, hashes in _sets(batch.column(0), size):
+                rows = []
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 first = np.zeros(len(sizes), bool)
                 first[np.unique(digests, return_index=True)[1]] = True
@@ -87,8 +87,8 @@ def _deal(size: int, buckets: int, common: np.ndarray) -> Callable:
                 for a, b in zip(cuts, [*cuts[1:], len(bucket)], strict=True):
                     used, place = np.unique(owner[a:b], return_inverse=True)
                     rows.append((int(bucket[a]) // 2, bool(bucket[a] % 2), hashes[a:b].tobytes(), place.astype(np.uint16).tobytes(), digests[used].tobytes(), sizes[used].astype(np.int32).tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "common", "hashes", "owners", "nodes", "sizes"])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "common", "hashes", "owners", "nodes", "sizes"])
 
     return run
 
@@ -216,7 +216,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # With n - s of n shingles held by no other text, s others remain; the first n - ceil(n * percent / 100) + 1 count.
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    nodes = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "token"))).alias("held"))
+    # A set: copies of a text in different blocks send the same common shingles.
+    nodes = shared.groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("docs", "token"))).alias("held"))
     nodes = nodes.withColumn("rare", (first - (F.col("n") - F.size("held"))).cast("int")).where("rare > 0")
     nodes = settle(nodes.select("node", "n", "rare", F.col("held.token").alias("tokens")))
 
