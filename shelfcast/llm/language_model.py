@@ -1,8 +1,8 @@
 """Log-probabilities of whole texts under a model that is learnt from the corpus.
 
 A text is a row of lower-cased words and an end.  A word that the corpus holds is scored by its
-count; part of the probability is kept for new words, which are spelt bit by bit.  Each bit is
-predicted from hashed contexts, the one to four letters before it in the word.  The predictions are
+count; part of the probability is kept for new words, which are spelt bit by bit in a Huffman code.  Each
+bit is predicted from hashed contexts, the one to four letters before it in the word.  The predictions are
 combined by logistic mixing with weights that are learnt online and chosen by a gate, and the result
 is refined by how often such predictions came true.  Along a text the model adapts: words that it
 has already used become likelier.
@@ -10,6 +10,7 @@ has already used become likelier.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -31,28 +32,55 @@ DISCOUNT, ADDED = 0.75, 0.1
 #: to the corpus.
 CAUTION, LEFT = 100, 0.9
 #: Words that are sent to every executor at most; rarer ones are joined.
-FREQUENT = 1_500_000
+FREQUENT = 400_000
 
 #: Slots of the bit counts, in blocks that are added up apart; orders of the contexts.
-SLOTS, SLOT_BLOCK, ORDERS = 1 << 21, 1 << 15, 4
+SLOTS, SLOT_BLOCK, ORDERS = 1 << 20, 1 << 15, 4
 #: Weight sets (letter of the word, bit, what the longest context has seen) and refinement steps.
 GATES, STEPS = 8 * 8 * 4, 33
 RATE = 0.02
 
 
+class Code(NamedTuple):
+    """A Huffman code of bytes: its length by byte, then by byte and depth the node and the branch."""
+
+    length: np.ndarray
+    node: np.ndarray
+    branch: np.ndarray
+
+
 class Speller(NamedTuple):
     """What predicts the bits of new words: counts by slot, weights by gate, outcomes by step."""
 
+    code: Code
     counts: np.ndarray
     weights: np.ndarray
     steps: np.ndarray
 
 
-def _bits(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits of every letter and word end: (bit number, its value, slots of
-    its contexts, letter of the word)."""
+def huffman(frequencies: np.ndarray) -> Code:
+    """A code for all 256 bytes in which frequent ones are short."""
+    heap = [(int(f) + 1, byte, (byte,)) for byte, f in enumerate(frequencies)]
+    heapq.heapify(heap)
+    steps: list[list[tuple[int, int]]] = [[] for _ in heap]
+    for node in range(256, 511):
+        pair = [heapq.heappop(heap), heapq.heappop(heap)]
+        for branch, (_, _, members) in enumerate(pair):
+            for byte in members:
+                steps[byte].append((node, branch))
+        heapq.heappush(heap, (pair[0][0] + pair[1][0], node, pair[0][2] + pair[1][2]))
+    length = np.array([len(s) for s in steps])
+    table = np.zeros((256, length.max(), 2), np.int64)
+    for byte, s in enumerate(steps):
+        table[byte, : len(s)] = s[::-1]
+    return Code(length, table[:, :, 0], table[:, :, 1])
+
+
+def _bits(words: list[bytes], code: Code) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The bits of all letters and word ends, depth by depth: (places of the letters that have one,
+    its value, slots of its contexts, gate by letter and depth)."""
     lengths = np.array([len(w) + 1 for w in words])
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     letter = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     before, hashed = np.zeros(len(data), np.uint64), []
     for order in range(1, ORDERS + 1):
@@ -60,23 +88,39 @@ def _bits(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         earlier[order:] = data[:-order] if order < len(data) else 0
         before = before * np.uint64(257) + np.where(letter >= order, earlier + np.uint64(1), np.uint64(0))
         hashed.append(((before + np.uint64(order << 50)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20))
-    for b in range(8):
-        node = (np.uint64(1 << b) | (data >> np.uint64(8 - b))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(17)
-        yield b, ((data >> np.uint64(7 - b)) & np.uint64(1)).astype(np.int64), np.stack([((h ^ node) % np.uint64(SLOTS)).astype(np.int64) for h in hashed]), letter
+    hashed = np.stack(hashed)
+    for depth in range(code.node.shape[1]):
+        at = np.flatnonzero(code.length[data] > depth)
+        if not len(at):
+            break
+        node = code.node[data[at], depth].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(17)
+        slots = ((hashed[:, at] ^ node) % np.uint64(SLOTS)).astype(np.int64)
+        yield at, code.branch[data[at], depth], slots, np.minimum(letter[at], 7) * 8 + min(depth, 7)
 
 
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Outcomes by slot over all words of a task, in blocks."""
-    counts = np.zeros(2 * SLOTS, np.float32)
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a task's words hold each byte."""
+    found = np.zeros(256, np.int64)
     for batch in batches:
-        words = [w.encode() for w in batch.column(0).to_pylist()]
-        for first in range(0, len(words), 50_000):
-            for _, bit, slots, _ in _bits(words[first : first + 50_000]):
-                for s in slots:
-                    np.add.at(counts, 2 * s + bit, np.float32(1))
-    blocks = counts.reshape(-1, 2 * SLOT_BLOCK)
-    used = np.flatnonzero(blocks.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([blocks[b].tobytes() for b in used], pa.binary())], ["block", "counts"])
+        found += np.bincount(np.frombuffer(" ".join([*batch.column(0).to_pylist(), ""]).encode(), np.uint8), minlength=256)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(found)], ["byte", "n"])
+
+
+def _count_bits(code: Code) -> Callable:
+    """Outcomes by slot over all words of a task, in blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * SLOTS, np.float32)
+        for batch in batches:
+            words = [w.encode() for w in batch.column(0).to_pylist()]
+            for first in range(0, len(words), 50_000):
+                for _, bit, slots, _ in _bits(words[first : first + 50_000], code):
+                    np.add.at(counts, (2 * slots + bit).reshape(-1), np.float32(1))
+        blocks = counts.reshape(-1, 2 * SLOT_BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([blocks[b].tobytes() for b in used], pa.binary())], ["block", "counts"])
+
+    return run
 
 
 def _add_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -84,29 +128,25 @@ def _add_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.head(1).assign(counts=total.tobytes())
 
 
-def _inputs(counts: np.ndarray, bit: np.ndarray, slots: np.ndarray, b: int, letter: np.ndarray, learning: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The predictions of all contexts on the logistic scale, and the gate of every bit.
-
-    While learning, a word's own outcome is taken out of the counts, as if the word were new.
-    """
-    ones, zeros = counts[2 * slots + 1], counts[2 * slots]
-    if learning:
-        ones, zeros = ones - bit, zeros - (1 - bit)
-    x = np.log((np.maximum(ones, 0) + 0.05) / (np.maximum(zeros, 0) + 0.05))
-    seen = np.minimum(np.log2(np.maximum(ones[-1] + zeros[-1], 0) + 1) / 2, 3).astype(np.int64)
-    return x, (np.minimum(letter, 7) * 8 + b) * 4 + seen
+def _logits(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What counts predict, on the logistic scale, and how much they have seen: 0 to 3."""
+    zeros, ones = np.maximum(zeros, 0), np.maximum(ones, 0)
+    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), np.minimum(np.log2(ones + zeros + 1) / 2, 3).astype(np.int8)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
 
-def _step(x: np.ndarray, b: int) -> np.ndarray:
-    return b * STEPS + np.rint((np.clip(x, -8, 8) + 8) * (STEPS - 1) / 16).astype(np.int64)
+def _step(x: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    return gate % 8 * STEPS + np.rint((np.clip(x, -8, 8) + 8) * (STEPS - 1) / 16).astype(np.int64)
+
 
+def _learn_mixing(code: Code, counts: np.ndarray) -> Callable:
+    """Weights and refinement learnt online over the words of a task: one row of numbers.
 
-def _learn_mixing(counts: np.ndarray) -> Callable:
-    """Weights and refinement learnt online over the words of a task: one row of numbers."""
+    A word's own outcome is taken out of the counts, as if the word were new.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, steps, words_seen = np.full((GATES, ORDERS), 0.3), np.zeros((8 * STEPS, 2)), 0
@@ -114,47 +154,52 @@ def _learn_mixing(counts: np.ndarray) -> Callable:
             words = [w.encode() for w in batch.column(0).to_pylist()]
             words_seen += len(words)
             for first in range(0, len(words), 2000):
-                for b, bit, slots, letter in _bits(words[first : first + 2000]):
-                    x, gate = _inputs(counts, bit, slots, b, letter, True)
+                for _, bit, slots, place in _bits(words[first : first + 2000], code):
+                    one = bit.astype(np.float32)
+                    x, seen = _logits(counts[2 * slots] - (1 - one), counts[2 * slots + 1] - one)
+                    gate = place * 4 + seen[-1]
                     mixed = (weights[gate].T * x).sum(axis=0)
                     error = bit - _squash(mixed)
                     hits = np.maximum(np.bincount(gate, minlength=GATES), 20)
                     for k in range(ORDERS):
                         weights[:, k] += RATE * np.bincount(gate, error * x[k], GATES) / hits
-                    np.add.at(steps, (_step(mixed, b), bit), 1)
+                    np.add.at(steps, (_step(mixed, place), bit), 1)
         values = np.concatenate([[words_seen], weights.reshape(-1) * words_seen, steps.reshape(-1)])
         yield pa.RecordBatch.from_arrays([pa.array([values.tolist()])], ["values"])
 
     return run
 
 
-def spell(words: list[bytes], speller: Speller) -> np.ndarray:
-    """The log10-probability of each word's spelling."""
-    if not words:
-        return np.zeros(0)
-    total = 0.0
-    for b, bit, slots, letter in _bits(words):
-        x, gate = _inputs(speller.counts, bit, slots, b, letter, False)
-        mixed = (speller.weights[gate].T * x).sum(axis=0)
-        seen = speller.steps[_step(mixed, b)]
-        p = _squash(mixed)
-        p = (p + (seen[:, 1] + p) / (seen.sum(axis=1) + 1)) / 2
-        total = total + np.log10(np.where(bit == 1, p, 1 - p))
-    lengths = np.array([len(w) + 1 for w in words])
-    return np.add.reduceat(total, np.cumsum(lengths) - lengths)
+def spelling(speller: Speller) -> Callable[[list[bytes]], np.ndarray]:
+    """A function from words to the log10-probability of their spelling."""
+    logits, seen = _logits(speller.counts[::2], speller.counts[1::2])
+
+    def spell(words: list[bytes]) -> np.ndarray:
+        lengths = np.array([len(w) + 1 for w in words])
+        total = np.zeros(lengths.sum())
+        for at, bit, slots, place in _bits(words, speller.code):
+            mixed = (speller.weights[place * 4 + seen[slots[-1]]].T * logits[slots]).sum(axis=0)
+            p, past = _squash(mixed), speller.steps[_step(mixed, place)]
+            p = (p + (past[:, 1] + p) / (past.sum(axis=1) + 1)) / 2
+            total[at] += np.log10(np.where(bit == 1, p, 1 - p))
+        return np.add.reduceat(total, np.cumsum(lengths) - lengths) if words else total
+
+    return spell
 
 
 def fit_speller(words: DataFrame) -> Speller:
     """Learn to spell from a column of distinct words.  The result's size is fixed."""
-    summed = words.mapInArrow(_count_bits, "block long, counts binary").groupBy("block").applyInPandas(_add_blocks, "block long, counts binary")
+    letters = words.mapInArrow(_letters, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
+    code = huffman(np.array([dict(map(tuple, letters)).get(b, 0) for b in range(256)]))
+    summed = words.mapInArrow(_count_bits(code), "block long, counts binary").groupBy("block").applyInPandas(_add_blocks, "block long, counts binary")
     counts = np.zeros((SLOTS // SLOT_BLOCK, 2 * SLOT_BLOCK), np.float32)
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         counts[row["block"]] = np.frombuffer(row["counts"], np.float32)
     counts = counts.reshape(-1)
-    learnt = words.mapInArrow(_learn_mixing(counts), "values array<double>").select(F.posexplode("values").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
-    values = learnt.toPandas().sort_values("at")["value"].to_numpy()
+    learnt = words.mapInArrow(_learn_mixing(code, counts), "values array<double>").select(F.posexplode("values").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
+    values = np.array([v for _, v in sorted(map(tuple, learnt.collect()))])
     weights = values[1 : 1 + GATES * ORDERS].reshape(GATES, ORDERS) / max(values[0], 1)
-    return Speller(counts, weights, values[1 + GATES * ORDERS :].reshape(-1, 2))
+    return Speller(code, counts, weights, values[1 + GATES * ORDERS :].reshape(-1, 2))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +216,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield write()
 
 
+def _hash_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for words in batches:
+        coded = [w.encode() for w in words]
+        yield pd.Series(word_hashes(np.frombuffer(b"".join(coded), np.uint8), np.cumsum([0, *map(len, coded)]))[0].view(np.int64))
+
+
 def _score_words(speller: Speller, total: int, distinct: int) -> Callable:
     """log10 of (count - DISCOUNT) / total, plus the new words' share times the spelling."""
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        spell = spelling(speller)
         for words, counts in batches:
-            spelt = spell([w.encode() for w in words], speller)
+            spelt = spell([w.encode() for w in words])
             yield pd.Series(np.log10(np.maximum(counts - DISCOUNT, 0) / total + DISCOUNT * max(distinct, 1) / total * 10**spelt + 1e-300))
 
     return run
@@ -254,15 +306,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         if held > FREQUENT:
             break
         least = power
-    often = table.where(F.col("n") >= F.lit(2**least).cast("double")).toPandas()
-    words = [w.encode() for w in often["word"] if w != END]
-    spans = np.cumsum([0, *map(len, words)])
-    hashes = word_hashes(np.frombuffer(b"".join(words), np.uint8), spans)[0]
-    kept = often[often["word"] != END]
-    order = np.argsort(hashes)
+    often = table.where((F.col("n") >= F.lit(2**least).cast("double")) & (F.col("word") != END))
+    often = often.select(F.pandas_udf(_hash_words, "long")("word").alias("hash"), "n", "log").toArrow()
+    hashes, seen_n, logs = (often[c].to_numpy() for c in often.column_names)
+    hashes, order = hashes.view(np.uint64), np.argsort(hashes.view(np.uint64))
     base = total + ADDED * (distinct + 1)
     plain = lambda c: np.log10((c + ADDED) / base)
-    scan = _scan(hashes[order], kept["n"].to_numpy()[order], kept["log"].to_numpy()[order], plain)
+    scan = _scan(hashes[order], seen_n[order], logs[order], plain)
+    del often, hashes, seen_n, logs
 
     scanned = rows.mapInArrow(scan, f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, words long, known double, plain double, log double, rare array<struct<word: string, own: double, share: double>>")
     scanned = settle(scanned.withColumn("row", F.monotonically_increasing_id()))
