@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .lineage import partitions
+
 #: Vectors in a packed block.
-BLOCK = 4096
+BLOCK = 1024
 #: Segments a vector is cut into, coarse to fine.
 LEVELS = (4, 16)
 
 
-def _pack(query: bool) -> Callable:
+def _pack() -> Callable:
     """(id, vector) rows to packed blocks of vectors of one length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +124,13 @@ def top_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
     rows = rows.select(F.col(id_col).cast("long").alias("id"), cells.alias("vector"), is_query.alias("asks"))
     schema = "width long, ids binary, vectors binary"
     asked = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = asked.mapInArrow(_pack(True), schema).toDF("width", "query_ids", "queries")
-    blocks = rows.select("id", "vector").mapInArrow(_pack(False), schema)
-    pairs = blocks.join(queries, "width")
+    queries = asked.mapInArrow(_pack(), schema).toDF("width", "query_ids", "queries")
+    blocks = rows.select("id", "vector").mapInArrow(_pack(), schema)
+    # Every block of vectors goes to one lane, every block of queries to all of them.
+    lanes = partitions(vectors)
+    blocks = blocks.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
+    queries = queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn("lane", F.col("lane").cast("long"))
+    pairs = blocks.join(queries, ["width", "lane"]).drop("lane")
     found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
