@@ -96,11 +96,11 @@ def score_quality(texts: DataFrame, rules: Rules, text_col: str = "text", name:
     The rules are compiled into column expressions over the text's statistics, which are computed
     once per row.  A null text counts as empty.  An existing column of that name is replaced.
     """
-    values = statistics(F.col(text_col))
-    held = "_statistics_of_text"
-    staged = texts.withColumn(held, F.array(*[v.cast("double") for v in values.values()]))
-    place = {n: F.col(held)[i] for i, n in enumerate(values)}
+    names = {n: f"_statistic_{n}" for n in statistics(F.lit(""))}
+    values = [c.cast("double").alias(names[n]) for n, c in statistics(F.col(text_col)).items()]
+    # Generated columns are not copied into every use, nor into a filter on the score.
+    staged = texts.select("*", F.inline(F.array(F.struct(*values))))
     total = F.lit(rules.intercept)
     for rule in rules.rules:
-        total = total + F.lit(rule.weight) * _meets(rule.conditions, place)
-    return staged.withColumn(name, 1 / (1 + F.exp(-total))).drop(held)
+        total = total + F.lit(rule.weight) * _meets(rule.conditions, {n: F.col(c) for n, c in names.items()})
+    return staged.withColumn(name, 1 / (1 + F.exp(-total))).drop(*names.values())
