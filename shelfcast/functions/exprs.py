@@ -29,9 +29,18 @@ def unscale(c: Column) -> Column:
     return c.cast("double") / F.lit(float(SCALE))
 
 
+def exact_total(c: Column | str) -> Column:
+    """The sum of a double column in millionths, for totals beyond what a long holds.
+
+    Whole units and millionths are summed as two longs and meet once per group."""
+    whole = F.floor(col_of(c))
+    rest = F.round((col_of(c) - whole.cast("double")) * F.lit(float(SCALE))).cast(EXACT)
+    return F.sum(whole).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(7,0)") + F.sum(rest)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Order-independent sum of a double column, returned as a double (NULL if all NULL)."""
-    return unscale(F.sum(exact(c)))
+    return unscale(exact_total(c))
 
 
 def exact_avg(c: Column | str) -> Column:

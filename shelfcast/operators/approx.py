@@ -69,7 +69,7 @@ def heavy_hitters(
     """
     lines = in_slow_window(sales.select("item_code", "posting_date", "company", "customer_group"), as_of, cfg)
     counts = region_lines(lines, channel_map, cfg).groupBy("region", "item_code").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.cache()
+    counts = counts.checkpoint()
     totals = counts.groupBy("region").agg(F.sum("_n").alias("_total"))
     shares = counts.where(F.col("item_code").isNotNull()).join(guarded_broadcast(totals, cfg.broadcast_row_limit), "region")
     share = F.col("_n") / F.col("_total")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import window_start
-from ..functions.exprs import brand_code, doc_key, exact, unscale
+from ..functions.exprs import brand_code, doc_key, exact, exact_total, unscale
 
 # Line-level amount checks run in decimals with six places, so "more than one
 # cent" is decided on exact values.
@@ -40,7 +40,7 @@ def unmapped_sales_audit(sales: DataFrame, channel_map: DataFrame, cfg: Config =
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             unscale(F.sum(exact("stock_qty"))).alias("units"),
-            unscale(F.sum(exact("amount"))).alias("net_amount"),
+            unscale(exact_total("amount")).alias("net_amount"),
         )
     )
 

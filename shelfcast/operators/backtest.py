@@ -39,6 +39,13 @@ def daily_units(sales: DataFrame, channel_map: DataFrame, cfg: Config = DEFAULT_
     return tagged.groupBy("item_code", "posting_date").agg(*aggs)
 
 
+def posted_since(sales: DataFrame, origin: date, cfg: Config) -> DataFrame:
+    """The lines that a forecast at the month-end of ``origin`` or later can use; the
+    filter reaches the scan."""
+    start = minus_months(datetime.combine(origin, time()), cfg.slow_months + 1).date()
+    return sales.where(F.col("posting_date") >= F.lit(start))
+
+
 def monthly_units(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Daily rows rolled up to calendar months."""
     aggs = []
@@ -97,7 +104,7 @@ def rolling_forecast_history(
     sales: DataFrame, channel_map: DataFrame, first: date = HISTORY_START, last: date = date(2026, 12, 1), cfg: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The forecast every month-end from ``first`` to ``last`` would have produced, per item."""
-    return forecasts_at_origins(daily_units(sales, channel_map, cfg), month_range(first, last), cfg)
+    return forecasts_at_origins(daily_units(posted_since(sales, first, cfg), channel_map, cfg), month_range(first, last), cfg)
 
 
 def backtest_pairs(
@@ -106,7 +113,7 @@ def backtest_pairs(
     """(origin, region, item, forecast, actual) pairs: the fast monthly rate at
     each origin month-end against the next month's channel units."""
     origins = month_range(first, last)
-    daily = daily_units(sales, channel_map, cfg).cache()
+    daily = daily_units(posted_since(sales, first, cfg), channel_map, cfg).checkpoint()
     monthly = monthly_units(daily, cfg)
     fc = forecasts_at_origins(daily, origins, cfg)
     per_region = F.array(*[F.struct(F.lit(r).alias("region"), F.col(f"{r}_monthly_forecast").alias("forecast")) for r in cfg.regions])
@@ -187,9 +194,10 @@ def smoothed_forecast(
     """
     run = parse_as_of(as_of)
     last = minus_months(run.replace(day=1), 1).date()
-    series = _series(monthly_units(daily_units(sales, channel_map, cfg), cfg), first, last, cfg)
+    lines = sales.where(F.col("posting_date") >= F.lit(first))
+    series = _series(monthly_units(daily_units(lines, channel_map, cfg), cfg), first, last, cfg)
     a = F.lit(float(alpha))
-    level = F.aggregate(F.slice("series", 2, 1_000_000), F.col("series")[0], lambda acc, x: a * x + (F.lit(1.0) - a) * acc)
+    level = F.aggregate(F.slice("series", F.lit(2), F.size("series")), F.col("series")[0], lambda acc, x: a * x + (F.lit(1.0) - a) * acc)
     return series.select(
         "item_code",
         "region",
@@ -199,9 +207,10 @@ def smoothed_forecast(
 
 
 def seasonal_forecast(
-    sales: DataFrame, channel_map: DataFrame, as_of=None, horizon: int = 4, first: date = HISTORY_START, cfg: Config = DEFAULT_CONFIG
+    sales: DataFrame, channel_map: DataFrame, as_of=None, horizon: int = 4, first: date | None = None, cfg: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Seasonally adjusted forecast per item, region and coming month.
+    """Seasonally adjusted forecast per item, region and coming month, from all
+    history, or from the month ``first`` on.
 
     Each region gets a calendar-month index: its mean channel units in that
     calendar month over the mean of all complete months.  An item's level is
@@ -216,9 +225,10 @@ def seasonal_forecast(
     is_last_day = (next_month.date() - run.date()).days == 1
     last = (month_of_run if is_last_day else minus_months(month_of_run, 1)).date()
     targets = [minus_months(datetime.combine(last, time()), -(i + 1)).date() for i in range(horizon)]
-    monthly = monthly_units(daily_units(sales, channel_map, cfg), cfg)
-    series = _series(monthly, first, last, cfg)
-    months = month_range(first, last)
+    monthly = monthly_units(daily_units(sales, channel_map, cfg), cfg).checkpoint()
+    first = first or monthly.agg(F.min("month")).first()[0] or last
+    series = _series(monthly, min(first, last), last, cfg)
+    months = month_range(min(first, last), last)
 
     exploded = series.select("item_code", "region", F.posexplode("series").alias("_i", "units"))
     by_month = exploded.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import parse_as_of, window_start
-from ..functions.exprs import EXACT, brand_code, exact, exact_avg, month_start, unscale
+from ..functions.exprs import EXACT, brand_code, exact, exact_total, exact_avg, month_start, unscale
 from .ranking import ordered_rank, top_k
 from .rules import channel_col, guarded_broadcast, is_col, tag_sales
 
@@ -46,7 +46,7 @@ def monthly_sales_history(sales: DataFrame, channel_map: DataFrame, cfg: Config
         month_start("posting_date").alias("month"),
     ).agg(
         unscale(F.sum(exact("stock_qty"))).alias("units"),
-        unscale(F.sum(exact("amount"))).alias("net_amount"),
+        unscale(exact_total("amount")).alias("net_amount"),
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("invoice").alias("invoice_count"),
     )
@@ -56,7 +56,7 @@ def vat_summary_monthly(sales: DataFrame) -> DataFrame:
     """Net sales, VAT, total tax and gross per company and calendar month."""
 
     def total(c: str) -> F.Column:
-        return F.coalesce(unscale(F.sum(exact(c))), F.lit(0.0))
+        return F.coalesce(unscale(exact_total(c)), F.lit(0.0))
 
     return sales.groupBy("company", month_start("posting_date").alias("month")).agg(
         total("amount").alias("net_amount"),
@@ -152,7 +152,7 @@ def top_customers(sales: DataFrame, channel_map: DataFrame, as_of=None, k: int =
     lines = in_slow_window(sales.select("invoice", "posting_date", "company", "customer_group", "customer", "amount"), as_of, cfg)
     rl = region_lines(lines, channel_map, cfg)
     per_customer = rl.groupBy("region", "customer").agg(
-        unscale(F.sum(exact("amount"))).alias("net_amount"),
+        unscale(exact_total("amount")).alias("net_amount"),
         F.count_distinct("invoice").alias("invoice_count"),
     )
     ranked = top_k(per_customer, ("region",), [F.col("net_amount").desc_nulls_last(), F.col("customer").asc_nulls_first()], k)
@@ -198,7 +198,7 @@ def abc_classification(
     sales value, items ordered by value (largest first, then item code)."""
     lines = in_slow_window(sales.select("item_code", "posting_date", "company", "customer_group", "amount"), as_of, cfg)
     rl = region_lines(lines.where(F.col("item_code").isNotNull()), channel_map, cfg)
-    values = rl.groupBy("region", "item_code").agg(F.sum(exact("amount")).alias("_value"))
+    values = rl.groupBy("region", "item_code").agg(exact_total("amount").alias("_value"))
     positive = F.greatest(F.col("_value"), F.lit(0).cast(EXACT))
     ranked = ordered_rank(
         values,

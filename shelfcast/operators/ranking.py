@@ -24,27 +24,17 @@ def ordered_rank(
     running_col: str = "running",
     partitions: int | None = None,
     broadcast_limit: int = 200_000,
-    window_limit: int = 1_000_000,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` (row number in ``order`` within ``by``) and,
     if ``running`` is given, its cumulative sum up to and including the row.
 
     ``order`` must be a total order (include a unique tie-break), or the rank
     of tied rows is arbitrary.  The input is stored once (checkpoint), so the
-    plan that produces it runs once.  When a count proves it at most
-    ``window_limit`` rows, a plain window ranks it, its task load bounded by
-    that count; larger inputs take the range-partitioned path.
+    plan that produces it runs once.
     """
     spark = df.sparkSession
     base = df.checkpoint()
     by_cols = [F.col(b) for b in by]
-    if base.count() <= window_limit:
-        w = Window.partitionBy(*by_cols).orderBy(*order)
-        out = base.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-        if running is not None:
-            out = out.withColumn(running_col, F.sum(running).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out
-
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
     ranged = base.repartitionByRange(n, *sort_keys).withColumn("_part", F.spark_partition_id())

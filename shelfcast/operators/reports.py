@@ -348,8 +348,16 @@ def horizon_sweep(
     plan = hs.select("horizon_months", "brand_code", net.alias("_net"), "valuation_rate").where(
         F.col("_net") >= F.lit(cfg.purchase_threshold)
     )
-    return plan.groupBy("horizon_months").agg(
+    totals = plan.groupBy("horizon_months").agg(
         F.count(F.lit(1)).alias("sku_count"),
         F.count_distinct("brand_code").alias("brand_count"),
-        F.coalesce(exact_sum(F.col("_net") * F.col("valuation_rate")), F.lit(0.0)).alias("total_value"),
-    ).select(F.col("horizon_months").cast("bigint"), "sku_count", "brand_count", "total_value")
+        exact_sum(F.col("_net") * F.col("valuation_rate")).alias("total_value"),
+    )
+    # A horizon with an empty plan keeps its row.
+    every = fc.sparkSession.createDataFrame([(int(h),) for h in horizons], "horizon_months INT")
+    return every.join(totals, "horizon_months", "left").select(
+        F.col("horizon_months").cast("bigint"),
+        F.coalesce("sku_count", F.lit(0)).cast("bigint").alias("sku_count"),
+        F.coalesce("brand_count", F.lit(0)).cast("bigint").alias("brand_count"),
+        F.coalesce("total_value", F.lit(0.0)).alias("total_value"),
+    )

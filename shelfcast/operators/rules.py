@@ -25,10 +25,13 @@ def guarded_broadcast(df: DataFrame, limit: int, bound: DataFrame | None = None)
 
     ``bound`` is a frame with at least as many rows as the lookup (the source
     it is aggregated from); counting a stored source reads only file footers.
-    Above the bound the lookup is joined by an ordinary shuffle join, which
-    adaptive execution may still turn into a broadcast or split for skew.
+    Without a bound the lookup is checkpointed, so that the count and the join
+    share one computation.  Above the limit it is joined by an ordinary shuffle
+    join, which adaptive execution may still turn into a broadcast or split.
     """
-    return F.broadcast(df) if (bound if bound is not None else df).count() <= limit else df
+    if bound is None:
+        df = bound = df.checkpoint()
+    return F.broadcast(df) if bound.count() <= limit else df
 
 
 def is_col(region: str) -> str:
@@ -128,8 +131,7 @@ def warehouse_flags(warehouses: DataFrame, rules: DataFrame, cfg: Config) -> Dat
 
 def tag_bins(bins: DataFrame, rules: DataFrame, cfg: Config) -> DataFrame:
     """Add ``_counts_r`` per region to every bins row (false for a NULL warehouse)."""
-    flags = warehouse_flags(bins, rules, cfg).cache()
-    flags = guarded_broadcast(flags, cfg.broadcast_row_limit)
+    flags = guarded_broadcast(warehouse_flags(bins, rules, cfg), cfg.broadcast_row_limit)
     tagged = bins.join(flags, on="warehouse", how="left")
     extra = [F.coalesce(F.col(count_col(r)), F.lit(False)).alias(count_col(r)) for r in cfg.regions]
     return tagged.select(*bins.columns, *extra)

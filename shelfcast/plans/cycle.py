@@ -73,9 +73,9 @@ def check_complete(pages: DataFrame, record, what: str) -> DataFrame:
     """Parsed pages, after failing if any item group lacks a complete run."""
     parsed = pg.parsed_pages(pages, record)
     missing = pg.incomplete_groups(pg.page_runs(parsed))
-    sample = [r["item_group"] for r in missing.limit(20).collect()]
-    if sample:
-        raise IncompleteRunError(f"{what}: item groups without a complete run: {', '.join(map(str, sample))}")
+    groups = sorted(str(r["item_group"]) for r in missing.collect())
+    if groups:
+        raise IncompleteRunError(f"{what}: item groups without a complete run: {', '.join(groups)}")
     return parsed
 
 

@@ -13,6 +13,7 @@ import re
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,10 +104,16 @@ def table_location(folder: str, name: str) -> str:
 
 
 def count_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a stored table; a table that does not exist yet counts 0."""
+    """Rows of a stored table; a table that does not exist yet, or whose folder
+    holds only what an interrupted write left, counts 0."""
     if not path_exists(spark, path):
         return 0
-    return spark.read.parquet(path).count()
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return 0
+        raise
 
 
 @dataclass(frozen=True)
@@ -116,29 +123,28 @@ class LoadReport:
     rows_loaded: int
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return True
-    target = path.rstrip("/").split(":", 1)[-1]
-    return any(target in f for f in files)
-
-
 def load_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> LoadReport:
     """Store ``df`` as table ``name``: ``overwrite`` replaces it, ``append``
     adds to it, ``errorifexists`` fails when it exists.  Reports the rows held
     before and the rows written.
 
-    A frame that reads the table it replaces is checkpointed first, so the
-    overwrite does not delete its own input.
+    A replacement is first written in full beside the table and then copied over
+    it, so a failing job leaves the old table readable, and a frame may read the
+    table it replaces.  If a copy was interrupted, the next load starts by
+    finishing it.
     """
     spark = df.sparkSession
-    path = table_location(folder, name)
+    path, staged = table_location(folder, name), table_location(f"{folder.rstrip('/')}/_staged", name)
+    if committed(spark, staged) and not count_rows(spark, path):
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
     before = count_rows(spark, path)
-    if mode == "overwrite" and before and _reads_from(df, path):
-        df = df.checkpoint()
-    df.write.mode(mode).parquet(path)
+    if mode == "overwrite" and before:
+        df.write.mode("overwrite").parquet(staged)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+        fs, made = _fs_path(spark, staged)
+        fs.delete(made, True)
+    else:
+        df.write.mode(mode).parquet(path)
     after = count_rows(spark, path)
     report = LoadReport(name, before, after - before if mode == "append" else after)
     log.info("loaded %s (%s): %d rows before, %d rows loaded", name, mode, report.rows_before, report.rows_loaded)

@@ -15,13 +15,13 @@ from shelfcast.operators.ranking import ordered_rank
 from helpers import data_dir
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
-def test_ordered_rank_matches_window(spark, window_limit):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_ordered_rank_matches_window(spark, partitions):
     rng = random.Random(7)
     rows = [(rng.choice(["a", "b", "c"]), rng.randint(-5, 5), f"k{i:04d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "g STRING, v INT, k STRING")
     order = [F.col("v").desc(), F.col("k").asc()]
-    got = ordered_rank(df, order, by=("g",), running=F.col("v"), partitions=7, window_limit=window_limit)
+    got = ordered_rank(df, order, by=("g",), running=F.col("v"), partitions=partitions)
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.select(
         "g", "v", "k",
