@@ -16,6 +16,7 @@ from .lineage import settle
 #: Labelled texts that the model is fitted on at most; those with the smallest id hashes.
 SAMPLE = 12_000
 TREES, DEPTH, PENALTY = 20, 3, 0.002
+STATISTICS = ("symbols", "bars", "shouts", "stops", "digits", "capitals", "repeats")
 
 
 class Rule(NamedTuple):
@@ -30,21 +31,32 @@ class Rules(NamedTuple):
     rules: list[Rule]
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules look at: shares of a text's characters or words; 0 for empty texts."""
+def statistics(text: Column) -> Column:
+    """What the rules look at: a struct of shares of a text's characters or words; 0 for empty texts.
+
+    One pass keeps the few characters that are counted, so that counting them reads little.
+    """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
-    without = lambda letters: F.length(text) - F.length(F.translate(text, letters, ""))
-    return {
-        "symbols": without("#$%&*+<=>@\\^_`{}~") / size,
-        "bars": without("|") / words,
-        "shouts": without("!?") / words,
-        "stops": without(".,;:") / words,
-        "digits": without("0123456789") / size,
-        "capitals": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size,
-        "repeats": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s(?=\1(?!\S))")) / words,
-    }
+    counted = F.regexp_replace(text, r"[^\p{Lu}0-9#$%&*+<=>@\\^_`{}~|!?.,;:]+", "")
+    words = F.length(F.regexp_replace(text, r"\s*+\S++\s*+|\s++", "w"))
+    repeats = F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s(?=\1(?!\S))"))
+    counts = F.struct(counted.alias("counted"), F.length(text).alias("size"), words.alias("words"), repeats.alias("repeats"))
+
+    def shares(c: Column) -> Column:
+        size, words = F.greatest(c["size"], F.lit(1)), F.greatest(c["words"], F.lit(1))
+        number = lambda letters: F.length(c["counted"]) - F.length(F.translate(c["counted"], letters, ""))
+        found = {
+            "symbols": number("#$%&*+<=>@\\^_`{}~") / size,
+            "bars": number("|") / words,
+            "shouts": number("!?") / words,
+            "stops": number(".,;:") / words,
+            "digits": number("0123456789") / size,
+            "capitals": F.length(F.regexp_replace(c["counted"], r"[^\p{Lu}]+", "")) / size,
+            "repeats": c["repeats"] / words,
+        }
+        return F.struct(*[found[n].cast("double").alias(n) for n in STATISTICS])
+
+    return F.transform(F.array(counts), shares)[0]
 
 
 def _paths(tree: str) -> set[tuple[tuple[str, bool, float], ...]]:
@@ -72,11 +84,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     thresholds; an L1-penalised logistic regression over them keeps few.  Rows with a null id or
     label are left out.  With labels of one kind only every text gets that label, without any 1.
     """
-    names = list(statistics(F.lit("")))
+    names = list(STATISTICS)
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = settle(texts.select("label", *[c.alias(n) for n, c in statistics(F.col("text")).items()]).repartition(4))
+    rows = settle(texts.select("label", F.inline(F.array(statistics(F.col("text"))))).repartition(4))
     good, count = rows.agg(F.sum("label"), F.count("*")).first()
     if not count or good in (0, count):
         return Rules(4.0 if good or not count else -4.0, [])
@@ -96,10 +108,9 @@ def score_quality(texts: DataFrame, rules: Rules, text_col: str = "text", name:
     The rules are compiled into column expressions over the text's statistics, which are computed
     once per row.  A null text counts as empty.  An existing column of that name is replaced.
     """
-    names = {n: f"_statistic_{n}" for n in statistics(F.lit(""))}
-    values = [c.cast("double").alias(names[n]) for n, c in statistics(F.col(text_col)).items()]
+    names = {n: f"_statistic_{n}" for n in STATISTICS}
     # Generated columns are not copied into every use, nor into a filter on the score.
-    staged = texts.select("*", F.inline(F.array(F.struct(*values))))
+    staged = texts.select("*", F.inline(F.array(statistics(F.col(text_col)))).alias(*names.values()))
     total = F.lit(rules.intercept)
     for rule in rules.rules:
         total = total + F.lit(rule.weight) * _meets(rule.conditions, {n: F.col(c) for n, c in names.items()})
