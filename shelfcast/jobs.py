@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG, Config
@@ -62,15 +62,26 @@ class Core:
     def plan(self) -> DataFrame:
         return rep.purchase_plan(*self.parts(), self.cfg)
 
-    def demand_reports(self) -> dict[str, DataFrame]:
-        fc, pos, det = self.parts()
-        return {r: rep.demand_report(fc, pos, det, r, self.cfg) for r in self.cfg.regions}
+    def demands(self) -> DataFrame:
+        return rep.region_demands(*self.parts(), self.cfg)
 
 
 def _core(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> Core:
     return Core(Inputs(spark, folder), as_of, cfg)
 
 
+def _target(spark: SparkSession, folder: str, target: str | None, job: str) -> cycle.Target:
+    """The job's output folder: ``target`` when given, else its own folder under the work root."""
+    return cycle.Target(target or f"{files.job_root(spark, folder)}/{job}")
+
+
+def _dated(rows: DataFrame, out: cycle.Target, name: str, as_of, order: list[Column]) -> DataFrame:
+    """Write a report's dated CSV; returns the rows, which are computed once."""
+    rows = rows.checkpoint()
+    files.export_dated_csv(rows, out.reports, name, parse_as_of(as_of), order)
+    return rows
+
+
 def region_forecast(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return _core(spark, folder, as_of, cfg).forecast
 
@@ -83,36 +94,57 @@ def item_details(spark: SparkSession, folder: str, cfg: Config = DEFAULT_CONFIG)
     return _core(spark, folder, None, cfg).details
 
 
-def reorder_point_report(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return fcst.reorder_point(Inputs(spark, folder).sales, parse_as_of(as_of), cfg)
+def reorder_point_report(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    out = _target(spark, folder, target, "reorder_point_report")
+    rows = fcst.reorder_point(Inputs(spark, folder).sales, parse_as_of(as_of), cfg)
+    return _dated(rows, out, "reorder_point_report", as_of, [F.col("item_code")])
 
 
-def demand_report_uae(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.demand_report(*_core(spark, folder, as_of, cfg).parts(), "uae", cfg)
+def demand_report_uae(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    out = _target(spark, folder, target, "demand_report_uae")
+    rows = rep.demand_report(*_core(spark, folder, as_of, cfg).parts(), "uae", cfg)
+    return _dated(rows, out, "demand_report_uae", as_of, rep.demand_report_order("uae", cfg))
 
 
-def demand_report_qat(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.demand_report(*_core(spark, folder, as_of, cfg).parts(), "qat", cfg)
+def demand_report_qat(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    out = _target(spark, folder, target, "demand_report_qat")
+    rows = rep.demand_report(*_core(spark, folder, as_of, cfg).parts(), "qat", cfg)
+    return _dated(rows, out, "demand_report_qat", as_of, rep.demand_report_order("qat", cfg))
 
 
-def combined_forecast_report(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.combined_forecast(*_core(spark, folder, as_of, cfg).parts(), cfg)
+def combined_forecast_report(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    out = _target(spark, folder, target, "combined_forecast_report")
+    rows = rep.combined_forecast(*_core(spark, folder, as_of, cfg).parts(), cfg)
+    return _dated(rows, out, "combined_forecast_report", as_of, [F.col("item_code")])
 
 
-def danger_zone_report(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.danger_zone(*_core(spark, folder, as_of, cfg).parts(), cfg)
+def danger_zone_report(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    out = _target(spark, folder, target, "danger_zone_report")
+    rows = rep.danger_zone(*_core(spark, folder, as_of, cfg).parts(), cfg)
+    return _dated(rows, out, "danger_zone_report", as_of, [F.col("item_code")])
 
 
 def purchase_plan(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return _core(spark, folder, as_of, cfg).plan()
 
 
-def sku_snapshot(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.sku_snapshot(_core(spark, folder, as_of, cfg).plan(), cfg)
+def sku_snapshot(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Replace the SKU collection with the plan's documents; returns them."""
+    out = _target(spark, folder, target, "sku_snapshot")
+    skus = rep.sku_snapshot(_core(spark, folder, as_of, cfg).plan(), cfg).checkpoint()
+    cycle.publish_skus(skus, out)
+    files.publish_marker(spark, f"{out.snapshots}/_meta", datetime.now(), ["skus"])
+    return skus
 
 
-def brand_rollup(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.brand_rollup(_core(spark, folder, as_of, cfg).plan(), cfg)
+def brand_rollup(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Write the brand CSV in rank order and replace the brand collection; returns its rows."""
+    out = _target(spark, folder, target, "brand_rollup")
+    rows = rep.brand_rollup(_core(spark, folder, as_of, cfg).plan(), cfg)
+    brands = _dated(rows, out, "brand_rollup", as_of, [F.col("rank_by_value")])
+    cycle.publish_brands(brands, out)
+    files.publish_marker(spark, f"{out.snapshots}/_meta", datetime.now(), ["brands"])
+    return brands
 
 
 def dashboard_summary(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -133,11 +165,11 @@ def stock_cover(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFA
 
 
 def overstock_report(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.overstock(_core(spark, folder, as_of, cfg).demand_reports(), cfg)
+    return rep.overstock(_core(spark, folder, as_of, cfg).demands(), cfg)
 
 
 def brand_demand_horizons(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.brand_demand_horizons(_core(spark, folder, as_of, cfg).demand_reports(), cfg)
+    return rep.brand_demand_horizons(_core(spark, folder, as_of, cfg).demands(), cfg)
 
 
 def horizon_sweep(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -167,12 +199,21 @@ def negative_stock_report(spark: SparkSession, folder: str, cfg: Config = DEFAUL
 # --- Raw sources: listing pages and exported sales files -------------------
 
 
-def scan_item_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.scan_item_pages(Inputs(spark, folder).item_pages)
+def _checked_runs(pages: DataFrame, record, out: cycle.Target) -> DataFrame:
+    """The run status of a page table; groups without a complete run are listed as CSV."""
+    runs = pg.runs_of(pages, record).checkpoint()
+    files.export_csv(pg.incomplete_groups(runs), f"{out.root}/incomplete_groups", [F.col("item_group")])
+    return runs
+
+
+def scan_item_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    pages = Inputs(spark, folder).item_pages
+    return pg.scan_item_pages(pages, _checked_runs(pages, pg.ITEM_RECORD, _target(spark, folder, target, "scan_item_pages")))
 
 
-def scan_bin_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.scan_bin_pages(Inputs(spark, folder).bin_pages)
+def scan_bin_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    pages = Inputs(spark, folder).bin_pages
+    return pg.scan_bin_pages(pages, _checked_runs(pages, pg.BIN_RECORD, _target(spark, folder, target, "scan_bin_pages")))
 
 
 def sales_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,11 +223,6 @@ def sales_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 # --- Loads and the full cycle, writing under the job's output folder -------
 
 
-def _target(spark: SparkSession, folder: str, target: str | None, job: str) -> cycle.Target:
-    """The job's output folder: ``target`` when given, else its own folder under the work root."""
-    return cycle.Target(target or f"{files.job_root(spark, folder)}/{job}")
-
-
 def item_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the stored catalogue with the scanned item records; returns it."""
     items, _ = cycle.refresh_items(spark, Inputs(spark, folder).item_pages, _target(spark, folder, target, "item_refresh"))
@@ -208,17 +244,11 @@ def sales_import(spark: SparkSession, folder: str, target: str | None = None) ->
     return sales
 
 
-def purchase_plan_publish(
-    spark: SparkSession, folder: str, as_of=None, publish: bool = False, target: str | None = None,
-    cfg: Config = DEFAULT_CONFIG,
-) -> DataFrame:
-    """The purchase plan; with ``publish`` it also replaces the SKU and brand
-    snapshots and writes the marker."""
+def purchase_plan_publish(spark: SparkSession, folder: str, as_of=None, publish: bool = False, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The purchase plan, written with its brand roll-up as dated CSVs; with ``publish``
+    it also replaces the SKU and brand snapshots and writes the marker after each."""
     plan = _core(spark, folder, as_of, cfg).plan()
-    if publish:
-        t = _target(spark, folder, target, "purchase_plan_publish")
-        return cycle.write_and_publish_plan(spark, plan, t, as_of, datetime.now(), cfg)
-    return plan
+    return cycle.write_plan(spark, plan, _target(spark, folder, target, "purchase_plan_publish"), as_of, publish, cfg=cfg)
 
 
 def full_cycle(
@@ -427,5 +457,6 @@ def stream_stock_position(spark: SparkSession, folder: str, target: str | None =
 def stream_item_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream item listing pages and upsert completed runs; returns the catalogue."""
     t = _target(spark, folder, target, "stream_item_catalog").root
-    sl.maintain_item_catalog(spark, folder, t)
-    return sl.streamed_item_catalog(spark, t, Inputs(spark, folder).items)
+    catalog = Inputs(spark, folder).items
+    sl.maintain_item_catalog(spark, folder, catalog, t)
+    return files.read_stored(spark, f"{t}/tables", "item_master") if files.count_rows(spark, f"{t}/tables/item_master.parquet") else catalog

@@ -285,38 +285,38 @@ def stock_cover(fc: DataFrame, position: DataFrame, cfg: Config = DEFAULT_CONFIG
     return exploded.select("item_code", "_r.*")
 
 
-def overstock(demand_reports: dict[str, DataFrame], cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def region_demands(fc: DataFrame, position: DataFrame, details: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Each catalogued item's demand (``demand_{H}m``) per region, as rows of one joined base."""
+    base = with_details_and_stock(fc, position, details, cfg, catalogued_only=True, fill_zero=False)
+    per_region = []
+    for r in cfg.regions:
+        rate, stock = F.col(f"{r}_monthly_forecast"), F.col(f"{r}_stock")
+        demands = [demand(rate, h, stock).alias(f"demand_{h}m") for h in cfg.demand_horizons]
+        per_region.append(F.struct(F.lit(r).alias("region"), *demands))
+    return base.select(
+        "item_code",
+        brand_code("item_code", cfg.brand_code_length).alias("brand_code"),
+        "valuation_rate",
+        F.inline(F.array(*per_region)),
+    )
+
+
+def overstock(demands: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Catalogued items whose stock exceeds the sort horizon's demand in a region."""
-    h = cfg.sort_horizon
-    parts = []
-    for r, rep in demand_reports.items():
-        d = F.col(f"{r}_{h}_month_demand")
-        parts.append(
-            rep.where(d < 0).select(
-                "item_code",
-                F.lit(r).alias("region"),
-                "brand_code",
-                (-d).alias("surplus_units"),
-                "valuation_rate",
-                (-d * F.col("valuation_rate")).alias("surplus_value"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    surplus = -F.col(f"demand_{cfg.sort_horizon}m")
+    return demands.where(surplus > 0).select(
+        "item_code",
+        "region",
+        "brand_code",
+        surplus.alias("surplus_units"),
+        "valuation_rate",
+        (surplus * F.col("valuation_rate")).alias("surplus_value"),
+    )
 
 
-def brand_demand_horizons(demand_reports: dict[str, DataFrame], cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def brand_demand_horizons(demands: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Per region and brand code: summed demand per horizon, items short at the
     sort horizon and items without stock."""
-    parts = []
-    for r, rep in demand_reports.items():
-        cols = [F.col(f"{r}_{h}_month_demand").alias(f"demand_{h}m") for h in cfg.demand_horizons]
-        parts.append(rep.select(F.lit(r).alias("region"), "brand_code", *cols))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
     s = cfg.sort_horizon
     aggs = [F.count(F.lit(1)).alias("item_count")]
     aggs += [exact_sum(f"demand_{h}m").alias(f"demand_{h}m") for h in cfg.demand_horizons]
@@ -324,7 +324,7 @@ def brand_demand_horizons(demand_reports: dict[str, DataFrame], cfg: Config = DE
         F.count(F.when(F.col(f"demand_{s}m") > 0, F.lit(1))).alias(f"short_items_{s}m"),
         F.count(F.when(F.col(f"demand_{s}m").isNull(), F.lit(1))).alias("missing_stock_items"),
     ]
-    return rows.groupBy("region", "brand_code").agg(*aggs)
+    return demands.groupBy("region", "brand_code").agg(*aggs)
 
 
 def horizon_sweep(

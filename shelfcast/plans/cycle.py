@@ -254,26 +254,37 @@ def full_cycle(
     return spark.createDataFrame(rows, "output STRING, row_count BIGINT")
 
 
-def write_and_publish_plan(
-    spark: SparkSession, plan: DataFrame, target: Target, as_of, at: datetime, cfg: Config = DEFAULT_CONFIG
+def write_plan(
+    spark: SparkSession, plan: DataFrame, target: Target, as_of, publish: bool, clock: Callable[[], datetime] = datetime.now,
+    cfg: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Store the plan and its brand roll-up with their dated CSVs (plan by
-    item code, brands by rank), then replace both snapshots and write the marker."""
+    """Write the dated CSVs of the plan (by item code) and of its brand roll-up
+    (by rank); with ``publish`` also replace both snapshots, each followed by the marker."""
     as_of = parse_as_of(as_of)
-    files.load_table(plan, target.tables, "purchase_plan_publish")
-    stored = files.read_stored(spark, target.tables, "purchase_plan_publish")
-    files.export_dated_csv(stored, target.reports, "purchase_plan_publish", as_of, [F.col("item_code")])
-    files.load_table(rep.brand_rollup(stored, cfg), target.tables, "brand_rollup")
-    brands = files.read_stored(spark, target.tables, "brand_rollup")
+    plan = plan.checkpoint()
+    files.export_dated_csv(plan, target.reports, "purchase_plan_publish", as_of, [F.col("item_code")])
+    brands = rep.brand_rollup(plan, cfg).checkpoint()
     files.export_dated_csv(brands, target.reports, "brand_rollup", as_of, [F.col("rank_by_value")])
-    publish_plan(spark, stored, brands, target, at, cfg)
-    return stored
+    if publish:
+        publish_skus(rep.sku_snapshot(plan, cfg), target)
+        files.publish_marker(spark, f"{target.snapshots}/_meta", clock(), ["skus"])
+        publish_brands(brands, target)
+        files.publish_marker(spark, f"{target.snapshots}/_meta", clock(), ["skus", "brands"])
+    return plan
+
+
+def publish_skus(skus: DataFrame, target: Target) -> None:
+    """Replace the SKU collection."""
+    files.publish_snapshot(skus, f"{target.snapshots}/skus", "doc_key")
+
+
+def publish_brands(brands: DataFrame, target: Target) -> None:
+    """Replace the brand collection."""
+    files.publish_snapshot(brands.withColumn("doc_key", doc_key("brand_code")), f"{target.snapshots}/brands", "doc_key", order="brand_code")
 
 
 def publish_plan(spark: SparkSession, plan: DataFrame, brands: DataFrame, target: Target, at: datetime, cfg: Config) -> None:
     """Replace the SKU and brand collections, then write the marker."""
-    skus = rep.sku_snapshot(plan, cfg)
-    files.publish_snapshot(skus, f"{target.snapshots}/skus", "doc_key")
-    brand_docs = brands.withColumn("doc_key", doc_key("brand_code"))
-    files.publish_snapshot(brand_docs, f"{target.snapshots}/brands", "doc_key", order="brand_code")
+    publish_skus(rep.sku_snapshot(plan, cfg), target)
+    publish_brands(brands, target)
     files.publish_marker(spark, f"{target.snapshots}/_meta", at, ["skus", "brands"])

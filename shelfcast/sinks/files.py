@@ -27,7 +27,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORK_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/shelfcast"
     raise RuntimeError(f"set {WORK_DIR_KEY} or spark.checkpoint.dir to a shared folder for job outputs")
@@ -99,6 +99,17 @@ def input_fingerprint(spark: SparkSession, frames: list[DataFrame], extra: str)
     return hashlib.sha1("\n".join([extra, *entries]).encode("utf-8")).hexdigest()
 
 
+def move_parts(spark: SparkSession, source: str, table: str) -> None:
+    """Move the part files of a finished write into a table folder, beside its files."""
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, table)
+    fs.mkdirs(dst)
+    for part in fs.listStatus(src):
+        name = part.getPath().getName()
+        if name.startswith("part-") and not fs.rename(part.getPath(), _fs_path(spark, f"{table}/{name}")[1]):
+            raise OSError(f"could not move {name} to {table}")
+
+
 def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

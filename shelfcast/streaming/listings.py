@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, Config
 from ..operators.changes import one_record_per_code
 from ..operators.inventory import stock_position
+from ..sinks import files
 from ..sources import pages as pg
 from ..sources.tables import conform, schema_of
 from .common import run_batches, stream_table
@@ -32,25 +33,32 @@ def _store_pages(batch: DataFrame, batch_id: int, pages_path: str) -> list[str]:
     return groups
 
 
-def _stored_pages(spark: SparkSession, pages_path: str, groups: list[str]) -> DataFrame:
-    cols = ["fetch_id", "item_group", "page_offset", "fetched_at", "status_code", "body"]
-    return spark.read.parquet(pages_path).where(F.col("item_group").isin(*groups)).select(*cols)
+def _stored_pages(spark: SparkSession, batch: DataFrame, pages_path: str, groups: list[str]) -> DataFrame:
+    """All stored pages of the groups.  The batch's schema keeps group names text: ``01`` is not ``1``."""
+    pages = spark.read.schema(batch.schema).parquet(pages_path)
+    return pages.where(F.col("item_group").isin(*groups)).select(*batch.columns)
 
 
 def maintain_stock_position(
     spark: SparkSession, source_folder: str, rules: DataFrame, target: str, cfg: Config = DEFAULT_CONFIG,
     available_now: bool = True, max_files_per_trigger=None,
 ):
-    """Keep ``<target>/tables/bins.parquet`` (partitioned by item group) on
-    each group's latest complete run; the position is computed over it."""
+    """Keep ``<target>/_state/bins`` (partitioned by item group) on each group's
+    latest complete run; the position is computed over it.
+
+    Each run also stores one row that is not ``listed``, so that an empty run
+    replaces the group's earlier records."""
     pages_path = f"{target}/_state/bin_pages"
-    bins_path = f"{target}/tables/bins.parquet"
+    bins_path = f"{target}/_state/bins"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         groups = _store_pages(batch, batch_id, pages_path)
         if not groups:
             return
-        records = pg.scan_bin_pages(_stored_pages(spark, pages_path, groups))
+        parsed = pg.parsed_pages(_stored_pages(spark, batch, pages_path, groups), pg.BIN_RECORD)
+        latest = pg.ranked_complete_runs(pg.page_runs(parsed)).where(F.col("run_rank") == 1).checkpoint()
+        records = pg.run_records(parsed, latest).withColumn("listed", F.lit(True))
+        records = records.unionByName(latest.select(*pg.RUN_KEYS, F.lit(False).alias("listed")), allowMissingColumns=True)
         records.write.mode("overwrite").options(**DYNAMIC).partitionBy("item_group").parquet(bins_path)
 
     stream = stream_table(spark, source_folder, "bin_pages", max_files_per_trigger)
@@ -58,15 +66,23 @@ def maintain_stock_position(
 
 
 def streamed_stock_position(spark: SparkSession, target: str, rules: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    bins = conform(spark.read.parquet(f"{target}/tables/bins.parquet"), schema_of("bins"))
+    """The stock position over every group's current run; no rows before a run is complete."""
+    path = f"{target}/_state/bins"
+    if files.count_rows(spark, path):
+        bins = conform(spark.read.parquet(path).where("listed"), schema_of("bins"))
+    else:
+        bins = spark.createDataFrame([], schema_of("bins"))
     return stock_position(bins, rules, cfg)
 
 
 def maintain_item_catalog(
-    spark: SparkSession, source_folder: str, target: str, available_now: bool = True, max_files_per_trigger=None
+    spark: SparkSession, source_folder: str, catalog: DataFrame, target: str, available_now: bool = True, max_files_per_trigger=None
 ):
-    """Keep, per item group, every code's record from the latest complete run
-    listing it (``<target>/_state/applied``), ready to upsert into the catalogue."""
+    """Keep ``<target>/tables/item_master.parquet`` equal to ``catalog`` with every
+    completed run upserted.
+
+    ``<target>/_state/applied`` holds, per item group, every code's record from
+    the latest complete run listing it."""
     pages_path = f"{target}/_state/item_pages"
     applied_path = f"{target}/_state/applied"
 
@@ -74,7 +90,7 @@ def maintain_item_catalog(
         groups = _store_pages(batch, batch_id, pages_path)
         if not groups:
             return
-        parsed = pg.parsed_pages(_stored_pages(spark, pages_path, groups), pg.ITEM_RECORD)
+        parsed = pg.parsed_pages(_stored_pages(spark, batch, pages_path, groups), pg.ITEM_RECORD)
         complete = pg.page_runs(parsed).where("complete")
         records = pg.run_records(parsed, complete, extra=("last_fetched_at",))
         per_run = one_record_per_code(records, ("item_group", "fetch_id", "last_fetched_at", "item_code"))
@@ -84,6 +100,7 @@ def maintain_item_catalog(
         latest.select("item_group", "item_code", "_r.*").write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "item_group"
         ).parquet(applied_path)
+        files.load_table(streamed_item_catalog(spark, target, catalog), f"{target}/tables", "item_master")
 
     stream = stream_table(spark, source_folder, "item_pages", max_files_per_trigger)
     return run_batches(stream, handle, f"{target}/_checkpoints/item_pages", available_now, "item_pages")
@@ -92,6 +109,8 @@ def maintain_item_catalog(
 def streamed_item_catalog(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
     """The catalogue after applying every completed run in fetch order: each
     code takes its record from the latest run listing it, else keeps its row."""
+    if not files.count_rows(spark, f"{target}/_state/applied"):
+        return catalog.select("item_code", "item_name", "brand")
     applied = spark.read.parquet(f"{target}/_state/applied")
     latest = applied.groupBy("item_code").agg(
         F.max_by(F.struct("item_name", "brand"), F.struct("last_fetched_at", "fetch_id")).alias("_r")

@@ -1,7 +1,7 @@
 """Streaming sales: file ingestion and an always-current monthly history.
 
 ``ingest_sales`` validates each arriving export file as a whole and appends
-the lines of accepted files to the sales table, one folder per micro-batch.
+the lines of accepted files to the sales table, beside the lines it holds.
 
 ``maintain_monthly_sales`` keeps the monthly history current as lines arrive
 in any order: a late or back-dated line updates its own month, and a batch
@@ -25,6 +25,9 @@ from .common import run_batches, schema_columns, stream_table
 def ingest_sales(spark: SparkSession, source_folder: str, target: str, available_now: bool = True, max_files_per_trigger=None):
     """Append lines of accepted export files to ``<target>/tables/invoice_lines.parquet``.
 
+    A batch's lines are written once to ``<target>/_state/accepted``, then its
+    files move into the table one by one.  A replay moves only what is still
+    there, so no line is lost or repeated and earlier lines of the table stay.
     Rejected files go whole to ``<target>/quarantine/sales_files`` with the reason.
     Returns the streaming query (finished when ``available_now``).
     """
@@ -33,8 +36,10 @@ def ingest_sales(spark: SparkSession, source_folder: str, target: str, available
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         verdicts = sx.validate_files(batch).cache()
-        lines = sx.typed_lines(batch, verdicts).withColumn("batch_id", F.lit(batch_id))
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+        staged = f"{target}/_state/accepted/{batch_id}"
+        if not files.committed(spark, staged):
+            sx.typed_lines(batch, verdicts).write.mode("overwrite").parquet(staged)
+        files.move_parts(spark, staged, table)
         rejected = sx.rejected_files(verdicts).withColumn("batch_id", F.lit(batch_id))
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine)
         verdicts.unpersist()

@@ -32,7 +32,10 @@ def _plan(df, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_single_sales_scan_and_no_python(spark, capsys, name):
+def test_single_sales_scan_and_no_python(spark, capsys, monkeypatch, name):
+    # The plan behind a report, before its rows are computed for the dated CSV.
+    monkeypatch.setattr(jobs, "_dated", lambda rows, *_: rows)
+    monkeypatch.setattr(jobs.cycle, "write_plan", lambda spark, plan, *_, **__: plan)
     text = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")), capsys)
     sales_scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*invoice_lines\.parquet\]", text)
     assert len(sales_scans) == 1, text

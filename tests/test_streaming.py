@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -38,6 +40,22 @@ def test_sales_ingest_survives_restart(spark, scratch_dir):
     assert _rows(sales.ingested_sales(spark, target)) == _rows(sx.typed_lines(src))
 
 
+def test_ingest_keeps_stored_sales(spark, scratch_dir):
+    i = Inputs(spark, data_dir("sf0.001"))
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    i.sales.write.parquet(f"{target}/tables/invoice_lines.parquet")
+    i.sales_export.write.parquet(f"{source}/sales_export.parquet")
+    sales.ingest_sales(spark, source, target)
+    # A stop after the batch's writes but before its commit: the batch runs again.
+    commits = os.path.join(target, "_checkpoints", "sales_ingest", "commits")
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(commits, name))
+    sales.ingest_sales(spark, source, target)
+    got, wanted = sales.ingested_sales(spark, target), i.sales.unionByName(sx.typed_lines(i.sales_export))
+    assert got.count() == wanted.count()
+    assert got.exceptAll(wanted).isEmpty()
+
+
 def test_monthly_stream_matches_history(spark, scratch_dir):
     folder = data_dir("sf0.01")
     i = Inputs(spark, folder)
@@ -82,3 +100,43 @@ def test_catalog_stream_keeps_unlisted_items(spark, scratch_dir):
     catalog = Inputs(spark, folder).items
     assert got.select("item_code").distinct().count() == got.count()
     assert catalog.join(got, "item_code", "left_anti").count() == 0
+
+
+def _page(run, group, offset, hour, codes):
+    """A made-up listing page; ``codes`` None makes a failed one."""
+    data = [{"item_code": c, "warehouse": "W", "actual_qty": 5.0, "item_name": c, "brand": "New"} for c in codes or []]
+    body = json.dumps({"error": "refused"} if codes is None else {"data": data})
+    return run, group, offset, datetime(2027, 1, 1, hour), 200, body
+
+
+PAGE = "fetch_id BIGINT, item_group STRING, page_offset BIGINT, fetched_at TIMESTAMP, status_code INT, body STRING"
+
+
+def test_stock_stream_switches_groups_to_their_newest_complete_run(spark, scratch_dir):
+    rules = spark.createDataFrame(
+        [("uae", "include", "W", False), ("qat", "include", "W", False)], "region STRING, mode STRING, pattern STRING, is_prefix BOOLEAN"
+    )
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+
+    def arrive(*pages):
+        spark.createDataFrame(pages, PAGE).coalesce(1).write.mode("append").parquet(f"{source}/bin_pages.parquet")
+        listings.maintain_stock_position(spark, source, rules, target)
+        return {r["item_code"] for r in listings.streamed_stock_position(spark, target, rules).collect()}
+
+    assert arrive(_page(1, "1", 0, 1, None)) == set()
+    assert arrive(_page(2, "01", 0, 2, ["A"]), _page(2, "01", 500, 2, []), _page(3, "1", 0, 2, ["B"])) == {"A"}
+    assert arrive(_page(3, "1", 500, 2, [])) == {"A", "B"}
+    assert arrive(_page(4, "01", 0, 3, [])) == {"B"}
+
+
+def test_catalog_stream_writes_the_catalogue(spark, scratch_dir):
+    source, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    old = spark.createDataFrame([("A", "a", "Old"), ("B", "b", "Old")], "item_code STRING, item_name STRING, brand STRING")
+    old.write.parquet(f"{source}/item_master.parquet")
+    spark.createDataFrame([_page(1, "1", 0, 1, None)], PAGE).write.parquet(f"{source}/item_pages.parquet")
+    assert _rows(jobs.stream_item_catalog(spark, source, target)) == _rows(old)
+    pages = [_page(2, "1", 0, 2, ["B", "C"]), _page(2, "1", 500, 2, [])]
+    spark.createDataFrame(pages, PAGE).coalesce(1).write.mode("append").parquet(f"{source}/item_pages.parquet")
+    jobs.stream_item_catalog(spark, source, target)
+    stored = spark.read.parquet(f"{target}/tables/item_master.parquet")
+    assert _rows(stored) == [("A", "a", "Old"), ("B", "B", "New"), ("C", "C", "New")]
