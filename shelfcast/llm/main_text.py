@@ -2,7 +2,8 @@
 
 The pages of a host share one frame.  Their element trees are aligned by simple tree matching and
 merged: nodes whose text is the same everywhere are template, slots that vary hold content.  The
-part of the frame with most varying text is the article; what stays constant beside it is left out.
+article is the main or article element, or else the innermost box around all varying text; what stays
+constant beside it is left out.
 Articles may repeat passages, so headings and paragraphs inside the article are always kept.
 """
 
@@ -50,6 +51,8 @@ FRAME_NAMES = frozenset(
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Parts of an article that hold no running text of their own.
 BOXES = frozenset("div section ul ol table dl".split())
+#: Elements that may hold a whole article.
+WRAPPERS = frozenset("html body div section table tbody tr td center".split())
 
 VARIES = "*"
 
@@ -169,18 +172,39 @@ def weight(node: list, varying: bool) -> int:
     return (node[3] if node[2] == VARIES or not varying else 0) + sum(weight(k, varying) for k in node[4])
 
 
-def rules(node: list) -> dict:
-    """Where a host's articles stand, and which boxes in them are template."""
+def outermost(node: list, tag: str, place: str) -> Iterator[tuple[str, list]]:
+    """The places of all elements of a tag that stand in no other one of it."""
+    for kid in node[4]:
+        below = f"{place}>{kid[0]}"
+        if kid[0].split(".")[0] == tag:
+            yield below, kid
+        else:
+            yield from outermost(kid, tag, below)
+
+
+def article_places(node: list) -> list[tuple[str, list]]:
+    """Where a host's articles stand: its main elements, or article elements with most of the text.
+
+    Without them it is the innermost box that holds all that varies.
+    """
     varying = weight(node, True) > 0
-    path = [node[0]]
-    while node[4]:
-        named = [k for k in node[4] if re.match(r"(article|main)\b", k[0])]
-        best = max(named or node[4], key=lambda k: weight(k, varying))
-        box = re.match(r"(html|body|article|main|div|section|table|tbody|tr|td|center)\b", best[0])
-        if not box or (not named and 2 * weight(best, varying) <= weight(node, varying)):
+    whole = weight(node, varying)
+    for tag, least in (("main", 0), ("article", whole / 2)):
+        found = [(place, n) for place, n in outermost(node, tag, node[0]) if weight(n, varying)]
+        if sum(weight(n, varying) for _, n in found) > least:
+            return found
+    place = node[0]
+    while whole:
+        inner = next((k for k in node[4] if weight(k, varying) == whole), None)
+        if inner is None or inner[0].split(".")[0] not in WRAPPERS:
             break
-        node = best
-        path.append(node[0])
+        node, place = inner, f"{place}>{inner[0]}"
+    return [(place, node)]
+
+
+def rules(node: list) -> dict:
+    """Where a host's articles stand, and which boxes in them are template."""
+    places = article_places(node)
     constant: list[str] = []
 
     def walk(kids: list[list], above: str) -> None:
@@ -192,8 +216,9 @@ def rules(node: list) -> dict:
                 walk(k[4], place)
 
     if weight(node, True):
-        walk(node[4], ">".join(path))
-    return {"article": ">".join(path), "constant": constant}
+        for place, article in places:
+            walk(article[4], place)
+    return {"articles": [place for place, _ in places], "constant": constant}
 
 
 def article_text(page: str, rule: dict) -> str:
@@ -201,7 +226,7 @@ def article_text(page: str, rule: dict) -> str:
     not frame counts."""
     root, constant = parse(page), set(rule["constant"])
 
-    def collect(article: str) -> str:
+    def collect(articles: list[str]) -> str:
         out, now = [], []
 
         def close() -> None:
@@ -222,16 +247,16 @@ def article_text(page: str, rule: dict) -> str:
                         walk(part, place, inside)
                 elif not part.frame and (below := f"{place}>{part.label}") not in constant:
                     close()
-                    walk(part, below, inside or below == article)
+                    walk(part, below, inside or below in articles)
                     close()
                 else:
                     close()
 
-        walk(root, "", article == "")
+        walk(root, "", "" in articles)
         close()
         return "\n".join(out)
 
-    return collect(rule["article"]) or collect("")
+    return collect(rule["articles"]) or collect([""])
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +289,7 @@ def _extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
             if text not in known:
                 if len(known) > 5000:
                     known.clear()
-                known[text] = rules(json.loads(text)) if text else {"article": "", "constant": []}
+                known[text] = rules(json.loads(text)) if text else {"articles": [""], "constant": []}
             out.append(article_text(page or "", known[text]))
         yield pd.Series(out, dtype=object)
 

@@ -113,3 +113,15 @@ def test_main_text_leaves_the_frame_out(spark):
     assert {r.page_id: r.text for r in found} == expected and len(found) == len(rows)
     assert all(r.n_chars == len(r.text) for r in found)
     assert re.search("cookies", PAGE)
+
+
+def texts_of(spark, pages):
+    rows = [(i, "http://site.example/a", page) for i, page in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    parts = '<h1>Title {0}</h1><div class="lead">Lead {0}</div><div class="text">Much longer text number {0}</div>'
+    expected = [f"Title {i}\nLead {i}\nMuch longer text number {i}" for i in range(5)]
+    for page in ("<body><div>Menu</div><article>%s</article></body>", "<body><div>Menu</div><main>%s</main></body>", "<body><div>%s</div></body>"):
+        assert texts_of(spark, [(page % parts).format(i) for i in range(5)]) == expected
