@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .lineage import settle
 
-#: Characters of all hosts' templates up to which they are sent to every executor.
+#: Characters of all hosts' rules up to which they are sent to every executor.
 BROADCAST = 20_000_000
 
 MARKUP = re.compile(
@@ -58,10 +59,10 @@ VARIES = "*"
 
 
 class Node:
-    __slots__ = ("tag", "label", "frame", "parts")
+    __slots__ = ("tag", "label", "frame", "parts", "box")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.parts = tag, []  # texts and nodes in order
+        self.tag, self.parts, self.box = tag, [], 0  # texts and nodes in order
         named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)] if attributes else []
         words = {w for _, v in named for w in re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
         self.frame = tag in FRAME or bool(words & FRAME_NAMES)
@@ -100,7 +101,56 @@ def parse(page: str) -> Node:
     return root
 
 
-# A template node is [label, pages, text, characters, children]; text is VARIES or what all pages say.
+def digest(*parts: bytes) -> bytes:
+    return blake2b(b"\n".join(parts), digest_size=8).digest()
+
+
+def mark_boxes(node: Node, place: str = "") -> bytes:
+    """Give every box with text a number for its place and whole text.  Returns a digest of the
+    node's text, empty without any."""
+    found: list[bytes] = []
+    own: list[str] = []
+
+    def close() -> None:
+        text = " ".join("".join(own).split())
+        if text:
+            found.append(text.encode())
+        own.clear()
+
+    def walk(parts: list) -> None:
+        for part in parts:
+            if isinstance(part, str):
+                own.append(part)
+            elif part.frame:
+                continue
+            elif part.tag in BLOCKS:
+                close()
+                if below := mark_boxes(part, f"{place}>{part.label}"):
+                    found.append(below)
+            else:
+                walk(part.parts)
+
+    walk(node.parts)
+    close()
+    if not found:
+        return b""
+    content = digest(node.label.encode(), *found)
+    if node.tag in BOXES:
+        node.box = int.from_bytes(digest(place.encode(), content), "little", signed=True)
+    return content
+
+
+def boxes(node: Node) -> Iterator[int]:
+    """The numbers of all marked boxes."""
+    for part in node.parts:
+        if not isinstance(part, str):
+            if part.box:
+                yield part.box
+            yield from boxes(part)
+
+
+# A template node is [label, pages, text, characters, children]; text is VARIES or a digest of what
+# all pages say.
 
 
 def template(node: Node) -> list:
@@ -116,7 +166,7 @@ def template(node: Node) -> list:
                 if not part.frame:
                     kid = template(part)
                     if kids and kids[-1][0] == kid[0]:
-                        kids[-1] = merge(kids[-1], kid, 0)
+                        kids[-1] = merge(kids[-1], kid, True)
                     else:
                         kids.append(kid)
             elif not part.frame:
@@ -124,7 +174,7 @@ def template(node: Node) -> list:
 
     walk(node.parts)
     text = " ".join("".join(own).split())
-    return [node.label, 1, text[:80] + str(len(text)) if text else "", len(text), kids]
+    return [node.label, 1, digest(text.encode()).hex() if text else "", len(text), kids]
 
 
 def matches(a: list, b: list) -> int:
@@ -140,15 +190,17 @@ def matches(a: list, b: list) -> int:
     return row[-1] + 1
 
 
-def merge(a: list, b: list, pages: int | None = None) -> list:
-    """One template for the pages of two whose roots have the same label."""
-    text = a[2] if a[2] == b[2] else VARIES
-    return [a[0], a[1] + (b[1] if pages is None else pages), text, a[3] + b[3], align(a[4], b[4], pages)]
+def merge(a: list, b: list, fold: bool = False) -> list:
+    """One template for the pages of two whose roots have the same label, or for two neighbours on
+    one page."""
+    if fold:
+        return [a[0], 1, digest(a[2].encode(), b[2].encode()).hex() if a[2] or b[2] else "", a[3] + b[3], align(a[4], b[4], True)]
+    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else VARIES, a[3] + b[3], align(a[4], b[4], False)]
 
 
-def align(xs: list[list], ys: list[list], pages: int | None) -> list[list]:
+def align(xs: list[list], ys: list[list], fold: bool) -> list[list]:
     if [x[0] for x in xs] == [y[0] for y in ys]:
-        return [merge(x, y, pages) for x, y in zip(xs, ys, strict=True)]
+        return [merge(x, y, fold) for x, y in zip(xs, ys, strict=True)]
     score = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
     for i, x in enumerate(xs):
         for j, y in enumerate(ys):
@@ -163,13 +215,13 @@ def align(xs: list[list], ys: list[list], pages: int | None) -> list[list]:
             out.append(ys[j])
         else:
             i, j = i - 1, j - 1
-            out.append(merge(xs[i], ys[j], pages))
+            out.append(merge(xs[i], ys[j], fold))
     return out[::-1]
 
 
-def weight(node: list, varying: bool) -> int:
-    """Characters below a template node, all or only those in varying slots."""
-    return (node[3] if node[2] == VARIES or not varying else 0) + sum(weight(k, varying) for k in node[4])
+def weight(node: list, pages: int) -> int:
+    """Characters below a template node in slots that vary or that some of so many pages lack."""
+    return (node[3] if node[2] == VARIES or node[1] < pages else 0) + sum(weight(k, pages) for k in node[4])
 
 
 def outermost(node: list, tag: str, place: str) -> Iterator[tuple[str, list]]:
@@ -182,49 +234,34 @@ def outermost(node: list, tag: str, place: str) -> Iterator[tuple[str, list]]:
             yield from outermost(kid, tag, below)
 
 
-def article_places(node: list) -> list[tuple[str, list]]:
+def article_places(node: list) -> list[str]:
     """Where a host's articles stand: its main elements, or article elements with most of the text.
 
     Without them it is the innermost box that holds all that varies.
     """
-    varying = weight(node, True) > 0
-    whole = weight(node, varying)
+    pages = node[1]
+    if not weight(node, pages):
+        pages += 1  # one page or copies of it: all text counts
+    whole = weight(node, pages)
     for tag, least in (("main", 0), ("article", whole / 2)):
-        found = [(place, n) for place, n in outermost(node, tag, node[0]) if weight(n, varying)]
-        if sum(weight(n, varying) for _, n in found) > least:
-            return found
+        found = {place: weight(n, pages) for place, n in outermost(node, tag, node[0])}
+        if sum(found.values()) > least:
+            return list(found)
     place = node[0]
     while whole:
-        inner = next((k for k in node[4] if weight(k, varying) == whole), None)
+        inner = next((k for k in node[4] if weight(k, pages) == whole), None)
         if inner is None or inner[0].split(".")[0] not in WRAPPERS:
             break
         node, place = inner, f"{place}>{inner[0]}"
-    return [(place, node)]
-
-
-def rules(node: list) -> dict:
-    """Where a host's articles stand, and which boxes in them are template."""
-    places = article_places(node)
-    constant: list[str] = []
-
-    def walk(kids: list[list], above: str) -> None:
-        for k in kids:
-            place = f"{above}>{k[0]}"
-            if k[0].split(".")[0] in BOXES and k[1] > 2 and not weight(k, True):
-                constant.append(place)
-            else:
-                walk(k[4], place)
-
-    if weight(node, True):
-        for place, article in places:
-            walk(article[4], place)
-    return {"articles": [place for place, _ in places], "constant": constant}
+    return [place]
 
 
-def article_text(page: str, rule: dict) -> str:
-    """The blocks of a page's article, one per line.  Without its place on this page, all that is
-    not frame counts."""
-    root, constant = parse(page), set(rule["constant"])
+def article_text(page: str, places: list[str], constant: set[int]) -> str:
+    """The blocks of a page's article, one per line, without the constant boxes.  Without its place
+    on this page, all that is not frame counts."""
+    root = parse(page)
+    if constant:
+        mark_boxes(root)
 
     def collect(articles: list[str]) -> str:
         out, now = [], []
@@ -245,8 +282,9 @@ def article_text(page: str, rule: dict) -> str:
                 elif part.tag not in BLOCKS:
                     if not part.frame:
                         walk(part, place, inside)
-                elif not part.frame and (below := f"{place}>{part.label}") not in constant:
+                elif not part.frame and part.box not in constant:
                     close()
+                    below = f"{place}>{part.label}"
                     walk(part, below, inside or below in articles)
                     close()
                 else:
@@ -256,41 +294,67 @@ def article_text(page: str, rule: dict) -> str:
         close()
         return "\n".join(out)
 
-    return collect(rule["articles"]) or collect([""])
+    return collect(places) or collect([""])
 
 
-def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One merged template per host and task."""
+def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One merged template per host and task, and of every page a digest and its boxes."""
     task, found = TaskContext.get().partitionId() % 64, {}
 
-    def write() -> pa.RecordBatch:
-        columns = [pa.array(list(found), pa.string()), pa.array([task] * len(found), pa.int32()), pa.array([json.dumps(t) for t in found.values()], pa.string())]
-        return pa.RecordBatch.from_arrays(columns, ["host", "part", "template"])
+    def write(hosts: list, templates: list, pages: list, held: list) -> pa.RecordBatch:
+        columns = [pa.array(hosts, pa.string()), pa.array([task] * len(hosts), pa.int32()), pa.array(templates, pa.string()), pa.array(pages, pa.int64()), pa.array(held, pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["host", "part", "template", "page", "boxes"])
+
+    def write_templates() -> pa.RecordBatch:
+        return write(list(found), [json.dumps(t) for t in found.values()], [None] * len(found), [None] * len(found))
 
     for batch in batches:
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            new = template(parse(page.as_py()))
+        pages, held = [], []
+        hosts = batch.column(0).to_pylist()
+        for host, page in zip(hosts, batch.column(1), strict=True):
+            root = parse(page.as_py())
+            new = template(root)
             found[host] = merge(found[host], new) if host in found else new
+            pages.append(int.from_bytes(mark_boxes(root), "little", signed=True))
+            held.append(list(set(boxes(root))))
             if len(found) > 5000:
-                yield write()
+                yield write_templates()
                 found.clear()
-    yield write()
+        yield write(hosts, [None] * len(hosts), pages, held)
+    yield write_templates()
 
 
 def _merge_templates(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.head(1).assign(template=json.dumps(reduce(merge, map(json.loads, pdf["template"]))))
 
 
-def _extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    known: dict[str, dict] = {}
-    for pages, templates in batches:
+def _find_places(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.head(1)[["host"]].assign(places=json.dumps(article_places(reduce(merge, map(json.loads, pdf["template"])))))
+
+
+def constant_boxes(seen: DataFrame) -> DataFrame:
+    """(host, constant): the boxes that most of a host's distinct pages hold, three at least.
+
+    ``seen`` has the host, a digest and the boxes of every page.
+    """
+    held = seen.dropDuplicates(["host", "page"]).select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), "boxes")).alias("box"))
+    counts = settle(held.groupBy("host", "box").agg(F.count("*").alias("n")).where("n > 2"))
+    hosts = counts.where("box = 0").select("host", F.col("n").alias("pages"))
+    often = counts.where("box <> 0").join(hosts, "host").where("2 * n > pages")
+    return often.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list("box")), " ").alias("constant"))
+
+
+def _extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    known: dict[tuple, tuple] = {}
+    for pages, places, constant in batches:
         out = []
-        for page, text in zip(pages, templates, strict=True):
-            if text not in known:
+        for page, *rule in zip(pages, places, constant, strict=True):
+            key = tuple(rule)
+            if key not in known:
                 if len(known) > 5000:
                     known.clear()
-                known[text] = rules(json.loads(text)) if text else {"articles": [""], "constant": []}
-            out.append(article_text(page or "", known[text]))
+                known[key] = json.loads(key[0] or '[""]'), set(map(int, (key[1] or "").split()))
+            out.append(article_text(page or "", *known[key]))
         yield pd.Series(out, dtype=object)
 
 
@@ -302,12 +366,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^\s*[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#\s]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    schema = "host string, part int, template string"
-    parts = rows.where("html is not null").select("host", "html").mapInArrow(_templates, schema)
-    merged = parts.groupBy("host", "part").applyInPandas(_merge_templates, schema).groupBy("host").applyInPandas(_merge_templates, schema)
-    merged = settle(merged.select("host", "template"))
-    if (merged.agg(F.sum(F.length("template"))).first()[0] or 0) < BROADCAST:
-        merged = F.broadcast(merged)
+    induced = settle(rows.where("html is not null").select("host", "html").mapInArrow(_induce, "host string, part int, template string, page long, boxes array<long>"))
+    parts = induced.where("template is not null").select("host", "part", "template")
+    parts = parts.groupBy("host", "part").applyInPandas(_merge_templates, "host string, part int, template string")
+    places = parts.groupBy("host").applyInPandas(_find_places, "host string, places string")
+    found = settle(places.join(constant_boxes(induced.where("page is not null").select("host", "page", "boxes")), "host", "left"))
+    if (found.agg(F.sum(F.length("places") + F.coalesce(F.length("constant"), F.lit(0)))).first()[0] or 0) < BROADCAST:
+        found = F.broadcast(found)
     extract = F.pandas_udf(_extract, "string")
-    found = rows.join(merged, "host", "left").select("id", "url", extract("html", "template").alias("text"))
-    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
+    texts = rows.join(found, "host", "left").select("id", "url", extract("html", "places", "constant").alias("text"))
+    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

@@ -125,3 +125,11 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     expected = [f"Title {i}\nLead {i}\nMuch longer text number {i}" for i in range(5)]
     for page in ("<body><div>Menu</div><article>%s</article></body>", "<body><div>Menu</div><main>%s</main></body>", "<body><div>%s</div></body>"):
         assert texts_of(spark, [(page % parts).format(i) for i in range(5)]) == expected
+
+
+def test_main_text_leaves_out_only_boxes_of_most_pages(spark):
+    page = '<article><p>Start {0}</p><div><img src="{0}.png"></div><p>A longer paragraph in the middle, number {0}</p><div>Text {0}</div><div>Read on</div></article>'
+    assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Start {i}\nA longer paragraph in the middle, number {i}\nText {i}" for i in range(5)]
+    # Three copies of one page with a table, and long boxes that begin alike and have one length.
+    pages = ["<article><p>Prices</p><table><tr><td>12</table></article>"] * 3 + [f"<article><p>Page {i}</p><section>{'same ' * 30}{i}</section></article>" for i in range(4)]
+    assert texts_of(spark, pages) == ["Prices\n12"] * 3 + [f"Page {i}\n{'same ' * 30}{i}" for i in range(4)]
