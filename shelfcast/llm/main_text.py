@@ -41,32 +41,35 @@ BLOCKS = frozenset(
     "li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 #: Elements that are never part of an article.
-FRAME = frozenset("aside button dialog footer form head header menu nav option select title".split())
-#: The same by words of a class, an id or a role.
+FRAME = frozenset("aside button dialog footer head header menu nav option select title".split())
+#: The same by words of a class, an id or a role, unless most of the text lies inside; forms too.
 FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted related replies respond "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that are no frame whatever their names say.
+NEVER_FRAME = frozenset("html body main article".split())
 #: An open element of the first kind ends where one of the others begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Parts of an article that hold no running text of their own.
 BOXES = frozenset("div section ul ol table dl".split())
 #: Elements that may hold a whole article.
-WRAPPERS = frozenset("html body div section table tbody tr td center".split())
+WRAPPERS = frozenset("html body form div section table tbody tr td center".split())
 
 VARIES = "*"
 
 
 class Node:
-    __slots__ = ("tag", "label", "frame", "parts", "box")
+    __slots__ = ("tag", "label", "frame", "named", "parts", "box")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.parts, self.box = tag, [], 0  # texts and nodes in order
         named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)] if attributes else []
         words = {w for _, v in named for w in re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
-        self.frame = tag in FRAME or bool(words & FRAME_NAMES)
-        self.label = tag + "".join(sorted("." + re.sub(r"[\d/>]+", "", v) for k, v in named if k == "class"))
+        self.frame = tag in FRAME
+        self.named = tag == "form" or tag not in NEVER_FRAME and bool(words & FRAME_NAMES)
+        self.label = tag + "".join(sorted("." + re.sub(r"[\d/>]+", "", v) for k, v in named if k == "class")) + "!" * self.named
 
 
 def parse(page: str) -> Node:
@@ -93,6 +96,9 @@ def parse(page: str) -> Node:
                 if open_nodes[i].tag in BLOCKS:
                     break
         node = Node(tag, m[4])
+        if tag == "main":
+            for above in open_nodes:
+                above.named = False
         open_nodes[-1].parts.append(node)
         if tag not in VOID and not m[4].endswith("/"):
             open_nodes.append(node)
@@ -225,12 +231,13 @@ def weight(node: list, pages: int) -> int:
 
 
 def outermost(node: list, tag: str, place: str) -> Iterator[tuple[str, list]]:
-    """The places of all elements of a tag that stand in no other one of it."""
+    """The places of all elements of a tag that stand in no other one of it.  Comments can be
+    articles too, so those inside of what is named as frame do not count."""
     for kid in node[4]:
         below = f"{place}>{kid[0]}"
         if kid[0].split(".")[0] == tag:
             yield below, kid
-        else:
+        elif tag == "main" or not kid[0].endswith("!"):
             yield from outermost(kid, tag, below)
 
 
@@ -250,18 +257,48 @@ def article_places(node: list) -> list[str]:
     place = node[0]
     while whole:
         inner = next((k for k in node[4] if weight(k, pages) == whole), None)
-        if inner is None or inner[0].split(".")[0] not in WRAPPERS:
+        if inner is None or re.split(r"[.!]", inner[0])[0] not in WRAPPERS:
             break
         node, place = inner, f"{place}>{inner[0]}"
     return [place]
 
 
+def open_wrappers(root: Node, constant: set[int]) -> None:
+    """Clear the frame names of elements that hold over half of a page's text outside the constant
+    boxes, unless an article stands beside them."""
+    sizes: dict[int, tuple[int, int]] = {}
+
+    def measure(node: Node) -> tuple[int, int]:
+        """Characters in the node, and those of them in main and article elements."""
+        size = inside = 0
+        for part in node.parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif not part.frame and part.box not in constant:
+                below = measure(part)
+                size, inside = size + below[0], inside + below[1]
+        sizes[id(node)] = size, size if node.tag in ("main", "article") else inside
+        return sizes[id(node)]
+
+    whole, articles = measure(root)
+    node: Node | None = root
+    within = False
+    while node:
+        node = next((p for p in node.parts if not isinstance(p, str) and 2 * sizes.get(id(p), (0, 0))[0] > whole), None)
+        if node and node.named:
+            if not within and sizes[id(node)][1] < articles:
+                break
+            node.named = False
+        within = within or bool(node) and node.tag in ("main", "article")
+
+
 def article_text(page: str, places: list[str], constant: set[int]) -> str:
     """The blocks of a page's article, one per line, without the constant boxes.  Without its place
     on this page, all that is not frame counts."""
     root = parse(page)
     if constant:
         mark_boxes(root)
+    open_wrappers(root, constant)
 
     def collect(articles: list[str]) -> str:
         out, now = [], []
@@ -280,9 +317,9 @@ def article_text(page: str, places: list[str], constant: set[int]) -> str:
                 elif part.tag == "br":
                     now.append(" ")
                 elif part.tag not in BLOCKS:
-                    if not part.frame:
+                    if not part.frame and not part.named:
                         walk(part, place, inside)
-                elif not part.frame and part.box not in constant:
+                elif not part.frame and not part.named and part.box not in constant:
                     close()
                     below = f"{place}>{part.label}"
                     walk(part, below, inside or below in articles)

@@ -133,3 +133,13 @@ def test_main_text_leaves_out_only_boxes_of_most_pages(spark):
     # Three copies of one page with a table, and long boxes that begin alike and have one length.
     pages = ["<article><p>Prices</p><table><tr><td>12</table></article>"] * 3 + [f"<article><p>Page {i}</p><section>{'same ' * 30}{i}</section></article>" for i in range(4)]
     assert texts_of(spark, pages) == ["Prices\n12"] * 3 + [f"Page {i}\n{'same ' * 30}{i}" for i in range(4)]
+
+
+def test_main_text_of_pages_wrapped_in_frame_names(spark):
+    inner = '<h1>Title {0}</h1><p>The text of page number {0}</p><div class="share">Share {0}</div>'
+    wrappers = ['<body class="has-sidebar">%s</body>', '<main class="with-header">%s</main>', '<article class="post has-comments">%s</article>', '<div class="has-sidebar">%s</div>', '<form id="search"><div>%s</div></form>']
+    for wrapper in wrappers:
+        pages = [("<html><div class='menu'>Menu</div>" + wrapper % inner).format(i) for i in range(4)]
+        assert texts_of(spark, pages) == [f"Title {i}\nThe text of page number {i}" for i in range(4)]
+    comments = "<article><p>Short {0}</p></article><div id='comments'><article>A comment longer than the text {0}</article></div>"
+    assert texts_of(spark, [comments.format(i) for i in range(4)]) == [f"Short {i}" for i in range(4)]
