@@ -223,13 +223,19 @@ def _hash_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def _score_words(speller: Speller, total: int, distinct: int) -> Callable:
-    """log10 of (count - DISCOUNT) / total, plus the new words' share times the spelling."""
+    """log10 of (count - DISCOUNT) / total, plus the new words' share times the spelling.
+
+    Added as logarithms: the spelling of a long word is less likely than a double can say.
+    """
+    new = np.log(DISCOUNT * max(distinct, 1) / total)
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         spell = spelling(speller)
         for words, counts in batches:
-            spelt = spell([w.encode() for w in words])
-            yield pd.Series(np.log10(np.maximum(counts - DISCOUNT, 0) / total + DISCOUNT * max(distinct, 1) / total * 10**spelt + 1e-300))
+            spelt = spell([w.encode() for w in words]) * np.log(10)
+            with np.errstate(divide="ignore"):
+                seen = np.log(np.maximum(counts.to_numpy() - DISCOUNT, 0) / total)
+            yield pd.Series(np.logaddexp(seen, new + spelt) / np.log(10))
 
     return run
 
@@ -319,10 +325,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     scanned = settle(scanned.withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.inline("rare")).join(table, "word", "left")
     new = settle(rare.where("n is null").select("word").distinct().select("word", score("word", F.lit(0)).alias("new_log")))
+    log = F.log10("share") + F.coalesce("log", "new_log")
     rare = rare.join(new, "word", "left").groupBy("row").agg(
         F.count("n").alias("known2"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(float(base)))).alias("plain2"),
-        F.sum(F.log10(F.col("own") + F.col("share") * F.pow(F.lit(10.0), F.coalesce("log", "new_log")))).alias("log2"),
+        F.sum(F.when(F.col("own") > 0, F.log10(F.col("own") + F.pow(F.lit(10.0), log))).otherwise(log)).alias("log2"),
     )
     end = table.where(F.col("word") == END).first()
     end_n = end["n"] if end else 0

@@ -71,6 +71,16 @@ def test_language_model_counts_and_beats_plain_counts(spark, texts):
     assert held_out["score"].sum() > 1.1 * held_out["base_score"].sum()
 
 
+def test_language_model_charges_long_words_by_length(spark, texts):
+    # Made-up text without white space.
+    pick = random.Random(7)
+    long = ["".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (2000, 8000)]
+    rows = [(10 * i + 1, t) for i, t in enumerate(texts)] + [(10, long[0]), (20, long[1]), (30, f"{long[0]} {long[0]}")]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0).where("held_out").toPandas()
+    short, longer, twice = found.sort_values("doc_id")["score"]
+    assert short < -2000 and 3.5 < longer / short < 4.5 and math.isclose(twice, short, rel_tol=0.01)
+
+
 def test_language_model_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(empty, F.col("doc_id") % 10 == 0).count() == 0
