@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .copies import mark_copies
+from .fill_middle import fill_in_middle, restored
 from .language_model import score_texts
 from .main_text import main_text
 from .near_copies import near_copies
 from .packing import pack_documents
 from .quality import fit_rules, score_quality
+from .repeated_passages import cut_repeats
 from .secrets import KINDS, secret_spans
 from .token_ids import token_digests
 from .top_vectors import top_vectors
@@ -87,3 +89,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     rules = fit_rules(docs, _table(spark, folder, "labels").where(~held_out))
     scored = score_quality(docs, rules)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a text whose middle comes last, with digests of it and of the text read back."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text, name: F.sha2(text, 256).alias(name)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output"), "output_sha256"), digest(restored(F.col("output"), F.col("form")), "restored_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document occurs elsewhere in passages of 400 bytes, and a digest of the rest."""
+    cut = cut_repeats(_table(spark, folder, "documents"), 400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
