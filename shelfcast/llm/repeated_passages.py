@@ -26,9 +26,9 @@ from .lineage import settle
 from .words import mix, text_blocks
 
 #: Different segments of one anchor that a suffix array takes.
-GROUP = 2000
+GROUP = 1000
 #: Segments of one shard, on average.
-SHARD = 4000
+SHARD = 500
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -117,34 +117,44 @@ def _fetch(length: int) -> Callable:
     return run
 
 
+def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs of numbers below 2^32, and for each in that order whether it is new."""
+    bits = max(len(high), int(high.max(initial=0)), int(low.max(initial=0))).bit_length()
+    pairs = (high.astype(np.uint64) << np.uint64(min(bits, 32))) | low.astype(np.uint64)
+    if 3 * bits <= 64:  # the place fits in as well, and plain sorting is much faster
+        pairs = np.sort((pairs << np.uint64(bits)) | np.arange(len(pairs), dtype=np.uint64))
+        order, pairs = (pairs & np.uint64((1 << bits) - 1)).astype(np.int64), pairs >> np.uint64(bits)
+    else:
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs[order]
+    return order, np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]
+
+
 def suffix_ranks(data: np.ndarray, depth: int) -> dict[int, np.ndarray]:
     """Ranks of the 1, 2, 4, ... bytes that begin at each place, in the order of their bytes.
 
     Each level sorts pairs of ranks of the one below, up to at least half of ``depth``.
     """
-    n = len(data)
-    values = np.zeros(n + 8, np.uint64)
-    values[:n] = data
-    ranks, size = {1: values[:n]}, 1
-    while size < 8:
-        values = (values << np.uint64(8 * size)) | np.append(values[size:], np.zeros(size, np.uint64))
-        size *= 2
-        ranks[size] = values[:n]
+    ranks, size = {1: data.astype(np.int64)}, 1
     while 2 * size < depth:
-        last = np.unique(ranks[size], return_inverse=True)[1] if size == 8 else ranks[size]
-        pairs = (last.astype(np.int64) + 1 << 32) | np.append(last[size:] + 1, np.zeros(min(size, n), np.int64))
+        last = ranks[size]
+        order, new = _sorted_pairs(last, np.append(last[size:] + 1, np.zeros(min(size, len(last)), np.int64)))
         size *= 2
-        ranks[size] = np.unique(pairs, return_inverse=True)[1]
+        ranks[size] = np.empty_like(last)
+        ranks[size][order] = np.cumsum(new) - 1
     return ranks
 
 
 def _common(ranks: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` share, as far as the ranks tell."""
-    total, end = np.zeros(len(a), np.int64), len(ranks[1]) - 1
+    """How many bytes the suffixes at ``a`` and ``b`` share, as far as the ranks tell; 0 if it is
+    less than the longest ranked groups hold."""
+    top, end, common = max(ranks), len(ranks[1]) - 1, np.zeros(len(a), np.int64)
+    alike = np.flatnonzero(ranks[top][a] == ranks[top][b])
+    a, b, total = a[alike], b[alike], np.full(len(alike), top)
     for size in sorted(ranks, reverse=True):
-        for _ in range(2 if size == max(ranks) else 1):
-            total += size * (ranks[size][np.minimum(a + total, end)] == ranks[size][np.minimum(b + total, end)])
-    return total
+        total += size * (ranks[size][np.minimum(a + total, end)] == ranks[size][np.minimum(b + total, end)])
+    common[alike] = total
+    return common
 
 
 def _smaller(values: np.ndarray) -> np.ndarray:
@@ -157,13 +167,20 @@ def _smaller(values: np.ndarray) -> np.ndarray:
         near = np.where(ahead, near[near], near)
 
 
-def longest_factors(ranks: dict[int, np.ndarray], places: np.ndarray, later: bool = False) -> np.ndarray:
+def suffix_order(ranks: dict[int, np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The places in the order of the bytes that begin there, without those whose longest ranked
+    group begins nowhere else."""
+    last = ranks[max(ranks)]
+    order = _sorted_pairs(last[places], last[np.minimum(places + max(ranks), len(last) - 1)])[0]
+    same = np.diff(last[places[order]]) == 0
+    return order[np.append(same, False) | np.append(False, same)] if len(order) else order
+
+
+def longest_factors(ranks: dict[int, np.ndarray], places: np.ndarray, order: np.ndarray, later: bool = False) -> np.ndarray:
     """For each of the places, the length of its longest match with an earlier (or later) one.
 
     In suffix order, the best match among earlier places is the nearest smaller place on either side.
     """
-    top = max(ranks)
-    order = np.lexsort((ranks[top][np.minimum(places + top, len(ranks[top]) - 1)], ranks[top][places]))
     line, best = places[order], np.zeros(len(places), np.int64)
     level = -line if later else line
     before, after = _smaller(level), len(line) - 1 - _smaller(level[::-1])[::-1]
@@ -188,9 +205,10 @@ def _match(length: int, keep_first: bool) -> Callable:
         counts = sizes - length + 1
         places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
         ranks = suffix_ranks(data, length)
-        repeated = longest_factors(ranks, places) >= length
+        order = suffix_order(ranks, places)
+        repeated = longest_factors(ranks, places, order) >= length
         if not keep_first:
-            repeated |= longest_factors(ranks, places, later=True) >= length
+            repeated |= longest_factors(ranks, places, order, later=True) >= length
         parts = np.split(repeated, np.cumsum(counts)[:-1])
         return pd.DataFrame({"anchor": pdf["anchor"].to_numpy(), "digest": pdf["digest"].to_numpy(), "spans": [_spans(p) for p in parts]})
 
@@ -261,13 +279,14 @@ def cut_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False, id
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.select("id", F.xxhash64("text").alias("key"), "text")
     segments = rows.mapInArrow(_cut(length), "id long, key long, first int, last int, anchor long, digest long")
-    often = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Joins read stored tables on both sides, so that Spark can split an anchor that very many texts hold.
+    often = settle(segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     shared = settle(segments.join(often, "anchor", "left_semi"))
 
     place = F.struct("id", "key", "first", "last")
-    kinds = shared.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(place).alias("lead"))
-    kinds = settle(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor"))
-    differ = kinds.where("kinds > 1")
+    kinds = settle(shared.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(place).alias("lead")))
+    several = settle(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
+    differ = settle(kinds.join(several, "anchor"))
     shards = max(1, differ.count() // SHARD)
     shard = F.when(F.col("kinds") <= GROUP, F.pmod("anchor", F.lit(shards))).otherwise(-1)
     wanted = differ.select("lead.*", "anchor", "digest", shard.cast("long").alias("shard"))
@@ -282,10 +301,14 @@ def cut_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False, id
     if not differ.where(F.col("kinds") > GROUP).isEmpty():
         spans = spans.union(_count(bytes_.where("shard < 0"), length, keep_first))
 
-    found = shared.join(kinds.drop("kinds").join(spans, ["anchor", "digest"], "left"), ["anchor", "digest"])
-    all_of_it = F.array(F.struct("first", "last"))
-    some = F.transform("spans", lambda s: F.struct((s["first"] + F.col("first")).alias("first"), (s["last"] + F.col("first")).alias("last")))
-    found = found.withColumn("spans", F.when(place == F.col("lead"), some).otherwise(all_of_it) if keep_first else F.when(F.col("n") > 1, all_of_it).otherwise(some))
-    found = found.where(F.size("spans") > 0).groupBy("id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # Equal segments are repeated as a whole; of the others, and of the first of equal ones, some passages.
+    copies = shared.join(kinds.where("n > 1").select("anchor", "digest", "lead"), ["anchor", "digest"])
+    if keep_first:
+        copies = copies.where(place != F.col("lead"))
+    some = differ if keep_first else differ.where("n = 1")
+    moved = lambda s: F.struct((s["first"] + F.col("lead.first")).alias("first"), (s["last"] + F.col("lead.first")).alias("last"))
+    some = some.join(spans, ["anchor", "digest"]).select("lead.id", "lead.key", F.transform("spans", moved).alias("spans"))
+    found = copies.select("id", "key", F.array(F.struct("first", "last")).alias("spans")).union(some.where(F.size("spans") > 0))
+    found = found.groupBy("id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     out = with_texts(found, "left").select("id", "text", "spans")
     return out.mapInArrow(_cut_out(length), "id long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("id", id_col)
