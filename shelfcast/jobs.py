@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import stored
 from .config import DEFAULT_CONFIG, Config
 from .functions.dates import parse_as_of
 from .operators import approx as apx
@@ -459,4 +460,4 @@ def stream_item_catalog(spark: SparkSession, folder: str, target: str | None = N
     t = _target(spark, folder, target, "stream_item_catalog").root
     catalog = Inputs(spark, folder).items
     sl.maintain_item_catalog(spark, folder, catalog, t)
-    return files.read_stored(spark, f"{t}/tables", "item_master") if files.count_rows(spark, f"{t}/tables/item_master.parquet") else catalog
+    return files.read_stored(spark, f"{t}/tables", "item_master") if stored.rows(spark, f"{t}/tables/item_master.parquet") else catalog

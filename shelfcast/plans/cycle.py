@@ -23,7 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import __version__
+from .. import __version__, stored
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.dates import parse_as_of
 from ..functions.exprs import doc_key
@@ -98,18 +98,18 @@ def refresh_items(spark: SparkSession, item_pages: DataFrame, target: Target) ->
     """
     items = scanned_items(item_pages)
     report = files.load_table(items, target.tables, "item_master")
-    stored = files.read_stored(spark, target.tables, "item_master")
-    files.export_csv(stored, f"{target.exports}/item_list")
-    return stored, report
+    table = files.read_stored(spark, target.tables, "item_master")
+    files.export_csv(table, f"{target.exports}/item_list")
+    return table, report
 
 
 def refresh_bins(spark: SparkSession, bin_pages: DataFrame, target: Target) -> tuple[DataFrame, files.LoadReport]:
     """Replace the stock bins with the latest complete run of every group."""
     bins = scanned_bins(bin_pages)
     report = files.load_table(bins, target.tables, "bins")
-    stored = files.read_stored(spark, target.tables, "bins")
-    files.export_csv(stored, f"{target.exports}/bins")
-    return stored, report
+    table = files.read_stored(spark, target.tables, "bins")
+    files.export_csv(table, f"{target.exports}/bins")
+    return table, report
 
 
 def refresh_stock(
@@ -134,10 +134,10 @@ def import_sales(
         raise NoAcceptedFilesError("no exported sales file was accepted; the sales table is unchanged")
     lines = sx.typed_lines(export, verdicts)
     report = files.load_table(lines, target.tables, "invoice_lines", mode)
-    stored = files.read_stored(spark, target.tables, "invoice_lines")
+    table = files.read_stored(spark, target.tables, "invoice_lines")
     # The cleaned CSV holds this import's lines, not the whole table.
-    files.export_csv(stored if mode == "overwrite" else lines, f"{target.exports}/sales_clean")
-    return stored, report
+    files.export_csv(table if mode == "overwrite" else lines, f"{target.exports}/sales_clean")
+    return table, report
 
 
 FULL_CYCLE_OUTPUTS = (
@@ -188,40 +188,38 @@ def full_cycle(
         if on_output is not None:
             on_output(name, n)
 
-    def finished(*paths: str) -> bool:
-        """Outputs already written whole by an attempt of this same run."""
-        return run is not None and all(files.has_run_tag(spark, p, run) for p in paths)
+    def loaded(folder: str, name: str) -> bool:
+        """The table was already written by an attempt of this same run."""
+        now = stored.current(spark, files.table_location(folder, name)) if run is not None else None
+        return now is not None and now.is_from("full_cycle", run)
 
-    def tag(*paths: str) -> None:
-        if run is not None:
-            for p in paths:
-                files.write_run_tag(spark, p, run)
+    def rows(name: str) -> int:
+        return stored.rows(spark, files.table_location(target.tables, name))
 
     def load(folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        path = files.table_location(folder, name)
-        if not finished(path):
-            files.load_table(make(), folder, name)
-            tag(path)
+        if not loaded(folder, name):
+            files.load_table(make(), folder, name, step=("full_cycle", run) if run else None)
         return files.read_stored(spark, folder, name)
 
     # Validate both page tables before anything is replaced.
-    reloaded = finished(files.table_location(target.tables, "item_master"), files.table_location(target.tables, "bins"))
+    reloaded = loaded(target.tables, "item_master") and loaded(target.tables, "bins")
     if not reloaded:
         items_new = scanned_items(source.item_pages)
         bins_new = scanned_bins(source.bin_pages)
     items = load(target.tables, "item_master", lambda: items_new)
-    done("item_master", items.count())
+    done("item_master", rows("item_master"))
     bins = load(target.tables, "bins", lambda: bins_new)
-    done("bins", bins.count())
+    done("bins", rows("bins"))
 
     def write(name: str, make: Callable[[], DataFrame], order) -> DataFrame:
         csv_path = files.dated_path(target.reports, name, as_of)
-        stored = load(target.tables, name, make)
-        if not finished(csv_path):
-            files.export_dated_csv(stored, target.reports, name, as_of, order)
-            tag(csv_path)
-        done(name, stored.count())
-        return stored
+        table = load(target.tables, name, make)
+        if run is None or not files.has_run_tag(spark, csv_path, run):
+            files.export_dated_csv(table, target.reports, name, as_of, order)
+            if run is not None:
+                files.write_run_tag(spark, csv_path, run)
+        done(name, rows(name))
+        return table
 
     by_code = [F.col("item_code")]
     details = write("item_details", lambda: inv.item_details(items, bins), by_code)
@@ -241,10 +239,10 @@ def full_cycle(
         ("purchase_plan_publish", lambda: rep.purchase_plan(fc, position, details, cfg), by_code),
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        stored = {name: pool.submit(write, name, make, order) for name, make, order in reports}
-        plan = stored["purchase_plan_publish"].result()
+        written = {name: pool.submit(write, name, make, order) for name, make, order in reports}
+        plan = written["purchase_plan_publish"].result()
         brands = write("brand_rollup", lambda: rep.brand_rollup(plan, cfg), [F.col("rank_by_value")])
-        for future in stored.values():
+        for future in written.values():
             future.result()
 
     if publish:

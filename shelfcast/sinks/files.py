@@ -1,8 +1,9 @@
 """Writing results: table loads, CSV reports, keyed snapshots and the marker.
 
 Everything is written with Spark's file committer into folders under a root
-the caller names (shared storage on a cluster).  A rerun overwrites the same
-folder, so an interrupted write is repaired by running again, never appended to.
+the caller names (shared storage on a cluster).  Tables are switched as a whole
+(``shelfcast.stored``); a rerun overwrites the folders of reports and snapshots,
+so an interrupted write is repaired by running again, never appended to.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ import re
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import stored
+
 WORK_DIR_KEY = "shelfcast.work.dir"
 log = logging.getLogger("shelfcast")
 
@@ -99,34 +101,10 @@ def input_fingerprint(spark: SparkSession, frames: list[DataFrame], extra: str)
     return hashlib.sha1("\n".join([extra, *entries]).encode("utf-8")).hexdigest()
 
 
-def move_parts(spark: SparkSession, source: str, table: str) -> None:
-    """Move the part files of a finished write into a table folder, beside its files."""
-    fs, src = _fs_path(spark, source)
-    _, dst = _fs_path(spark, table)
-    fs.mkdirs(dst)
-    for part in fs.listStatus(src):
-        name = part.getPath().getName()
-        if name.startswith("part-") and not fs.rename(part.getPath(), _fs_path(spark, f"{table}/{name}")[1]):
-            raise OSError(f"could not move {name} to {table}")
-
-
 def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def count_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a stored table; a table that does not exist yet, or whose folder
-    holds only what an interrupted write left, counts 0."""
-    if not path_exists(spark, path):
-        return 0
-    try:
-        return spark.read.parquet(path).count()
-    except AnalysisException as e:
-        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return 0
-        raise
-
-
 @dataclass(frozen=True)
 class LoadReport:
     table: str
@@ -134,36 +112,20 @@ class LoadReport:
     rows_loaded: int
 
 
-def load_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> LoadReport:
-    """Store ``df`` as table ``name``: ``overwrite`` replaces it, ``append``
-    adds to it, ``errorifexists`` fails when it exists.  Reports the rows held
-    before and the rows written.
+def load_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite", step: tuple[str, str] | None = None) -> LoadReport:
+    """Store ``df`` as table ``name``: ``overwrite`` replaces it, ``append`` adds to it,
+    ``errorifexists`` fails when it exists.  Reports the rows held before and the rows written.
 
-    A replacement is first written in full beside the table and then copied over
-    it, so a failing job leaves the old table readable, and a frame may read the
-    table it replaces.  If a copy was interrupted, the next load starts by
-    finishing it.
+    Readers see the old or the new table, never a mix, and a load that stops leaves the old one
+    (see ``shelfcast.stored``, also for ``step``).  ``df`` may read the table it replaces.
     """
-    spark = df.sparkSession
-    path, staged = table_location(folder, name), table_location(f"{folder.rstrip('/')}/_staged", name)
-    if committed(spark, staged) and not count_rows(spark, path):
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    before = count_rows(spark, path)
-    if mode == "overwrite" and before:
-        df.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-        fs, made = _fs_path(spark, staged)
-        fs.delete(made, True)
-    else:
-        df.write.mode(mode).parquet(path)
-    after = count_rows(spark, path)
-    report = LoadReport(name, before, after - before if mode == "append" else after)
+    report = LoadReport(name, *stored.load(df, table_location(folder, name), mode, step))
     log.info("loaded %s (%s): %d rows before, %d rows loaded", name, mode, report.rows_before, report.rows_loaded)
     return report
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(folder, name))
+    return stored.read(spark, table_location(folder, name))
 
 
 def export_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> None:

@@ -1,7 +1,7 @@
 """Stored tables: names, schemas and a reader that conforms them.
 
-Every table lives at ``<folder>/<name>.parquet`` (a file or a folder of
-part files, as Spark writes it).  Reading is lazy: the reports select the few
+Every table lives at ``<folder>/<name>.parquet``: a file, a folder of part
+files as Spark writes it, or a table that ``shelfcast.stored`` keeps.  Reading is lazy: the reports select the few
 columns they need, and Catalyst prunes the rest at the Parquet scan.
 """
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from .. import stored
+
 ITEMS_SCHEMA = "item_code STRING, item_name STRING, brand STRING"
 BINS_SCHEMA = (
     "item_code STRING, warehouse STRING, actual_qty DOUBLE, reserved_qty DOUBLE, "
@@ -79,8 +81,8 @@ def read_table(spark: SparkSession, folder: str, logical: str) -> DataFrame:
     schema = schema_of(logical)
     if logical in ("item_pages", "bin_pages"):
         # Keep the stored timestamp type; only order and name the columns.
-        return spark.read.parquet(table_path(folder, logical)).select(*schema.fieldNames())
-    return conform(spark.read.parquet(table_path(folder, logical)), schema)
+        return stored.read(spark, table_path(folder, logical)).select(*schema.fieldNames())
+    return conform(stored.read(spark, table_path(folder, logical)), schema)
 
 
 class Inputs:

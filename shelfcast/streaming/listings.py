@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import stored
 from ..config import DEFAULT_CONFIG, Config
 from ..operators.changes import one_record_per_code
 from ..operators.inventory import stock_position
@@ -43,7 +44,7 @@ def maintain_stock_position(
     spark: SparkSession, source_folder: str, rules: DataFrame, target: str, cfg: Config = DEFAULT_CONFIG,
     available_now: bool = True, max_files_per_trigger=None,
 ):
-    """Keep ``<target>/_state/bins`` (partitioned by item group) on each group's
+    """Keep ``<target>/_state/bins`` (kept by item group) on each group's
     latest complete run; the position is computed over it.
 
     Each run also stores one row that is not ``listed``, so that an empty run
@@ -59,7 +60,7 @@ def maintain_stock_position(
         latest = pg.ranked_complete_runs(pg.page_runs(parsed)).where(F.col("run_rank") == 1).checkpoint()
         records = pg.run_records(parsed, latest).withColumn("listed", F.lit(True))
         records = records.unionByName(latest.select(*pg.RUN_KEYS, F.lit(False).alias("listed")), allowMissingColumns=True)
-        records.write.mode("overwrite").options(**DYNAMIC).partitionBy("item_group").parquet(bins_path)
+        stored.load(records, bins_path, by="item_group")
 
     stream = stream_table(spark, source_folder, "bin_pages", max_files_per_trigger)
     return run_batches(stream, handle, f"{target}/_checkpoints/bin_pages", available_now, "bin_pages")
@@ -68,8 +69,8 @@ def maintain_stock_position(
 def streamed_stock_position(spark: SparkSession, target: str, rules: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The stock position over every group's current run; no rows before a run is complete."""
     path = f"{target}/_state/bins"
-    if files.count_rows(spark, path):
-        bins = conform(spark.read.parquet(path).where("listed"), schema_of("bins"))
+    if stored.rows(spark, path):
+        bins = conform(stored.read(spark, path).where("listed"), schema_of("bins"))
     else:
         bins = spark.createDataFrame([], schema_of("bins"))
     return stock_position(bins, rules, cfg)
@@ -97,9 +98,7 @@ def maintain_item_catalog(
         latest = per_run.groupBy("item_group", "item_code").agg(
             F.max_by(F.struct("item_name", "brand", "last_fetched_at", "fetch_id"), F.struct("last_fetched_at", "fetch_id")).alias("_r")
         )
-        latest.select("item_group", "item_code", "_r.*").write.mode("overwrite").options(**DYNAMIC).partitionBy(
-            "item_group"
-        ).parquet(applied_path)
+        stored.load(latest.select("item_group", "item_code", "_r.*"), applied_path, by="item_group")
         files.load_table(streamed_item_catalog(spark, target, catalog), f"{target}/tables", "item_master")
 
     stream = stream_table(spark, source_folder, "item_pages", max_files_per_trigger)
@@ -109,9 +108,9 @@ def maintain_item_catalog(
 def streamed_item_catalog(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
     """The catalogue after applying every completed run in fetch order: each
     code takes its record from the latest run listing it, else keeps its row."""
-    if not files.count_rows(spark, f"{target}/_state/applied"):
+    if not stored.rows(spark, f"{target}/_state/applied"):
         return catalog.select("item_code", "item_name", "brand")
-    applied = spark.read.parquet(f"{target}/_state/applied")
+    applied = stored.read(spark, f"{target}/_state/applied")
     latest = applied.groupBy("item_code").agg(
         F.max_by(F.struct("item_name", "brand"), F.struct("last_fetched_at", "fetch_id")).alias("_r")
     ).select("item_code", F.col("_r.item_name").alias("_new_name"), F.col("_r.brand").alias("_new_brand"), F.lit(True).alias("_listed"))

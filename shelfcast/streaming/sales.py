@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import stored
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.exprs import exact, month_start, unscale
 from ..operators.history import region_lines
@@ -25,21 +26,16 @@ from .common import run_batches, schema_columns, stream_table
 def ingest_sales(spark: SparkSession, source_folder: str, target: str, available_now: bool = True, max_files_per_trigger=None):
     """Append lines of accepted export files to ``<target>/tables/invoice_lines.parquet``.
 
-    A batch's lines are written once to ``<target>/_state/accepted``, then its
-    files move into the table one by one.  A replay moves only what is still
-    there, so no line is lost or repeated and earlier lines of the table stay.
+    A batch's lines enter the table in one step that the table remembers, so a replayed
+    batch adds nothing, no line is lost and earlier lines of the table stay.
     Rejected files go whole to ``<target>/quarantine/sales_files`` with the reason.
     Returns the streaming query (finished when ``available_now``).
     """
-    table = f"{target}/tables/invoice_lines.parquet"
     quarantine = f"{target}/quarantine/sales_files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         verdicts = sx.validate_files(batch).cache()
-        staged = f"{target}/_state/accepted/{batch_id}"
-        if not files.committed(spark, staged):
-            sx.typed_lines(batch, verdicts).write.mode("overwrite").parquet(staged)
-        files.move_parts(spark, staged, table)
+        files.load_table(sx.typed_lines(batch, verdicts), f"{target}/tables", "invoice_lines", "append", ("sales_ingest", str(batch_id)))
         rejected = sx.rejected_files(verdicts).withColumn("batch_id", F.lit(batch_id))
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine)
         verdicts.unpersist()
@@ -52,9 +48,9 @@ def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
     """The sales table written by ``ingest_sales``, in the sales table's columns
     (empty until a file has been accepted)."""
     path = f"{target}/tables/invoice_lines.parquet"
-    if not files.path_exists(spark, path):
+    if not stored.exists(spark, path):
         return spark.createDataFrame([], schema_of("sales"))
-    return spark.read.parquet(path).select(*schema_columns("sales"))
+    return stored.read(spark, path).select(*schema_columns("sales"))
 
 
 KEYS = ("item_code", "region", "channel", "month")
@@ -81,70 +77,44 @@ def maintain_monthly_sales(
     """Keep ``<target>/tables/monthly_sales.parquet`` equal to the monthly
     history of every line streamed so far.
 
-    State is one folder per month: exact sums per key tagged with the last
-    batch applied to the month, and the distinct (key, invoice) pairs.  A
-    batch rewrites only the months it touches; pairs are a set union (a replay
-    adds nothing) and sums skip months whose tag shows the batch was applied,
-    so the state does not grow with the number of batches.
+    State is kept by month: exact sums per key, and the distinct (key, invoice) pairs.  A batch
+    rewrites only the months it touches, each table in one step that it remembers.  Wherever a
+    batch stops, its replay finds the sums either without or with its lines; pairs are a set, to
+    which a replay adds nothing.  The state does not grow with the number of batches.
     """
-    sums_path, pairs_path = f"{target}/_state/sums", f"{target}/_state/pairs"
-    table = f"{target}/tables/monthly_sales.parquet"
-    dyn = {"partitionOverwriteMode": "dynamic"}
-
-    def stored(path: str, touched) -> DataFrame | None:
-        # Partition-overwrite writes leave no success file at the root; the
-        # folder exists once the first batch has committed.
-        return spark.read.parquet(path).where(touched) if files.path_exists(spark, path) else None
+    pairs_path, sums_path = f"{target}/_state/pairs", f"{target}/_state/sums"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = _keyed_lines(batch, channel_map, cfg).cache()
         months = [r["month"] for r in keyed.select("month").distinct().collect()]
-        if not months:
-            keyed.unpersist()
-            return
-        touched = F.col("month").isin(*months)
-        old_sums = stored(sums_path, touched)
-        applied = {} if old_sums is None else {
-            r["month"]: r["b"] for r in old_sums.groupBy("month").agg(F.max("applied_batch").alias("b")).collect()
-        }
-        todo = [m for m in months if applied.get(m, -1) < batch_id]
-        if todo:
-            pending = F.col("month").isin(*todo)
-            lines = keyed.where(pending)
-            # Pairs first: a set union, safe to repeat if a later step fails.
-            pairs = lines.select(*KEYS, "invoice")
-            old_pairs = stored(pairs_path, pending)
-            if old_pairs is not None:
-                pairs = old_pairs.select(*KEYS, "invoice").unionByName(pairs)
-            pairs.distinct().checkpoint().write.mode("overwrite").options(**dyn).partitionBy("month").parquet(pairs_path)
-            sums = lines.groupBy(*KEYS).agg(
-                F.sum(exact("stock_qty")).alias("units"),
-                F.sum(exact("amount")).alias("net_amount"),
-                F.count(F.lit(1)).alias("line_count"),
+        if months:
+            step, touched = ("monthly_sales", str(batch_id)), F.col("month").isin(*months)
+
+            def with_stored(new: DataFrame, path: str) -> DataFrame:
+                return stored.read(spark, path).where(touched).select(*new.columns).unionByName(new) if stored.exists(spark, path) else new
+
+            stored.load(with_stored(keyed.select(*KEYS, "invoice"), pairs_path).distinct(), pairs_path, step=step, by="month")
+            sums = keyed.select(*KEYS, exact("stock_qty").alias("units"), exact("amount").alias("net_amount"), F.lit(1).cast("long").alias("line_count"))
+            totals = [F.sum(c).alias(c) for c in ("units", "net_amount", "line_count")]
+            sums = with_stored(sums.groupBy(*KEYS).agg(*totals), sums_path).groupBy(*KEYS).agg(*totals)
+            stored.load(sums, sums_path, step=step, by="month")
+            # The published table is rebuilt for every touched month from the state.
+            invoices = stored.read(spark, pairs_path).where(touched).groupBy(*KEYS).agg(F.count("invoice").alias("invoice_count"))
+            rows = stored.read(spark, sums_path).where(touched).join(invoices, list(KEYS), "left").select(
+                *KEYS,
+                unscale(F.col("units")).alias("units"),
+                unscale(F.col("net_amount")).alias("net_amount"),
+                "line_count",
+                F.coalesce(F.col("invoice_count"), F.lit(0)).alias("invoice_count"),
             )
-            if old_sums is not None:
-                sums = old_sums.where(pending).select(*KEYS, "units", "net_amount", "line_count").unionByName(sums)
-            merged = sums.groupBy(*KEYS).agg(
-                F.sum("units").alias("units"), F.sum("net_amount").alias("net_amount"), F.sum("line_count").alias("line_count")
-            ).withColumn("applied_batch", F.lit(batch_id))
-            merged.checkpoint().write.mode("overwrite").options(**dyn).partitionBy("month").parquet(sums_path)
+            stored.load(rows, f"{target}/tables/monthly_sales.parquet", step=step, by="month")
         keyed.unpersist()
-        # The published table is rebuilt for every touched month from the state.
-        invoices = spark.read.parquet(pairs_path).where(touched).groupBy(*KEYS).agg(F.count("invoice").alias("invoice_count"))
-        rows = spark.read.parquet(sums_path).where(touched).join(invoices, list(KEYS), "left").select(
-            *KEYS,
-            unscale(F.col("units")).alias("units"),
-            unscale(F.col("net_amount")).alias("net_amount"),
-            "line_count",
-            F.coalesce(F.col("invoice_count"), F.lit(0)).alias("invoice_count"),
-        )
-        rows.write.mode("overwrite").options(**dyn).partitionBy("month").parquet(table)
 
     stream = stream_table(spark, source_folder, "sales", max_files_per_trigger)
     return run_batches(stream, handle, f"{target}/_checkpoints/monthly_sales", available_now, "monthly_sales")
 
 
 def monthly_sales_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/tables/monthly_sales.parquet").select(
+    return stored.read(spark, f"{target}/tables/monthly_sales.parquet").select(
         "item_code", "region", "channel", "month", "units", "net_amount", "line_count", "invoice_count"
     )

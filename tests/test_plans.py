@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from shelfcast import jobs
+from shelfcast import jobs, stored
 from shelfcast.plans import cycle
 from shelfcast.sinks import files
 from shelfcast.sources.tables import Inputs
@@ -27,11 +27,11 @@ def test_load_table_modes(spark, scratch_dir):
     assert (again.rows_before, again.rows_loaded) == (2, 2)
     with pytest.raises(Exception):
         files.load_table(df, scratch_dir, "t", "errorifexists")
-    assert files.count_rows(spark, files.table_location(scratch_dir, "t")) == 4
-    # A frame that reads the table it replaces is checkpointed before the overwrite.
-    stored = files.read_stored(spark, scratch_dir, "t")
-    files.load_table(stored.where("x = 1"), scratch_dir, "t")
-    assert files.count_rows(spark, files.table_location(scratch_dir, "t")) == 2
+    before = files.read_stored(spark, scratch_dir, "t")
+    assert before.count() == stored.rows(spark, files.table_location(scratch_dir, "t")) == 4
+    # A frame may read the table it replaces, and frames read before stay readable.
+    files.load_table(before.where("x = 1"), scratch_dir, "t")
+    assert files.read_stored(spark, scratch_dir, "t").count() == 2 and before.count() == 4
 
 
 def test_full_cycle_outputs(spark, scratch_dir):
@@ -83,13 +83,13 @@ def test_restart_after_stop_matches_one_run(spark, scratch_dir):
 
 def test_rerun_reuses_only_outputs_of_the_same_run(spark, scratch_dir):
     folder = data_dir("sf0.01")
-    success = os.path.join(scratch_dir, "_work", "region_forecast.parquet", "_SUCCESS")
+    forecast = os.path.join(scratch_dir, "_work", "region_forecast.parquet")
     first = _rows(jobs.full_cycle(spark, folder, target=scratch_dir))
-    stamp = os.path.getmtime(success)
+    state = stored.current(spark, forecast)
     assert _rows(jobs.full_cycle(spark, folder, target=scratch_dir)) == first
-    assert os.path.getmtime(success) == stamp
+    assert stored.current(spark, forecast) == state
     later = _rows(jobs.full_cycle(spark, folder, target=scratch_dir, as_of="2026-11-30 12:00:00"))
-    assert os.path.getmtime(success) != stamp and later != first
+    assert stored.current(spark, forecast).number > state.number and later != first
 
 
 def test_sales_import_and_upsert(spark, scratch_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import jobs
 from shelfcast.operators import history
+from shelfcast.sinks import files
 from shelfcast.sources import sales_export as sx
 from shelfcast.sources.tables import Inputs
 from shelfcast.streaming import listings, sales
@@ -138,5 +139,4 @@ def test_catalog_stream_writes_the_catalogue(spark, scratch_dir):
     pages = [_page(2, "1", 0, 2, ["B", "C"]), _page(2, "1", 500, 2, [])]
     spark.createDataFrame(pages, PAGE).coalesce(1).write.mode("append").parquet(f"{source}/item_pages.parquet")
     jobs.stream_item_catalog(spark, source, target)
-    stored = spark.read.parquet(f"{target}/tables/item_master.parquet")
-    assert _rows(stored) == [("A", "a", "Old"), ("B", "B", "New"), ("C", "C", "New")]
+    assert _rows(files.read_stored(spark, f"{target}/tables", "item_master")) == [("A", "a", "Old"), ("B", "B", "New"), ("C", "C", "New")]
