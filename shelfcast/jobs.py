@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from . import stored
 from .config import DEFAULT_CONFIG, Config
-from .functions.dates import parse_as_of
+from .functions.dates import minus_months, parse_as_of
 from .operators import approx as apx
 from .operators import audits as aud
 from .operators import backtest as bt
+from .operators import by_region as reg
 from .operators import changes as chg
 from .operators import forecast as fcst
 from .operators import history as hist
 from .operators import inventory as inv
+from .operators import method_choice, orders
 from .operators import reports as rep
 from .plans import cycle
 from .sinks import files
@@ -101,6 +103,24 @@ def reorder_point_report(spark: SparkSession, folder: str, as_of=None, target: s
     return _dated(rows, out, "reorder_point_report", as_of, [F.col("item_code")])
 
 
+def reorder_point_by_region(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Reorder points of every region in the channel map, by sales channel."""
+    i = Inputs(spark, folder)
+    rows = reg.reorder_point_by_region(i.sales, i.channel_map, as_of, cfg)
+    order = [F.col(c) for c in ("item_code", "region", "channel")]
+    return _dated(rows, _target(spark, folder, target, "reorder_point_by_region"), "reorder_point_by_region", as_of, order)
+
+
+def demand_report_by_region(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Demand in every region of the channel map, with a dated CSV for each."""
+    i, out = Inputs(spark, folder), _target(spark, folder, target, "demand_report_by_region")
+    rows = reg.demand_report_by_region(i.sales, i.channel_map, i.bins, i.warehouse_rules, inv.item_details(i.items, i.bins), as_of, cfg).checkpoint()
+    order = [F.col("brand_code").asc_nulls_first(), F.col(f"demand_{cfg.sort_horizon}m").desc_nulls_last(), F.col("item_code")]
+    for region in reg.region_names(i.channel_map):
+        files.export_dated_csv(rows.where(F.col("region") == region), f"{out.reports}/demand_report_by_region", f"region={region}", parse_as_of(as_of), order)
+    return rows
+
+
 def demand_report_uae(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     out = _target(spark, folder, target, "demand_report_uae")
     rows = rep.demand_report(*_core(spark, folder, as_of, cfg).parts(), "uae", cfg)
@@ -129,6 +149,41 @@ def purchase_plan(spark: SparkSession, folder: str, as_of=None, cfg: Config = DE
     return _core(spark, folder, as_of, cfg).plan()
 
 
+def open_order_plan(
+    spark: SparkSession, folder: str, as_of=None, purchase_orders: DataFrame | None = None, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """The purchase plan net of ``purchase_orders`` (item_code, region, units), or of last month's plan."""
+    core = _core(spark, folder, as_of, cfg)
+    return orders.open_order_plan(core.inputs.sales, core.inputs.channel_map, core.position, core.details, as_of, purchase_orders, cfg)
+
+
+def publish_changes(
+    spark: SparkSession, folder: str, as_of=None, previous_as_of=None, published: DataFrame | None = None, published_brands: DataFrame | None = None,
+    target: str | None = None, cfg: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Write only the SKU and brand documents that differ from the ``published`` ones, then the
+    marker; returns the SKU changes.
+
+    A collection that isn't given is taken to be the one that ``previous_as_of`` would have
+    published, by default a month earlier.
+    """
+    now = parse_as_of(as_of)
+    out = _target(spark, folder, target, "publish_changes")
+    new = _core(spark, folder, now, cfg).plan().checkpoint()
+    old = None
+    if published is None or published_brands is None:
+        old = _core(spark, folder, previous_as_of or minus_months(now, 1), cfg).plan().checkpoint()
+    pairs = {
+        "skus": (rep.sku_snapshot(old, cfg) if published is None else published, rep.sku_snapshot(new, cfg)),
+        "brands": (cycle.brand_documents(rep.brand_rollup(old, cfg)) if published_brands is None else published_brands, cycle.brand_documents(rep.brand_rollup(new, cfg))),
+    }
+    changes = {name: chg.collection_changes(*pair, "doc_key").checkpoint() for name, pair in pairs.items()}
+    for name, rows in changes.items():
+        files.publish_changes(rows, f"{out.snapshots}/{name}_changes", now)
+    files.publish_marker(spark, f"{out.snapshots}/_meta", datetime.now(), list(changes))
+    return changes["skus"]
+
+
 def sku_snapshot(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Replace the SKU collection with the plan's documents; returns them."""
     out = _target(spark, folder, target, "sku_snapshot")
@@ -245,6 +300,18 @@ def sales_import(spark: SparkSession, folder: str, target: str | None = None) ->
     return sales
 
 
+def sales_import_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``sales_import`` would add, drop or change in the stored sales, invoice by invoice.
+
+    No rows if no exported file is acceptable, because then an import changes nothing.
+    """
+    i = Inputs(spark, folder)
+    verdicts = sx.validate_files(i.sales_export).checkpoint()
+    new = sx.typed_lines(i.sales_export, verdicts).checkpoint()
+    changes = chg.sales_import_changes(i.sales, new)
+    return changes.limit(0) if verdicts.where("status = 'ok'").isEmpty() else changes
+
+
 def purchase_plan_publish(spark: SparkSession, folder: str, as_of=None, publish: bool = False, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The purchase plan, written with its brand roll-up as dated CSVs; with ``publish``
     it also replaces the SKU and brand snapshots and writes the marker after each."""
@@ -426,6 +493,12 @@ def seasonal_forecast(spark: SparkSession, folder: str, as_of=None, cfg: Config
     return bt.seasonal_forecast(i.sales, i.channel_map, as_of, cfg=cfg)
 
 
+def forecast_method_choice(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Which of four forecasts suited each item and region best over the past year."""
+    i = Inputs(spark, folder)
+    return method_choice.forecast_method_choice(i.sales, i.channel_map, as_of, cfg=cfg)
+
+
 def forecast_trend_gap(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return bt.forecast_trend_gap(_core(spark, folder, as_of, cfg).forecast, cfg)
 

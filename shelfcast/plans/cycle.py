@@ -276,9 +276,15 @@ def publish_skus(skus: DataFrame, target: Target) -> None:
     files.publish_snapshot(skus, f"{target.snapshots}/skus", "doc_key")
 
 
+def brand_documents(brands: DataFrame) -> DataFrame:
+    """One document per brand key; of codes that share one, the greatest wins."""
+    fields = F.struct(*brands.columns)
+    return brands.groupBy(doc_key("brand_code").alias("doc_key")).agg(F.max_by(fields, "brand_code").alias("_b")).select("doc_key", "_b.*")
+
+
 def publish_brands(brands: DataFrame, target: Target) -> None:
     """Replace the brand collection."""
-    files.publish_snapshot(brands.withColumn("doc_key", doc_key("brand_code")), f"{target.snapshots}/brands", "doc_key", order="brand_code")
+    files.publish_snapshot(brand_documents(brands), f"{target.snapshots}/brands", "doc_key")
 
 
 def publish_plan(spark: SparkSession, plan: DataFrame, brands: DataFrame, target: Target, at: datetime, cfg: Config) -> None:

@@ -163,6 +163,14 @@ def publish_snapshot(df: DataFrame, path: str, key: str, order: Column | str | N
     return docs.sparkSession.read.json(path).count() if committed(docs.sparkSession, path) else 0
 
 
+def publish_changes(changes: DataFrame, path: str, run_date: datetime) -> None:
+    """Write the changed documents of a collection as JSON, one folder per run; a rerun replaces it.
+
+    A store applies them by writing the ``new`` and ``changed`` documents and removing ``deleted`` keys.
+    """
+    changes.write.mode("overwrite").json(f"{path}/run={run_date:%Y-%m-%dT%H%M%S}")
+
+
 def publish_marker(spark: SparkSession, path: str, at: datetime, collections: list[str]) -> None:
     """Record the refresh time; written after every snapshot of the run is complete."""
     row = {"last_updated": at.isoformat(timespec="seconds"), "collections": collections}
