@@ -300,6 +300,15 @@ def sales_import(spark: SparkSession, folder: str, target: str | None = None) ->
     return sales
 
 
+def sales_folder_import(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Replace the stored sales table with the records of accepted CSV files in ``folder``.
+
+    ``target`` also gets the list of rejected files.  Returns the table, with each record's file name.
+    """
+    sales, _ = cycle.import_sales(spark, sx.read_folder(spark, folder), cycle.Target(target), keep=("file_name",))
+    return sales
+
+
 def sales_import_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What ``sales_import`` would add, drop or change in the stored sales, invoice by invoice.
 

@@ -123,16 +123,16 @@ def refresh_stock(
 
 
 def import_sales(
-    spark: SparkSession, export: DataFrame, target: Target, mode: str = "overwrite"
+    spark: SparkSession, export: DataFrame, target: Target, mode: str = "overwrite", keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, files.LoadReport]:
     """Validate exported files, quarantine rejected ones and load the lines of
     accepted files into the sales table (``overwrite`` replaces it, ``append``
-    adds, ``errorifexists`` refuses an existing table)."""
+    adds, ``errorifexists`` refuses an existing table), after the columns named in ``keep``."""
     verdicts = sx.validate_files(export).checkpoint()
     files.export_csv(sx.rejected_files(verdicts), f"{target.root}/quarantine/sales_files")
     if verdicts.where(F.col("status") == "ok").limit(1).count() == 0:
         raise NoAcceptedFilesError("no exported sales file was accepted; the sales table is unchanged")
-    lines = sx.typed_lines(export, verdicts)
+    lines = sx.typed_lines(export, verdicts, keep=keep)
     report = files.load_table(lines, target.tables, "invoice_lines", mode)
     table = files.read_stored(spark, target.tables, "invoice_lines")
     # The cleaned CSV holds this import's lines, not the whole table.
