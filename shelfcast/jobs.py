@@ -28,7 +28,7 @@ from .operators import inventory as inv
 from .operators import method_choice, orders
 from .operators import reports as rep
 from .plans import cycle
-from .sinks import files
+from .sinks import catalog, files
 from .sources import pages as pg
 from .sources import sales_export as sx
 from .sources.tables import Inputs
@@ -300,6 +300,16 @@ def sales_import(spark: SparkSession, folder: str, target: str | None = None) ->
     return sales
 
 
+def named_table_load(spark: SparkSession, folder: str, database: str = "default") -> DataFrame:
+    """Load catalogue, bins and sales as the named tables ``items``, ``stock`` and ``sales``;
+    returns what they hold on each item."""
+    i = Inputs(spark, folder)
+    catalog.load_named(i.items, "items", database, bucket_by="item_code")
+    catalog.load_named(i.bins, "stock", database, bucket_by="item_code")
+    catalog.load_named(i.sales, "sales", database)
+    return catalog.item_overview(spark, database)
+
+
 def sales_folder_import(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Replace the stored sales table with the records of accepted CSV files in ``folder``.
 

@@ -54,15 +54,15 @@ def monthly_units(daily: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return daily.groupBy("item_code", month_start("posting_date").alias("month")).agg(*aggs)
 
 
-def _origin_windows(origins: list[date], cfg: Config) -> tuple[list[date], Column]:
-    """Window start dates of all origins (sorted), and a literal array of
-    (origin month, fast segment, slow segment): a window of an origin holds
+def _origin_windows(origins: list[date], cfg: Config, more: list[date] | None = None) -> tuple[list[date], Column]:
+    """Window start dates of all origins and the dates in ``more`` (sorted), and a literal
+    array of (origin month, fast segment, slow segment): a window of an origin holds
     exactly the segments numbered at or above its start's segment."""
     starts = {}
     for o in origins:
         as_of = month_end_noon(o.year, o.month)
         starts[o] = (window_start(as_of, cfg.fast_months), window_start(as_of, cfg.slow_months))
-    bounds = sorted({d for pair in starts.values() for d in pair})
+    bounds = sorted({d for pair in starts.values() for d in pair} | set(more or ()))
     entries = [
         F.struct(
             F.lit(o).alias("origin_month"),
@@ -111,31 +111,41 @@ def backtest_pairs(
     sales: DataFrame, channel_map: DataFrame, first: date = date(2025, 12, 1), last: date = date(2026, 11, 1), cfg: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """(origin, region, item, forecast, actual) pairs: the fast monthly rate at
-    each origin month-end against the next month's channel units."""
+    each origin month-end against the next month's channel units.
+
+    Sales are read once.  Window starts and the bounds of the next months cut the timeline into
+    segments; units are summed per item and segment, and a segment's row goes to every origin
+    whose slow window or next month holds it.
+    """
     origins = month_range(first, last)
-    daily = daily_units(posted_since(sales, first, cfg), channel_map, cfg).checkpoint()
-    monthly = monthly_units(daily, cfg)
-    fc = forecasts_at_origins(daily, origins, cfg)
-    per_region = F.array(*[F.struct(F.lit(r).alias("region"), F.col(f"{r}_monthly_forecast").alias("forecast")) for r in cfg.regions])
-    forecasts = fc.select("origin_month", "item_code", F.explode(per_region).alias("_f")).select(
-        "origin_month", "_f.region", "item_code", "_f.forecast"
-    )
-    actual_rows = F.array(
-        *[F.when(F.col(f"_n_{r}") > 0, F.struct(F.lit(r).alias("region"), F.col(f"_ch_{r}").alias("actual"))) for r in cfg.regions]
-    )
-    actuals = (
-        monthly.select(F.add_months("month", -1).alias("origin_month"), "item_code", F.explode(actual_rows).alias("_a"))
-        .where(F.col("_a").isNotNull() & F.col("origin_month").isin(*origins))
-        .select("origin_month", "_a.region", "item_code", unscale(F.col("_a.actual")).alias("actual"))
-    )
-    pairs = forecasts.join(actuals, ["origin_month", "region", "item_code"], "full")
-    return pairs.select(
-        "origin_month",
-        "region",
-        "item_code",
-        F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
-        F.coalesce(F.col("actual"), F.lit(0.0)).alias("actual"),
-    )
+    after = {o: (minus_months(datetime.combine(o, time()), -1).date(), minus_months(datetime.combine(o, time()), -2).date()) for o in origins}
+    ends = [day for pair in after.values() for day in pair]
+    bounds, windows = _origin_windows(origins, cfg, ends)
+    nexts = F.create_map(*[x for o, (a, b) in after.items() for x in (F.lit(o), F.array(F.lit(bounds.index(a) + 1), F.lit(bounds.index(b) + 1)))])
+    segment = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("posting_date")))
+    units = [f"_{kind}_{r}" for r in cfg.regions for kind in ("ch", "n")]
+    segments = daily_units(posted_since(sales, first, cfg), channel_map, cfg).groupBy("item_code", segment.alias("_seg")).agg(*[F.sum(u).alias(u) for u in units])
+    in_next = lambda o: (F.col("_seg") >= nexts[o["origin_month"]][0]) & (F.col("_seg") < nexts[o["origin_month"]][1])
+    fanned = segments.select("*", F.explode(F.filter(windows, lambda o: (F.col("_seg") >= o["_slow_seg"]) | in_next(o))).alias("_o"))
+    fanned = fanned.withColumn("_next", in_next(F.col("_o"))).select("*", "_o.*").drop("_o")
+    zero = F.lit(0).cast(EXACT)
+    aggs = [F.max(F.col("_seg") >= F.col("_slow_seg")).alias("_known")]
+    for r in cfg.regions:
+        aggs += [
+            F.sum(F.when(F.col("_seg") >= F.col("_fast_seg"), F.col(f"_ch_{r}")).otherwise(zero)).alias(f"_fast_{r}"),
+            F.sum(F.when(F.col("_next"), F.col(f"_ch_{r}")).otherwise(zero)).alias(f"_actual_{r}"),
+            F.sum(F.when(F.col("_next"), F.col(f"_n_{r}")).otherwise(zero)).alias(f"_lines_{r}"),
+        ]
+    sides = [
+        F.when(F.col("_known") | (F.col(f"_lines_{r}") > 0), F.struct(
+            F.lit(r).alias("region"),
+            (unscale(F.col(f"_fast_{r}")) / F.lit(float(cfg.fast_months))).alias("forecast"),
+            unscale(F.col(f"_actual_{r}")).alias("actual"),
+        ))
+        for r in cfg.regions
+    ]
+    pairs = fanned.groupBy("origin_month", "item_code").agg(*aggs)
+    return pairs.select("origin_month", "item_code", F.inline(F.array_compact(F.array(*sides)))).select("origin_month", "region", "item_code", "forecast", "actual")
 
 
 def _accuracy(count_name: str) -> list[Column]:

@@ -209,7 +209,8 @@ def abc_classification(
         broadcast_limit=cfg.broadcast_row_limit,
     )
     totals = values.groupBy("region").agg(F.sum(positive).alias("_total"))
-    joined = ranked.join(guarded_broadcast(totals, cfg.broadcast_row_limit), "region")
+    # At most one row per region of the channel map.
+    joined = ranked.join(guarded_broadcast(totals, cfg.broadcast_row_limit, bound=channel_map), "region")
     total = F.col("_total")
     cum_share = F.when(total != 0, F.col("_cum").cast("double") / total.cast("double"))
     prev_share = F.when(total != 0, (F.col("_cum") - positive).cast("double") / total.cast("double"))
