@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A turn is written as <|role|>text<|end|>.
-OPEN, CLOSE, END = "<|", "|>", "<|end|>"
+#: A turn is written as <|role|>text</s>.  No role can form the end mark, and in texts it is escaped.
+OPEN, CLOSE, END = "<|", "|>", "</s>"
 #: Control strings of this and other common chat templates: <|...|>, <s>, </s>, [INST] and [/INST].
 CONTROL = r"(<(?=\||/?s>)|\[(?=/?INST\])|\|(?=>))"
 
@@ -51,7 +51,7 @@ def expand_replies(turns: DataFrame, conv: str = "conv_id", turn: str = "turn",
 
 def read_turns(formatted: Column) -> Column:
     """Formatted text back to an array of (role, text)."""
-    turns = F.filter(F.split(formatted, r"<\|end\|>"), lambda part: part != "")
+    turns = F.filter(F.split(formatted, END), lambda part: part != "")
     cut = lambda part: F.struct(
         unescape(F.substring_index(F.substring(part, len(OPEN) + 1, 2**31 - 1), CLOSE, 1)).alias("role"),
         unescape(F.substring(part, F.locate(CLOSE, part) + len(CLOSE), F.length(part))).alias("text"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -48,6 +49,11 @@ FRAME_NAMES = frozenset(
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted related replies respond "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing on their own: with them, a name made of frame words still names a frame.
+NEUTRAL = frozenset(
+    "area articles bar block bottom box btn button buttons container content count form group holder icon icons inner item items label left link links list module "
+    "panel posts right section signup slot stories strip thread top unit wrap wrapper".split()
+)
 #: Elements that are no frame whatever their names say.
 NEVER_FRAME = frozenset("html body main article".split())
 #: An open element of the first kind ends where one of the others begins.
@@ -59,23 +65,37 @@ WRAPPERS = frozenset("html body form div section table tbody tr td center".split
 
 VARIES = "*"
 
+#: Levels of elements that are told apart.  Deeper ones belong to the deepest of these.
+DEPTH = 200
+#: Children of a template node that are told apart; rarer ones are summed up by tag.
+SLOTS = 64
+
 
 class Node:
-    __slots__ = ("tag", "label", "frame", "named", "parts", "box")
+    __slots__ = ("tag", "label", "frame", "named", "wholly", "parts", "box")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.parts, self.box = tag, [], 0  # texts and nodes in order
         named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)] if attributes else []
-        words = {w for _, v in named for w in re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
+        names = [set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())) - {""} for _, v in named for name in v.split()]
         self.frame = tag in FRAME
-        self.named = tag == "form" or tag not in NEVER_FRAME and bool(words & FRAME_NAMES)
+        self.named = tag == "form" or tag not in NEVER_FRAME and any(words & FRAME_NAMES for words in names)
+        # Inside an article a name must say nothing else: "share-buttons" is frame, "share-price" isn't.
+        self.wholly = self.named and (tag == "form" or any(words & FRAME_NAMES and words <= FRAME_NAMES | NEUTRAL for words in names))
         self.label = tag + "".join(sorted("." + re.sub(r"[\d/>]+", "", v) for k, v in named if k == "class")) + "!" * self.named
 
 
 def parse(page: str) -> Node:
     """The element tree of a page, however badly its tags are nested."""
     root = Node("")
-    open_nodes, done = [root], 0
+    open_nodes, done, held = [root], 0, Counter()
+
+    def close(at: int) -> None:
+        """End the open elements from ``at`` on."""
+        if any(n.tag in BLOCKS for n in open_nodes[max(at, DEPTH) :]):
+            open_nodes[-1].parts.append(Node("p"))  # an empty block parts the text around it
+        held.subtract(n.tag for n in open_nodes[at:])
+        del open_nodes[at:]
     for m in MARKUP.finditer(page):
         if m.start() > done:
             open_nodes[-1].parts.append(page[done : m.start()])
@@ -84,24 +104,29 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if m[2]:
-            at = next((i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag), 0)
-            if at:
-                del open_nodes[at:]
+            if held[tag] > 0:
+                close(next(i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag))
             continue
         if tag in BLOCKS:
             for i in range(len(open_nodes) - 1, 0, -1):
                 if tag in CLOSED_BY.get(open_nodes[i].tag, ()):
-                    del open_nodes[i:]
+                    close(i)
                     break
                 if open_nodes[i].tag in BLOCKS:
                     break
         node = Node(tag, m[4])
         if tag == "main":
             for above in open_nodes:
-                above.named = False
-        open_nodes[-1].parts.append(node)
+                above.named = above.wholly = False
+        if len(open_nodes) < DEPTH or tag in VOID:
+            open_nodes[-1].parts.append(node)
+        else:
+            if tag in BLOCKS:
+                open_nodes[-1].parts.append(Node("p"))
+            node.parts = open_nodes[-1].parts
         if tag not in VOID and not m[4].endswith("/"):
             open_nodes.append(node)
+            held[tag] += 1
     if done < len(page):
         open_nodes[-1].parts.append(page[done:])
     return root
@@ -180,7 +205,22 @@ def template(node: Node) -> list:
 
     walk(node.parts)
     text = " ".join("".join(own).split())
-    return [node.label, 1, digest(text.encode()).hex() if text else "", len(text), kids]
+    return [node.label, 1, digest(text.encode()).hex() if text else "", len(text), sum_up(kids)]
+
+
+def sum_up(kids: list[list]) -> list[list]:
+    """At most SLOTS of the children, those of the most pages, and one more for the rest of each tag."""
+    if len(kids) <= SLOTS:
+        return kids
+    size = lambda node: node[3] + sum(map(size, node[4]))
+    often = set(sorted((k for k, kid in enumerate(kids) if ".*" not in kid[0]), key=lambda k: -kids[k][1])[:SLOTS])
+    rest: dict[str, list] = {}
+    for k, kid in enumerate(kids):
+        if k not in often:
+            label = re.split(r"[.!]", kid[0])[0] + ".*" + "!" * kid[0].endswith("!")
+            slot = rest.setdefault(label, [label, 0, VARIES, 0, []])
+            slot[1], slot[3] = max(slot[1], kid[1]), slot[3] + size(kid)
+    return [kid for k, kid in enumerate(kids) if k in often] + list(rest.values())
 
 
 def matches(a: list, b: list) -> int:
@@ -200,8 +240,8 @@ def merge(a: list, b: list, fold: bool = False) -> list:
     """One template for the pages of two whose roots have the same label, or for two neighbours on
     one page."""
     if fold:
-        return [a[0], 1, digest(a[2].encode(), b[2].encode()).hex() if a[2] or b[2] else "", a[3] + b[3], align(a[4], b[4], True)]
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else VARIES, a[3] + b[3], align(a[4], b[4], False)]
+        return [a[0], 1, digest(a[2].encode(), b[2].encode()).hex() if a[2] or b[2] else "", a[3] + b[3], sum_up(align(a[4], b[4], True))]
+    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else VARIES, a[3] + b[3], sum_up(align(a[4], b[4], False))]
 
 
 def align(xs: list[list], ys: list[list], fold: bool) -> list[list]:
@@ -243,6 +283,7 @@ def outermost(node: list, tag: str, place: str) -> Iterator[tuple[str, list]]:
 
 def article_places(node: list) -> list[str]:
     """Where a host's articles stand: its main elements, or article elements with most of the text.
+    If their names differ too much to list them all, the tag alone says it, as ``<article>``.
 
     Without them it is the innermost box that holds all that varies.
     """
@@ -253,7 +294,7 @@ def article_places(node: list) -> list[str]:
     for tag, least in (("main", 0), ("article", whole / 2)):
         found = {place: weight(n, pages) for place, n in outermost(node, tag, node[0])}
         if sum(found.values()) > least:
-            return list(found)
+            return [f"<{tag}>"] if any(".*" in place for place in found) else list(found)
     place = node[0]
     while whole:
         inner = next((k for k in node[4] if weight(k, pages) == whole), None)
@@ -288,7 +329,7 @@ def open_wrappers(root: Node, constant: set[int]) -> None:
         if node and node.named:
             if not within and sizes[id(node)][1] < articles:
                 break
-            node.named = False
+            node.named = node.wholly = False
         within = within or bool(node) and node.tag in ("main", "article")
 
 
@@ -316,13 +357,15 @@ def article_text(page: str, places: list[str], constant: set[int]) -> str:
                         now.append(part)
                 elif part.tag == "br":
                     now.append(" ")
+                elif part.frame or (part.wholly if inside else part.named):
+                    if part.tag in BLOCKS:
+                        close()
                 elif part.tag not in BLOCKS:
-                    if not part.frame and not part.named:
-                        walk(part, place, inside)
-                elif not part.frame and not part.named and part.box not in constant:
+                    walk(part, place, inside)
+                elif part.box not in constant:
                     close()
                     below = f"{place}>{part.label}"
-                    walk(part, below, inside or below in articles)
+                    walk(part, below, inside or below in articles or f"<{part.tag}>" in articles)
                     close()
                 else:
                     close()

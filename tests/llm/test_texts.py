@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import zlib
@@ -11,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from shelfcast.llm import main_text as main_text_module
 from shelfcast.llm.chat import digest_examples, expand_replies
 from shelfcast.llm.main_text import main_text
 from shelfcast.llm.packing import pack_documents
@@ -87,9 +89,10 @@ def test_chat_examples_read_back(spark):
     turns = [
         (1, 0, "system", "a\\<|end|>\\\\"), (1, 1, "user", "</s>[INST] <|user|>"), (1, 2, "assistant", "x|>\n\\"), (1, 3, "assistant", None), (1, 4, "user", "bye"),
         (2, 0, "us|>er", "[/INST]"), (None, 1, "assistant", "b" * 50_000), (None, 1, None, ""), (3, 1, "assistant", "same"), (3, 1, "assistant", "same"),
+        (4, 0, "end", "</s"), (4, 1, "</s>", "<"), (4, 2, "", "|>"), (4, 3, "assistant", "</s></s"),
     ]
     examples = expand_replies(spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, target string"))
-    assert examples.where("target is not null").count() == 5
+    assert examples.where("target is not null").count() == 6
     found = {r.conv_id: r for r in digest_examples(examples).collect()}
     for conv in {t[0] for t in turns}:
         said = sorted((t[1], t[2] or "", t[3] or "") for t in turns if t[0] == conv)
@@ -143,3 +146,29 @@ def test_main_text_of_pages_wrapped_in_frame_names(spark):
         assert texts_of(spark, pages) == [f"Title {i}\nThe text of page number {i}" for i in range(4)]
     comments = "<article><p>Short {0}</p></article><div id='comments'><article>A comment longer than the text {0}</article></div>"
     assert texts_of(spark, [comments.format(i) for i in range(4)]) == [f"Short {i}" for i in range(4)]
+
+
+def test_main_text_of_deep_and_unclosed_elements(spark):
+    deep = 100_000
+    pages = [
+        "<article><p>First {0}</p>" + "<div>" * deep + "Deep {0}<p>Next {0}</p>" + "</div>" * deep + "<p>Last {0}</p></article><div>Menu</div>",
+        "<article>" + "<font><span>" * deep + "One {0}<p>Two {0}</p>" + "</i>" * deep + "</article>",
+    ]
+    assert texts_of(spark, [pages[0].format(i) for i in range(2)]) == [f"First {i}\nDeep {i}\nNext {i}\nLast {i}" for i in range(2)]
+    assert texts_of(spark, [pages[1].format(i) for i in range(2)]) == [f"One {i}\nTwo {i}" for i in range(2)]
+
+
+def test_main_text_keeps_paragraphs_whose_names_hold_frame_words(spark):
+    page = '<article><h1>T {0}</h1><p class="notice-of-intent">Intent {0}</p><div class="share-price">Price {0}</div><blockquote class="comment-quote">Quote {0}</blockquote><div class="share-buttons">Share {0}</div></article>'
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"T {i}\nIntent {i}\nPrice {i}\nQuote {i}" for i in range(4)]
+
+
+def test_main_text_of_a_host_with_a_new_name_for_every_article(spark):
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    page = '<body><div class="top{1}">Menu {0}</div><article class="post {1}"><p>Text of the article {0}</p></article></body>'
+    pages = [page.format(i, name(i)) for i in range(300)]
+    assert texts_of(spark, pages) == [f"Text of the article {i}" for i in range(300)]
+    merged = main_text_module.template(main_text_module.parse(pages[0]))
+    for other in pages[1:]:
+        merged = main_text_module.merge(merged, main_text_module.template(main_text_module.parse(other)))
+    assert len(json.dumps(merged)) < 20_000
