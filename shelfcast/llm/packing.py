@@ -1,22 +1,37 @@
-"""Documents packed into training sequences together with texts that resemble them."""
+"""Documents packed into training sequences together with texts that resemble them.
+
+1. Every document is turned into token ids once, and the documents that hold each word are
+   counted over the whole corpus.
+2. A document's content key is the most frequent of its words that no more documents share than
+   fit a shard, then the next ones.  The documents are range-partitioned and sorted by it, so that
+   texts on one subject meet at every size of the corpus.  Ranges also part a key that very many
+   documents share.
+3. Neighbouring documents form a shard with an inverted BM25 index, which returns the unused
+   documents most like a seed.  They fill the seed's sequence.
+"""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import partitions, settle
 from .vocabulary import byte_encoding
+from .words import mix
 
-#: Tokens of document ends that one index shard holds.
-SHARD = 3_000_000
-#: Terms of a seed, the most telling ones, that are looked up in the index.
-TERMS = 16
+#: Tokens of whole documents that one index shard holds.
+SHARD = 1_000_000
+#: Numbers for words when the documents that hold them are counted.
+WORDS = 1 << 18
 #: BM25's saturation and length correction.
 K1, B = 1.2, 0.75
 
@@ -24,105 +39,178 @@ SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 class Shard:
-    """An inverted BM25 index over document ends, which hands out unused neighbours."""
+    """An inverted BM25 index over whole documents, which hands out unused ends of them."""
 
-    def __init__(self, ends: list[np.ndarray]):
-        self.ends, self.at = ends, np.zeros(len(ends), np.int64)
-        self.free = np.ones(len(ends), bool)
+    def __init__(self, documents: list[np.ndarray], sizes: list[int]):
+        """``documents`` are word numbers below 2^31; ``sizes`` says how many tokens at the end of
+        each document are to be packed."""
+        self.sizes, self.at = np.array(sizes), np.zeros(len(sizes), np.int64)
+        self.free = self.sizes > 0
         self.next = 0
-        lengths = np.array([len(e) for e in ends])
-        owner = np.repeat(np.arange(len(ends)), lengths)
-        pairs, tf = np.unique((np.concatenate(ends).astype(np.int64) << 32) | owner, return_counts=True)
-        term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
-        _, self.starts, df = np.unique(term, return_index=True, return_counts=True)
+        lengths = np.array([len(d) for d in documents])
+        owner = np.repeat(np.arange(len(documents)), lengths)
+        pairs, tf = np.unique((np.concatenate(documents).astype(np.int64) << 32) | owner, return_counts=True)
+        self.doc = pairs & 0xFFFFFFFF
+        _, self.starts, df = np.unique(pairs >> 32, return_index=True, return_counts=True)
         self.stops = self.starts + df
-        idf = np.log1p((len(ends) - df + 0.5) / (df + 0.5))
+        idf = np.log1p((len(documents) - df + 0.5) / (df + 0.5))
         rank = np.repeat(np.arange(len(df)), df)
         self.weight = idf[rank] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
-        order = np.lexsort((-self.weight, self.doc))
-        self.terms, self.first = rank[order], np.searchsorted(self.doc[order], np.arange(len(ends) + 1))
+        order = np.argsort(self.doc, kind="stable")
+        self.terms, self.first = rank[order], np.searchsorted(self.doc[order], np.arange(len(documents) + 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for all terms of the seed."""
+        terms = self.terms[self.first[seed] : self.first[seed + 1]]
+        starts, counts = self.starts[terms], self.stops[terms] - self.starts[terms]
+        places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return np.bincount(self.doc[places], self.weight[places], minlength=len(self.free))
 
     def neighbours(self, seed: int) -> Iterator[int]:
-        """Unused ends by descending score, then those that share no looked-up term."""
-        terms = self.terms[self.first[seed] : self.first[seed + 1]][:TERMS]
-        places = np.concatenate([np.arange(self.starts[t], self.stops[t]) for t in terms])
-        found, which = np.unique(self.doc[places], return_inverse=True)
-        scores = np.bincount(which, self.weight[places])
-        for doc in found[np.argsort(-scores, kind="stable")].tolist():
+        """Unused documents by descending score."""
+        scores = np.where(self.free, self.scores(seed), -1.0)
+        few = min(64, len(scores))
+        best = np.argpartition(-scores, few - 1)[:few]  # a sequence rarely takes more
+        for doc in best[np.argsort(-scores[best], kind="stable")].tolist():
+            if self.free[doc]:
+                yield doc
+        for doc in np.argsort(-scores, kind="stable").tolist():
             if self.free[doc]:
                 yield doc
-        while (doc := self.seed()) is not None:
-            yield doc
 
-    def seed(self) -> int | None:
-        """The first unused end."""
-        while self.next < len(self.free) and not self.free[self.next]:
+    def seed(self) -> int:
+        """The first unused document."""
+        while not self.free[self.next]:
             self.next += 1
-        return self.next if self.next < len(self.free) else None
+        return self.next
 
     def windows(self, size: int) -> Iterator[list[tuple[int, int, int]]]:
-        """Sequences as lists of (end, from, to), until every token is used.
+        """Sequences as lists of (document, from, to), until every token is used.
 
         A neighbour too long for the room left is cut; its rest stays in the index.  What remains
         below ``size`` fills sequences whose lengths are powers of two, which need no padding.
         """
-        left = sum(map(len, self.ends))
+        left = int(self.sizes.sum())
         while left:
             room = capacity = min(size, 1 << (left.bit_length() - 1))
             left -= capacity
-            window, seed = [], self.seed()
-            candidates = self.neighbours(seed)
-            doc = seed
+            window, doc = [], self.seed()
+            candidates = None
             while room:
                 a = int(self.at[doc])
-                b = min(a + room, len(self.ends[doc]))
+                b = min(a + room, int(self.sizes[doc]))
                 window.append((doc, a, b))
                 room -= b - a
-                self.at[doc], self.free[doc] = b, b < len(self.ends[doc])
+                self.at[doc], self.free[doc] = b, b < self.sizes[doc]
                 if room:
+                    candidates = candidates or self.neighbours(doc)
                     doc = next(candidates)
             yield window
 
 
-def _pack(file: str, size: int, end_id: int) -> Callable:
+def words_of(ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The words that tokens spell, as numbers below 2^31; ``begins`` marks tokens that start one.
+    Words of the same tokens in another order count as one."""
+    starts = np.flatnonzero(begins[ids])
+    starts = starts if len(starts) and starts[0] == 0 else np.append(0, starts)
+    return (np.add.reduceat(_codes(len(begins))[ids], starts) & 0x7FFFFFFF).astype(np.int64)
+
+
+@lru_cache(maxsize=4)
+def _codes(tokens: int) -> np.ndarray:
+    return (mix(np.arange(1, tokens + 1, dtype=np.uint64)) >> np.uint64(8)).astype(np.int64)
+
+
+def word_begins(encoding: tiktoken.Encoding) -> np.ndarray:
+    """For each token whether it starts with white space."""
+    begins = np.zeros(encoding.n_vocab, bool)
+    for token in encoding.token_byte_values():
+        begins[encoding.encode_single_token(token)] = token[:1].isspace()
+    return begins
+
+
+def _ids(data: bytes, begins: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data, np.uint16 if len(begins) <= 1 << 16 else np.uint32)
+
+
+def _encode(file: str, end_id: int) -> Callable:
+    """(doc_id, text) to (doc_id, ids), and one more row per task with the number of its
+    documents that hold each word."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(file)
+        begins, counts = word_begins(encoding), np.zeros(WORDS, np.int64)
+        held = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
+        for batch in batches:
+            ids = []
+            for text in batch.column(1):
+                new = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
+                counts[np.unique(words_of(new, begins) % WORDS)] += 1
+                ids.append(new.astype(np.uint16 if len(begins) <= 1 << 16 else np.uint32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), held)], ["doc_id", "ids", "held"])
+        words = np.flatnonzero(counts)
+        found = [{"word": w, "n": n} for w, n in zip(words.tolist(), counts[words].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([found], held)], ["doc_id", "ids", "held"])
+
+    return run
+
+
+def _keys(counts: np.ndarray, begins: np.ndarray, most: float) -> Callable:
+    """Ids to content keys: three words that several documents hold, ``most`` at most, those of
+    the most documents first."""
+    order = np.where((counts > 1) & (counts <= most), counts, 0)
+
+    def keys(ids: pd.Series) -> pd.Series:
+        out = []
+        for data in ids:
+            words = np.unique(words_of(_ids(data, begins), begins) % WORDS)
+            words = words[order[words] > 0]
+            top = words[np.lexsort((words, -order[words]))[:3]].tolist()
+            out.append(sum(w << 18 * (2 - k) for k, w in enumerate(top)))
+        return pd.Series(out, dtype="int64")
+
+    return keys
+
+
+def _pack(size: int, begins: np.ndarray, shard: int) -> Callable:
+    """(doc_id, ids), similar ones next to each other, to the pieces of sequences."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
-        ends: list[tuple] = []
-        held = 0
+        held: list[tuple[int, np.ndarray]] = []
+        tokens = 0
 
-        def piece(doc, ids, start, a, b, total, offset):
-            rows.append((doc, start + a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()), total, sequence, offset))
+        def piece(doc, ids, a, b, offset):
+            rows.append((doc, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()), len(ids), sequence, offset))
 
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
-            if ends:
-                for window in Shard([e[1] for e in ends]).windows(size):
+            if held:
+                for window in Shard([words_of(ids, begins) for _, ids in held], [len(ids) % size for _, ids in held]).windows(size):
                     offset = 0
                     for k, a, b in window:
-                        doc, ids, start, total = ends[k]
-                        piece(doc, ids, start, a, b, total, offset)
+                        doc, ids = held[k]
+                        whole = len(ids) // size * size
+                        piece(doc, ids, whole + a, whole + b, offset)
                         offset += b - a
                     sequence += 1
-            ends.clear()
+            held.clear()
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], [c.split()[0] for c in SCHEMA.split(", ")])
             rows.clear()
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype(np.uint32)
-                whole = len(ids) // size * size
-                for a in range(0, whole, size):
-                    piece(doc, ids, 0, a, a + size, len(ids), 0)
+            for doc, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = _ids(data.as_py(), begins)
+                for a in range(0, len(ids) // size * size, size):
+                    piece(doc, ids, a, a + size, 0)
                     sequence += 1
-                if whole < len(ids):
-                    ends.append((doc, ids[whole:].copy(), whole, len(ids)))
-                    held += len(ids) - whole
-                if held >= SHARD:
+                held.append((doc, ids))
+                tokens += len(ids)
+                if tokens >= shard:
                     yield from flush()
-                    held = 0
+                    tokens = 0
         yield from flush()
 
     return run
@@ -134,9 +222,20 @@ def pack_documents(docs: DataFrame, file: str, size: int = 1024, end_id: int = 0
 
     ``file`` holds a byte-level vocabulary's ranks and is readable on every executor.  A document
     is its ids and ``end_id``; a null or empty text is ``end_id`` alone.  Whole windows of a long
-    document are sequences of their own.  The ends are indexed, shard by shard, and every sequence
-    is filled with the unused ends that resemble its first one most.  Each shard stays within a
-    task, so documents are not shuffled, and repeated texts are packed like any others.
+    document are sequences of their own.  Every other sequence begins with the end of a document
+    and is filled with the ends of those documents that resemble it most, judged by whole texts.
+    Repeated texts are packed like any others.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_pack(file, size, end_id), SCHEMA)
+    encoded = settle(rows.mapInArrow(_encode(file, end_id), "doc_id long, ids binary, held array<struct<word: long, n: long>>"))
+    # At most WORDS numbers.
+    held = encoded.select(F.inline("held")).groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(WORDS, np.int64)
+    counts[held["word"]] = held["n"]
+    begins = word_begins(byte_encoding(file))
+    encoded = encoded.where("ids IS NOT NULL")
+    mean = encoded.agg(F.avg(F.length("ids") / (2 if len(begins) <= 1 << 16 else 4))).first()[0] or 1
+    key = F.pandas_udf(_keys(counts, begins, SHARD / mean), "long")
+    keyed = encoded.select("doc_id", "ids", key("ids").alias("key"), F.xxhash64("doc_id", "ids").alias("salt"))
+    near = keyed.repartitionByRange(partitions(docs), "key", "salt").sortWithinPartitions("key", "salt")
+    return near.select("doc_id", "ids").mapInArrow(_pack(size, begins, SHARD), SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -13,6 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shelfcast.llm import main_text as main_text_module
+from shelfcast.llm import packing
 from shelfcast.llm.chat import digest_examples, expand_replies
 from shelfcast.llm.main_text import main_text
 from shelfcast.llm.packing import pack_documents
@@ -172,3 +174,39 @@ def test_main_text_of_a_host_with_a_new_name_for_every_article(spark):
     for other in pages[1:]:
         merged = main_text_module.merge(merged, main_text_module.template(main_text_module.parse(other)))
     assert len(json.dumps(merged)) < 20_000
+
+
+def test_packing_brings_a_subject_together_at_every_size(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 6000)  # many shards even here
+    shares = []
+    for documents in (300, 1500):
+        pick = random.Random(documents)
+        subjects = [["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(40)] for _ in range(documents // 15)]
+        common = ["the", "of", "and", "to", "in", "is", "it"]
+        texts = [" ".join(pick.choice(subjects[i % len(subjects)] if pick.random() < 0.5 else common) for _ in range(40)) for i in range(documents)]
+        rows = pack_documents(docs_of(spark, texts), os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), size=512).collect()
+        sequences = defaultdict(list)
+        for r in rows:
+            sequences[r.sequence_id].append(r.doc_id % len(subjects))
+        same = [subject == s[0] for s in sequences.values() for subject in s[1:]]
+        shares.append(sum(same) / len(same))
+    # By chance it would be one in 20 and one in 100.
+    assert min(shares) > 0.2 and shares[1] > shares[0] - 0.05, shares
+
+
+def test_shard_scores_are_bm25_of_all_terms():
+    pick = np.random.default_rng(3)
+    documents = [pick.integers(0, 30, n) for n in pick.integers(1, 60, 25)]
+    shard = packing.Shard(documents, [len(d) for d in documents])
+    n, mean = len(documents), np.mean([len(d) for d in documents])
+    for seed in (0, 7):
+        expected = np.zeros(n)
+        for term in set(documents[seed].tolist()):
+            df = sum(term in d for d in documents)
+            for k, d in enumerate(documents):
+                tf = int((d == term).sum())
+                expected[k] += np.log1p((n - df + 0.5) / (df + 0.5)) * tf * (packing.K1 + 1) / (tf + packing.K1 * (1 - packing.B + packing.B * len(d) / mean))
+        assert np.allclose(shard.scores(seed), expected)
+        best = next(d for d in np.argsort(-expected, kind="stable") if d != seed)
+        shard.free[seed] = False
+        assert expected[next(shard.neighbours(seed))] == expected[best]
