@@ -3,9 +3,9 @@
 1. Every document is turned into token ids once, and the documents that hold each word are
    counted over the whole corpus.
 2. A document's content key is the most frequent of its words that no more documents share than
-   fit a shard, then the next ones.  The documents are range-partitioned and sorted by it, so that
-   texts on one subject meet at every size of the corpus.  Ranges also part a key that very many
-   documents share.
+   fit a shard, then the next ones.  The documents are partitioned by its first word and sorted by
+   the key, so that texts on one subject meet at every size of the corpus.  By its choice no key is
+   shared by very many documents; those without one are spread evenly.
 3. Neighbouring documents form a shard with an inverted BM25 index, which returns the unused
    documents most like a seed.  They fill the seed's sequence.
 """
@@ -41,23 +41,22 @@ SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class Shard:
     """An inverted BM25 index over whole documents, which hands out unused ends of them."""
 
-    def __init__(self, documents: list[np.ndarray], sizes: list[int]):
-        """``documents`` are word numbers below 2^31; ``sizes`` says how many tokens at the end of
-        each document are to be packed."""
+    def __init__(self, owner: np.ndarray, words: np.ndarray, sizes: list[int]):
+        """``words`` are all words of the documents, as numbers below 2^31, and ``owner`` has the
+        document of each.  ``sizes`` says how many tokens at the end of a document are to be packed."""
         self.sizes, self.at = np.array(sizes), np.zeros(len(sizes), np.int64)
         self.free = self.sizes > 0
         self.next = 0
-        lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(len(documents)), lengths)
-        pairs, tf = np.unique((np.concatenate(documents).astype(np.int64) << 32) | owner, return_counts=True)
+        lengths = np.bincount(owner, minlength=len(sizes))
+        pairs, tf = np.unique((words.astype(np.int64) << 32) | owner, return_counts=True)
         self.doc = pairs & 0xFFFFFFFF
         _, self.starts, df = np.unique(pairs >> 32, return_index=True, return_counts=True)
         self.stops = self.starts + df
-        idf = np.log1p((len(documents) - df + 0.5) / (df + 0.5))
+        idf = np.log1p((len(sizes) - df + 0.5) / (df + 0.5))
         rank = np.repeat(np.arange(len(df)), df)
         self.weight = idf[rank] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
         order = np.argsort(self.doc, kind="stable")
-        self.terms, self.first = rank[order], np.searchsorted(self.doc[order], np.arange(len(documents) + 1))
+        self.terms, self.first = rank[order], np.searchsorted(self.doc[order], np.arange(len(sizes) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for all terms of the seed."""
@@ -108,12 +107,18 @@ class Shard:
             yield window
 
 
-def words_of(ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The words that tokens spell, as numbers below 2^31; ``begins`` marks tokens that start one.
-    Words of the same tokens in another order count as one."""
-    starts = np.flatnonzero(begins[ids])
-    starts = starts if len(starts) and starts[0] == 0 else np.append(0, starts)
-    return (np.add.reduceat(_codes(len(begins))[ids], starts) & 0x7FFFFFFF).astype(np.int64)
+def words_of(documents: list[np.ndarray], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that the tokens of documents spell, as numbers below 2^31, each after its
+    document's number.  ``begins`` marks tokens that start a word.
+
+    Words of the same tokens in another order count as one.
+    """
+    ids, ends = np.concatenate(documents), np.cumsum([len(d) for d in documents])
+    opens = begins[ids]
+    opens[0] = True
+    opens[ends[:-1]] = True
+    starts = np.flatnonzero(opens)
+    return np.searchsorted(ends, starts, "right"), np.add.reduceat(_codes(len(begins))[ids], starts) & 0x7FFFFFFF
 
 
 @lru_cache(maxsize=4)
@@ -133,6 +138,26 @@ def _ids(data: bytes, begins: np.ndarray) -> np.ndarray:
     return np.frombuffer(data, np.uint16 if len(begins) <= 1 << 16 else np.uint32)
 
 
+def _blocks(documents: Iterator[np.ndarray], tokens: int = 300_000) -> Iterator[list[np.ndarray]]:
+    block, held = [], 0
+    for ids in documents:
+        block.append(ids)
+        held += len(ids)
+        if held > tokens:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
+def _distinct(documents: list[np.ndarray], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each document, below WORDS, after its number."""
+    owner, words = words_of(documents, begins)
+    pairs = np.sort(owner * WORDS + words % WORDS)
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+    return pairs // WORDS, pairs % WORDS
+
+
 def _encode(file: str, end_id: int) -> Callable:
     """(doc_id, text) to (doc_id, ids), and one more row per task with the number of its
     documents that hold each word."""
@@ -143,10 +168,9 @@ def _encode(file: str, end_id: int) -> Callable:
         held = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
         for batch in batches:
             ids = []
-            for text in batch.column(1):
-                new = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
-                counts[np.unique(words_of(new, begins) % WORDS)] += 1
-                ids.append(new.astype(np.uint16 if len(begins) <= 1 << 16 else np.uint32).tobytes())
+            for block in _blocks(np.append(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all"), end_id) for t in batch.column(1)):
+                counts += np.bincount(_distinct(block, begins)[1], minlength=WORDS)
+                ids += [new.astype(np.uint16 if len(begins) <= 1 << 16 else np.uint32).tobytes() for new in block]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), held)], ["doc_id", "ids", "held"])
         words = np.flatnonzero(counts)
         found = [{"word": w, "n": n} for w, n in zip(words.tolist(), counts[words].tolist(), strict=True)]
@@ -157,17 +181,24 @@ def _encode(file: str, end_id: int) -> Callable:
 
 def _keys(counts: np.ndarray, begins: np.ndarray, most: float) -> Callable:
     """Ids to content keys: three words that several documents hold, ``most`` at most, those of
-    the most documents first."""
-    order = np.where((counts > 1) & (counts <= most), counts, 0)
+    the most documents first; 0 without any."""
+    shared = np.where((counts > 1) & (counts <= most), counts, 0)
+    place = np.empty(WORDS, np.int64)
+    place[np.lexsort((np.arange(WORDS), -shared))] = np.arange(WORDS)
 
     def keys(ids: pd.Series) -> pd.Series:
-        out = []
-        for data in ids:
-            words = np.unique(words_of(_ids(data, begins), begins) % WORDS)
-            words = words[order[words] > 0]
-            top = words[np.lexsort((words, -order[words]))[:3]].tolist()
-            out.append(sum(w << 18 * (2 - k) for k, w in enumerate(top)))
-        return pd.Series(out, dtype="int64")
+        found = []
+        for block in _blocks(_ids(data, begins) for data in ids):
+            owner, words = _distinct(block, begins)
+            kept = shared[words] > 0
+            best = np.sort(owner[kept] * WORDS + place[words[kept]])
+            owner, rank = best // WORDS, np.arange(len(best))
+            rank -= np.searchsorted(owner, owner)
+            key = np.zeros(len(block), np.int64)
+            for k in range(3):
+                key[owner[rank == k]] += (best[rank == k] % WORDS + 1) << 20 * (2 - k)
+            found.append(key)
+        return pd.Series(np.concatenate(found) if found else np.zeros(0, np.int64))
 
     return keys
 
@@ -187,7 +218,7 @@ def _pack(size: int, begins: np.ndarray, shard: int) -> Callable:
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             if held:
-                for window in Shard([words_of(ids, begins) for _, ids in held], [len(ids) % size for _, ids in held]).windows(size):
+                for window in Shard(*words_of([ids for _, ids in held], begins), [len(ids) % size for _, ids in held]).windows(size):
                     offset = 0
                     for k, a, b in window:
                         doc, ids = held[k]
@@ -237,5 +268,6 @@ def pack_documents(docs: DataFrame, file: str, size: int = 1024, end_id: int = 0
     mean = encoded.agg(F.avg(F.length("ids") / (2 if len(begins) <= 1 << 16 else 4))).first()[0] or 1
     key = F.pandas_udf(_keys(counts, begins, SHARD / mean), "long")
     keyed = encoded.select("doc_id", "ids", key("ids").alias("key"), F.xxhash64("doc_id", "ids").alias("salt"))
-    near = keyed.repartitionByRange(partitions(docs), "key", "salt").sortWithinPartitions("key", "salt")
+    first = F.when(F.col("key") == 0, F.col("salt")).otherwise(F.shiftright("key", 40))
+    near = keyed.repartition(partitions(docs), first).sortWithinPartitions("key", "salt")
     return near.select("doc_id", "ids").mapInArrow(_pack(size, begins, SHARD), SCHEMA)

@@ -197,7 +197,8 @@ def test_packing_brings_a_subject_together_at_every_size(spark, monkeypatch):
 def test_shard_scores_are_bm25_of_all_terms():
     pick = np.random.default_rng(3)
     documents = [pick.integers(0, 30, n) for n in pick.integers(1, 60, 25)]
-    shard = packing.Shard(documents, [len(d) for d in documents])
+    sizes = [len(d) for d in documents]
+    shard = packing.Shard(np.repeat(np.arange(len(sizes)), sizes), np.concatenate(documents), sizes)
     n, mean = len(documents), np.mean([len(d) for d in documents])
     for seed in (0, 7):
         expected = np.zeros(n)
