@@ -111,6 +111,12 @@ def reorder_point_by_region(spark: SparkSession, folder: str, as_of=None, target
     return _dated(rows, _target(spark, folder, target, "reorder_point_by_region"), "reorder_point_by_region", as_of, order)
 
 
+def bulk_order_impact(spark: SparkSession, folder: str, as_of=None, factor: float = 10.0, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Items whose forecast rests on single bulk orders, per region and channel."""
+    i = Inputs(spark, folder)
+    return reg.bulk_order_impact(i.sales, i.channel_map, as_of, factor, cfg)
+
+
 def demand_report_by_region(spark: SparkSession, folder: str, as_of=None, target: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Demand in every region of the channel map, with a dated CSV for each."""
     i, out = Inputs(spark, folder), _target(spark, folder, target, "demand_report_by_region")
@@ -208,7 +214,8 @@ def dashboard_summary(spark: SparkSession, folder: str, as_of=None, cfg: Config
 
 
 def brand_drilldown(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return rep.brand_drilldown(rep.sku_snapshot(_core(spark, folder, as_of, cfg).plan(), cfg), cfg)
+    # The documents are ranked, counted and summed, so they are computed once.
+    return rep.brand_drilldown(rep.sku_snapshot(_core(spark, folder, as_of, cfg).plan(), cfg).checkpoint(), cfg)
 
 
 def transfer_suggestions(spark: SparkSession, folder: str, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 from collections import defaultdict
 from datetime import date
 
@@ -95,3 +96,34 @@ def test_last_months_plan_counts_as_ordered(spark):
     given = spark.createDataFrame(ordered, "item_code STRING, region STRING, units DOUBLE")
     parts = (core.inputs.sales, core.inputs.channel_map, core.position, core.details)
     assert rows(orders.open_order_plan(*parts)) == rows(orders.open_order_plan(*parts, orders=given)) != []
+
+
+def test_bulk_orders_by_hand(spark):
+    channel_map = spark.createDataFrame([("uae", "U", "showroom", "g"), ("uae", "U", "ecommerce", "h")], CHANNEL_MAP_SCHEMA)
+    now, before = date(2026, 12, 1), date(2026, 8, 1)
+    lines = [sale("A", now, q) for q in (1.0, 1.0, 3.0, 30.0, -30.0, None)] + [sale("A", before, 3.0), sale("A", before, 500.0), sale("A", now, 900.0, group="h")]
+    lines += [sale("B", before, 1.0), sale("B", before, 1.0), sale("B", before, 50.0), sale("C", now, -5.0), sale(None, now, 1.0), sale("D", now, 900.0, group="x")]
+    found = by_region.bulk_order_impact(spark.createDataFrame(lines, SALES_SCHEMA), channel_map)
+    # Quantities above 0 of A: 1, 1, 3, 3, 30, 500.
+    assert rows(found) == [("A", "uae", "showroom", 3.0, 2, 0.0, 5 / 3, 5 / 3)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bulk_orders_of_stored_sales(spark, scale):
+    i = Inputs(spark, data_dir(scale))
+    company = {(r.region, r.company, r.customer_group): r.channel for r in i.channel_map.collect()}
+    groups = defaultdict(list)
+    for line in i.sales.where("posting_date >= '2026-07-01' AND item_code IS NOT NULL AND stock_qty IS NOT NULL").collect():
+        for region in ("uae", "qat"):
+            if channel := company.get((region, line.company, line.customer_group)):
+                groups[line.item_code, region, channel].append((line.stock_qty, line.posting_date >= date(2026, 10, 1)))
+    expected = {}
+    for key, lines in groups.items():
+        if sold := [q for q, _ in lines if q > 0]:
+            bulk = [q for q, recent in lines if recent and abs(q) >= 10 * statistics.median(sold)]
+            if bulk:
+                total = sum(q for q, recent in lines if recent)
+                expected[key] = (statistics.median(sold), len(bulk), sum(bulk), total / 3, (total - sum(bulk)) / 3)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in by_region.bulk_order_impact(i.sales, i.channel_map).collect()}
+    assert found.keys() == expected.keys() and found
+    assert all(v == pytest.approx(expected[k], abs=1e-6) for k, v in found.items())
