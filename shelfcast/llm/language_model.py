@@ -1,11 +1,11 @@
 """Log-probabilities of whole texts under a model that is learnt from the corpus.
 
-A text is a row of lower-cased words and an end.  A word that the corpus holds is scored by its
-count; part of the probability is kept for new words, which are spelt bit by bit in a Huffman code.  Each
-bit is predicted from hashed contexts, the one to four letters before it in the word.  The predictions are
-combined by logistic mixing with weights that are learnt online and chosen by a gate, and the result
-is refined by how often such predictions came true.  Along a text the model adapts: words that it
-has already used become likelier.
+A text is a row of lower-cased words and an end.  Each word is a row of branches in a Huffman tree of the
+frequent words, and each branch is predicted by logistic mixing of hashed contexts across words
+(``word_mixing``).  "Any other word" is a leaf of that tree: such a word is told by its count, and part of
+the probability is kept for new words, which are spelt bit by bit in a Huffman code of letters.  Each
+bit is predicted from the one to four letters before it, by mixing of the same kind.  Along a text the
+model adapts: words that it has already used become likelier.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .lineage import partitions, settle
+from .word_mixing import Mixer, Tree, fit_mixer, grow_tree, symbol_rows, word_logs
 from .words import text_blocks, word_hashes, word_places
 
 #: The end of a text, counted as a word; no word holds a line feed.
@@ -31,7 +32,7 @@ DISCOUNT, ADDED = 0.75, 0.1
 #: How much a text must say before its own words count, and what each of its distinct words leaves
 #: to the corpus.
 CAUTION, LEFT = 100, 0.9
-#: Words that are sent to every executor at most; rarer ones are joined.
+#: Words in the tree at most, which every executor gets; rarer ones are joined.
 FREQUENT = 400_000
 
 #: Slots of the bit counts, in blocks that are added up apart; orders of the contexts.
@@ -227,7 +228,7 @@ def _score_words(speller: Speller, total: int, distinct: int) -> Callable:
 
     Added as logarithms: the spelling of a long word is less likely than a double can say.
     """
-    new = np.log(DISCOUNT * max(distinct, 1) / total)
+    new = np.log(min(DISCOUNT * max(distinct, 1) / total, 1))
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         spell = spelling(speller)
@@ -257,30 +258,62 @@ def _adapt(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return own, share, (CAUTION + LEFT * (distinct[bounds[1:]] - distinct[bounds[:-1]])) / (lengths + CAUTION)
 
 
-def _scan(hashes: np.ndarray, counts: np.ndarray, logs: np.ndarray, plain: Callable) -> Callable:
-    """Sums over each text's frequent words, and its other words one by one."""
-    # A last entry stands for words that are not frequent.
-    hashes, counts, chances = np.r_[hashes, np.uint64(2**64 - 1)], np.r_[counts, 0], np.r_[10**logs, 1.0]
-    rare_type = pa.list_(pa.struct([("word", pa.string()), ("own", pa.float64()), ("share", pa.float64())]))
+def _encode(tree: Tree, counts: np.ndarray, plain: Callable) -> Callable:
+    """Texts as symbols, with the plain score of their frequent words and all other words in full.
+
+    Other words get numbers of their own above the tree's symbols, equal ones within a text the same.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = len(tree.hashes)
         for batch in batches:
             parts = []
             for _, data, offsets in text_blocks(batch.column(2)):
                 words, bounds = word_hashes(data, offsets)
-                at = np.searchsorted(hashes[:-1], words)
-                known = (hashes[at] == words) & (at < len(hashes) - 1)
-                own, share, end = _adapt(words, bounds)
+                at = np.searchsorted(tree.hashes, words)
+                known = np.r_[tree.hashes, np.uint64(0)][at] == words if frequent else np.zeros(len(words), bool)
+                known &= at < frequent
                 add = lambda v, bounds=bounds: np.diff(np.r_[0.0, np.cumsum(v)][bounds])
-                sums = [np.diff(bounds), add(known), add(np.where(known, plain(counts[at]), 0)), add(np.where(known, np.log10(own + share * chances[at]), 0)) + np.log10(end)]
-                starts, stops = word_places(data, offsets)
+                sums = [np.diff(bounds), add(known), add(np.where(known, plain(np.r_[counts, 0][at]), 0))]
                 rare = np.flatnonzero(~known)
+                symbols = at.astype(np.int32)
+                symbols[rare] = frequent + 1 + np.unique(words[rare], return_inverse=True)[1]
+                symbols = np.insert(symbols, bounds[1:], np.int32(frequent))
+                starts, stops = word_places(data, offsets)
                 texts = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[rare].tolist(), stops[rare].tolist(), strict=True)]
-                each = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(own[rare]), pa.array(share[rare])], fields=list(rare_type.value_type))
-                parts.append((*map(pa.array, sums), pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), each)))
+                cuts = 4 * (bounds + np.arange(len(bounds)))
+                coded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(symbols)]).cast(pa.binary())
+                parts.append((coded, *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(texts, pa.string()))))
             if parts:
                 columns = [pa.concat_arrays(c) for c in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "held_out", "words", "known", "plain", "log", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "held_out", "symbols", "words", "known", "plain", "others"])
+
+    return run
+
+
+def _score_symbols(tree: Tree, mixer: Mixer) -> Callable:
+    """Sums over each text's frequent words and its end, and its other words one by one."""
+    end = len(tree.hashes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols, bounds = symbol_rows(batch.column("symbols"))
+            if not len(symbols):
+                continue
+            logs = word_logs(tree, mixer, np.minimum(symbols, end + 1), bounds, ~np.asarray(batch.column("held_out").to_pylist(), bool))
+            inside = symbols != end
+            ends, logs, words = logs[~inside], logs[inside], symbols[inside]
+            bounds = bounds - np.arange(len(bounds))
+            own, share, left = _adapt(words, bounds)
+            frequent = words < end
+            sums = np.diff(np.r_[0.0, np.cumsum(np.where(frequent, np.log10(own + share * np.exp(logs)), 0))][bounds])
+            others = batch.column("others")
+            rare = ~frequent
+            each = pa.StructArray.from_arrays([others.flatten(), pa.array(own[rare]), pa.array(np.log10(share[rare]) + logs[rare] / np.log(10))], ["word", "own", "share"])
+            cuts = pa.array(np.searchsorted(np.flatnonzero(rare), bounds), pa.int32())
+            log = sums + np.log10(left) + ends / np.log(10)
+            columns = [batch.column(c) for c in ("id", "held_out", "words", "known", "plain")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(log), pa.ListArray.from_arrays(cuts, each)], ["id", "held_out", "words", "known", "plain", "log", "rare"])
 
     return run
 
@@ -290,7 +323,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     The model learns from the rows where ``held_out`` is false.  ``base_score`` adds up
     log10((c + 0.1) / (N + 0.1 (V + 1))) over the text's tokens, with c the token's count, N all and
-    V the distinct tokens of the training texts; ``score`` is the model's log10-probability.  A null
+    V the distinct tokens of the training texts; ``score`` is the model's log10-probability, for a training
+    text as if each of its words in turn had not been counted where it stands.  A null
     or empty text is an end alone.  A null ``held_out`` counts as false.  Repeated rows stay and, in
     training, count each time.
     """
@@ -299,44 +333,47 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = settle(seen.groupBy("word").agg(F.sum("n").alias("n")))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = int(size[0]), int(size[1])
-    tasks = min(partitions(docs), distinct // 250_000 + 1)
-    speller = fit_speller(counts.select("word").repartition(tasks, "word"))
-    score = F.pandas_udf(_score_words(speller, max(total, 1), distinct), "double")
-    table = settle(counts.select("word", "n", score("word", "n").alias("log")))
-
-    # The least power of two that leaves no more than FREQUENT words.
-    sizes = table.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.col("power").desc()).collect()
-    least, held = 62, 0
-    for power, many in sizes:
-        held += many
-        if held > FREQUENT:
+    end = counts.where(F.col("word") == END).first()
+    end_n = end["n"] if end else 0
+
+    # The least power of two, 2 at least, that leaves no more than FREQUENT words.
+    words = counts.where(F.col("word") != END)
+    sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).agg(F.count("*"), F.sum("n")).orderBy(F.col("power").desc()).collect()
+    least, held, held_n = 62, 0, 0
+    for power, many, n in sizes:
+        if power < 1 or held + many > FREQUENT:
             break
-        least = power
-    often = table.where((F.col("n") >= F.lit(2**least).cast("double")) & (F.col("word") != END))
-    often = often.select(F.pandas_udf(_hash_words, "long")("word").alias("hash"), "n", "log").toArrow()
-    hashes, seen_n, logs = (often[c].to_numpy() for c in often.column_names)
+        least, held, held_n = power, held + many, held_n + n
+    often = F.col("n") >= F.lit(2**least).cast("long")
+    frequent = words.where(often).select(F.pandas_udf(_hash_words, "long")("word").alias("hash"), "n").toArrow()
+    hashes, seen_n = (frequent[c].to_numpy() for c in frequent.column_names)
     hashes, order = hashes.view(np.uint64), np.argsort(hashes.view(np.uint64))
+    others_n, others = total - end_n - held_n, distinct - (end_n > 0) - held
+    tree = grow_tree(hashes[order], seen_n[order], end_n, others_n)
     base = total + ADDED * (distinct + 1)
     plain = lambda c: np.log10((c + ADDED) / base)
-    scan = _scan(hashes[order], seen_n[order], logs[order], plain)
-    del often, hashes, seen_n, logs
-
-    scanned = rows.mapInArrow(scan, f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, words long, known double, plain double, log double, rare array<struct<word: string, own: double, share: double>>")
+    id_type = rows.schema["id"].dataType.simpleString()
+    encoded = rows.mapInArrow(_encode(tree, seen_n[order], plain), f"id {id_type}, held_out boolean, symbols binary, words long, known double, plain double, others array<string>")
+    encoded = settle(encoded)
+    mixer = fit_mixer(encoded.where("not held_out").select("symbols"), tree, total)
+    scanned = encoded.mapInArrow(_score_symbols(tree, mixer), f"id {id_type}, held_out boolean, words long, known double, plain double, log double, rare array<struct<word: string, own: double, share: double>>")
     scanned = settle(scanned.withColumn("row", F.monotonically_increasing_id()))
+
+    tasks = min(partitions(docs), distinct // 250_000 + 1)
+    speller = fit_speller(counts.select("word").repartition(tasks, "word"))
+    score = F.pandas_udf(_score_words(speller, max(others_n, 1), others), "double")
+    table = words.where(~often).select("word", "n", score("word", "n").alias("log"))
     rare = scanned.select("row", F.inline("rare")).join(table, "word", "left")
     new = settle(rare.where("n is null").select("word").distinct().select("word", score("word", F.lit(0)).alias("new_log")))
-    log = F.log10("share") + F.coalesce("log", "new_log")
+    log = F.col("share") + F.coalesce("log", "new_log")
     rare = rare.join(new, "word", "left").groupBy("row").agg(
         F.count("n").alias("known2"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(float(base)))).alias("plain2"),
         F.sum(F.when(F.col("own") > 0, F.log10(F.col("own") + F.pow(F.lit(10.0), log))).otherwise(log)).alias("log2"),
     )
-    end = table.where(F.col("word") == END).first()
-    end_n = end["n"] if end else 0
-    end_log = end["log"] if end else float(next(_score_words(speller, max(total, 1), distinct)(iter([(pd.Series([END]), pd.Series([0]))])))[0])
     also = lambda a, b, c: F.col(a) + F.coalesce(b, F.lit(0)) + F.lit(c)
     return scanned.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", (F.col("words") + 1).alias("n_tokens"),
         also("known", "known2", int(end_n > 0)).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        also("plain", "plain2", float(plain(end_n))).alias("base_score"), also("log", "log2", float(end_log)).alias("score"),
+        also("plain", "plain2", float(plain(end_n))).alias("base_score"), also("log", "log2", 0.0).alias("score"),
     )
