@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -258,13 +259,14 @@ def _adapt(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return own, share, (CAUTION + LEFT * (distinct[bounds[1:]] - distinct[bounds[:-1]])) / (lengths + CAUTION)
 
 
-def _encode(tree: Tree, counts: np.ndarray, plain: Callable) -> Callable:
+def _encode(shared: Broadcast[Tree], counts: np.ndarray, plain: Callable) -> Callable:
     """Texts as symbols, with the plain score of their frequent words and all other words in full.
 
     Other words get numbers of their own above the tree's symbols, equal ones within a text the same.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value
         frequent = len(tree.hashes)
         for batch in batches:
             parts = []
@@ -291,11 +293,12 @@ def _encode(tree: Tree, counts: np.ndarray, plain: Callable) -> Callable:
     return run
 
 
-def _score_symbols(tree: Tree, mixer: Mixer) -> Callable:
+def _score_symbols(shared: Broadcast[Tree], mixer: Mixer) -> Callable:
     """Sums over each text's frequent words and its end, and its other words one by one."""
-    end = len(tree.hashes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value
+        end = len(tree.hashes)
         for batch in batches:
             symbols, bounds = symbol_rows(batch.column("symbols"))
             if not len(symbols):
@@ -349,7 +352,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     hashes, seen_n = (frequent[c].to_numpy() for c in frequent.column_names)
     hashes, order = hashes.view(np.uint64), np.argsort(hashes.view(np.uint64))
     others_n, others = total - end_n - held_n, distinct - (end_n > 0) - held
-    tree = grow_tree(hashes[order], seen_n[order], end_n, others_n)
+    tree = docs.sparkSession.sparkContext.broadcast(grow_tree(hashes[order], seen_n[order], end_n, others_n))
     base = total + ADDED * (distinct + 1)
     plain = lambda c: np.log10((c + ADDED) / base)
     id_type = rows.schema["id"].dataType.simpleString()
