@@ -299,7 +299,7 @@ def _score_symbols(shared: Broadcast[Tree], mixer: Mixer) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         end = len(tree.hashes)
-        for batch in batches:
+        for batch in (b.slice(first, 500) for b in batches for first in range(0, len(b), 500)):
             symbols, bounds = symbol_rows(batch.column("symbols"))
             if not len(symbols):
                 continue
