@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from shelfcast.llm import word_mixing as mixing
 
@@ -40,3 +41,16 @@ def test_next_words_add_up_to_one_and_do_not_depend_on_neighbouring_texts():
 def test_packed_counts_come_back():
     counts = np.array([0, 1, 255, 256, 70_000, 2**31 - 1], np.int32)
     assert mixing._unpack(mixing._pack(counts)).tolist() == counts.tolist()
+
+
+def test_weights_are_learnt_from_every_branch():
+    pick = np.random.default_rng(3)
+    tree = mixing.grow_tree(np.arange(500, dtype=np.uint64), np.sort(pick.integers(2, 5000, 500))[::-1], 40, 700)
+    words = np.r_[pick.integers(0, 502, 9000), 500].astype(np.int32)
+    mixer = mixer_of(tree, words, np.array([0, len(words)]))
+    batch = pa.RecordBatch.from_arrays([pa.array([words.tobytes()], pa.binary())], ["symbols"])
+    (learnt,) = mixing._learn(SimpleNamespace(value=tree), mixer.predictions)(iter([batch]))
+    values, gates = np.array(learnt.column(0)[0].as_py()), 4**mixing.CONTEXTS
+    branches = np.diff(tree.first)[tree.group[words]].sum()
+    assert branches > 2 * len(words)
+    assert values[:gates].sum() == values[gates * (mixing.CONTEXTS + 2) :].sum() == branches
