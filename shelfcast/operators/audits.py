@@ -14,10 +14,12 @@ from ..functions.exprs import brand_code, doc_key, exact, exact_total, unscale
 # Line-level amount checks run in decimals with six places, so "more than one
 # cent" is decided on exact values.
 DECIMAL = DecimalType(30, 6)
+# Bits that mark the hashes of repeated lines: 16 MB.
+MARKS = 1 << 27
 from ..sources.tables import SALES_SCHEMA
 from .history import region_lines
 from .inventory import item_details, region_on_hand
-from .rules import channel_col, guarded_broadcast, is_col, tag_sales
+from .rules import channel_col, is_col, tag_sales
 
 
 def unmapped_sales_audit(sales: DataFrame, channel_map: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -64,22 +66,29 @@ def uncatalogued_sales(sales: DataFrame, items: DataFrame, as_of=None, cfg: Conf
     return per_item.join(items.select("item_code"), "item_code", "left_anti")
 
 
-def duplicate_sales_lines(sales: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     """Lines stored more than once with every field identical, with their copy count.
 
     Grouping every line on all fifteen columns would shuffle the whole table.
-    Instead each line is reduced to a 96-bit hash of its values; only hashes
-    seen twice are candidates, and only candidate lines are grouped on their
-    real values, so a hash collision can add a candidate but never a wrong row.
+    Instead each line is reduced to a 96-bit hash of its values, and hashes seen
+    twice are marked in bitmaps of a fixed size, which every task gets.  Only
+    marked lines are grouped, on their real values, so a line that is marked by
+    chance costs a little but never makes a wrong row.
     """
     schema = StructType.fromDDL(SALES_SCHEMA)
     cols = schema.fieldNames()
     # -0.0 and 0.0 are equal values: add 0.0 so they hash alike.
     values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name) for f in schema.fields]
-    hashed = sales.select(*cols, F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2"))
-    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h1", "_h2")
-    candidates = hashed.join(guarded_broadcast(repeated, cfg.broadcast_row_limit), ["_h1", "_h2"], "left_semi")
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashes = sales.select(F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2"))
+    repeated = hashes.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    mark = F.pmod("_h1", F.lit(MARKS))
+    bucket, bit = F.bitmap_bucket_number(mark).alias("_bucket"), F.bitmap_bit_position(mark).alias("_bit")
+    # Dealt by bucket first: bits are small, half-filled bitmaps are not.
+    marks = repeated.select(bucket, bit).repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    lines = sales.select(*cols, F.xxhash64(*values).alias("_h1")).select(*cols, bucket, bit)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = lines.join(F.broadcast(marks), "_bucket").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    return marked.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def invoice_amount_checks(sales: DataFrame, tolerance: float = 0.01) -> DataFrame:

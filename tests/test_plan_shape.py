@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast import jobs
 
@@ -46,3 +48,15 @@ def test_window_filter_reaches_the_scan(spark, capsys):
     text = _plan(jobs.region_forecast(spark, data_dir("sf0.01")), capsys)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(posting_date,2026-07-01\)", text), text
     assert "ReadSchema: struct<item_code:string,posting_date:date,customer_group:string,company:string,stock_qty:double>" in text
+
+
+def test_many_repeated_lines_do_not_move_the_others(spark):
+    from shelfcast.operators.audits import duplicate_sales_lines
+    from shelfcast.sources.tables import SALES_SCHEMA
+
+    names = [c.name for c in StructType.fromDDL(SALES_SCHEMA)]
+    rows = spark.range(420_000).select((F.col("id") % 210_000).cast("string").alias("item_code"))
+    sales = rows.select(*[F.col(n) if n == "item_code" else F.lit(None).alias(n) for n in names]).to(StructType.fromDDL(SALES_SCHEMA))
+    found = duplicate_sales_lines(sales)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.groupBy("copies").count().collect() == [(2, 210_000)]
