@@ -1,6 +1,6 @@
 """Sales history, rankings and mixes over the invoice lines.
 
-All of these are one scan of the sales lines and one (partially aggregated)
+Most of these are one scan of the sales lines and one (partially aggregated)
 shuffle; rankings with a limit let Spark keep only the top rows per map task.
 """
 
@@ -15,6 +15,9 @@ from ..functions.exprs import EXACT, brand_code, exact, exact_total, exact_avg,
 from .ranking import ordered_rank, top_k
 from .rules import channel_col, guarded_broadcast, is_col, tag_sales
 
+# Lines whose invoices one task tells apart, on average.
+INVOICE_LINES = 2_000_000
+
 
 def region_lines(sales: DataFrame, channel_map: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Sales lines once per region whose company they carry (exact match), with
@@ -53,19 +56,28 @@ def monthly_sales_history(sales: DataFrame, channel_map: DataFrame, cfg: Config
 
 
 def vat_summary_monthly(sales: DataFrame) -> DataFrame:
-    """Net sales, VAT, total tax and gross per company and calendar month."""
+    """Net sales, VAT, total tax and gross per company and calendar month.
+
+    Distinct invoices are counted apart from the sums, in as many tasks as the
+    lines need, so that a task's memory does not grow with the table.
+    """
 
     def total(c: str) -> F.Column:
         return F.coalesce(unscale(exact_total(c)), F.lit(0.0))
 
-    return sales.groupBy("company", month_start("posting_date").alias("month")).agg(
+    month = month_start("posting_date").alias("month")
+    sums = sales.groupBy("company", month).agg(
         total("amount").alias("net_amount"),
         total("vat_5_amount").alias("vat_amount"),
         total("total_tax").alias("total_tax"),
         total("total").alias("gross"),
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("invoice").alias("invoice_count"),
     )
+    invoices = sales.where(F.col("invoice").isNotNull()).select(F.col("company").alias("_company"), month.alias("_month"), "invoice")
+    invoices = invoices.repartition(sales.count() // INVOICE_LINES + 1, "_company", "_month", "invoice").distinct()
+    counts = invoices.groupBy("_company", "_month").agg(F.count(F.lit(1)).alias("_invoices"))
+    same = F.col("company").eqNullSafe(F.col("_company")) & F.col("month").eqNullSafe(F.col("_month"))
+    return sums.join(counts, same, "left").select(*sums.columns, F.coalesce("_invoices", F.lit(0)).cast("long").alias("invoice_count"))
 
 
 def item_lifecycle(sales: DataFrame, items: DataFrame) -> DataFrame:

@@ -60,3 +60,15 @@ def test_many_repeated_lines_do_not_move_the_others(spark):
     found = duplicate_sales_lines(sales)
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.groupBy("copies").count().collect() == [(2, 210_000)]
+
+
+def test_invoices_are_told_apart_without_sums(spark):
+    from shelfcast.operators.history import vat_summary_monthly
+    from shelfcast.sources.tables import SALES_SCHEMA
+
+    line = lambda invoice, company: ("A", invoice, None, "G", "C", None, company, 1.0, 2.0, 2.0, None, 0.5, 0.0, None, 2.0)
+    found = vat_summary_monthly(spark.createDataFrame([line("1", None), line("1", None), line("2", None), line(None, None), line(None, "CO")], SALES_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_invoice = re.findall(r"HashAggregate\(keys=\[[^\]]*invoice#[^\]]*\], functions=\[(.*?)\]", plan)
+    assert by_invoice and not any(by_invoice)
+    assert sorted((r["company"] or "", r["line_count"], r["invoice_count"], r["gross"]) for r in found.collect()) == [("", 4, 2, 8.0), ("CO", 1, 0, 2.0)]
