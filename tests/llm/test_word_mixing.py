@@ -54,3 +54,15 @@ def test_weights_are_learnt_from_every_branch():
     branches = np.diff(tree.first)[tree.group[words]].sum()
     assert branches > 2 * len(words)
     assert values[:gates].sum() == values[gates * (mixing.CONTEXTS + 2) :].sum() == branches
+
+
+def test_a_words_branches_lie_in_few_blocks_of_slots():
+    pick = np.random.default_rng(4)
+    tree = mixing.grow_tree(np.arange(2000, dtype=np.uint64), np.sort(pick.integers(2, 5000, 2000))[::-1], 40, 700)
+    words = np.r_[pick.integers(0, 2002, 5000), 2000].astype(np.int32)
+    for _, many, _, _, places in mixing._branches(tree, words, np.array([0, len(words)]), mixing.LEAST_SLOTS):
+        owner = np.repeat(np.arange(len(many)), many)
+        for slot in places:
+            blocks = np.unique(np.stack([owner, slot // 32]), axis=1)[0]
+            assert (np.bincount(blocks) <= -(-many // 5)).all()
+            assert len(np.unique(np.stack([owner, slot]), axis=1)[0]) > 0.99 * len(owner)
